@@ -38,10 +38,13 @@ def top_k(df: DataFrame, by: str, k: int, tiebreak: str | Sequence[str]) -> Data
 def attach_bounded(small: DataFrame, dim: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Left-join a result of bounded size (a top-k) to a dimension of any size.
 
-    The bounded side is broadcast and the dimension is streamed past it, so the dimension is
-    never shuffled or collected, whatever its size. Missing dimension rows give NULL attributes.
+    An outer join can only broadcast its non-preserved side, so the dimension is first streamed
+    through an inner join against the broadcast keys of the bounded side; the few matched rows
+    are then broadcast into the left join that keeps every bounded row. The dimension is never
+    shuffled or collected, whatever its size. Missing dimension rows give NULL attributes.
     """
-    return dim.select(key, *cols).join(F.broadcast(small), key, "right")
+    matched = dim.select(key, *cols).join(F.broadcast(small.select(key)), key, "inner")
+    return small.join(F.broadcast(matched), key, "left")
 
 
 def keep_members(df: DataFrame, members: DataFrame, on: str | Sequence[str]) -> DataFrame:
