@@ -218,6 +218,44 @@ def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_table(*_rf(spark, data_dir), read_table(spark, data_dir, "viewers"))
 
 
+def all_questions(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> dict[str, DataFrame]:
+    """The eleven ratings questions, by name, over one set of inputs."""
+    return {
+        "most_rated": most_rated(ratings, films),
+        "most_rated_alphabetical": most_rated_alphabetical(ratings, films),
+        "ratings_by_genre": ratings_by_genre(ratings, films),
+        "oldest_five_star": oldest_with_rating(ratings, films),
+        "genres_of_most_rated": genres_of_most_rated(ratings, films),
+        "most_rated_by_students": most_rated_by_occupation(ratings, films, viewers),
+        "most_five_star": most_top_ratings(ratings, films),
+        "top_zip_codes": top_zip_codes(viewers),
+        "most_rated_by_age_20_25": most_rated_by_age(ratings, films, viewers),
+        "rated_after_1960": rated_after(ratings, films, 1960),
+        "rating_times": readable_rating_times(ratings),
+    }
+
+
+def ratings_questions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read ratings, films and viewers from ``data_dir`` and answer the eleven questions in one run.
+
+    Each answer is written to its own folder under ``out_dir`` (replaced on rerun); the returned
+    table lists every answer row as JSON text under its question name.
+    """
+    from tessera.session import work_dir
+
+    out = out_dir or work_dir(spark, "ratings_questions")
+    ratings, films, viewers = (read_table(spark, data_dir, n) for n in ("ratings", "films", "viewers"))
+    answers = all_questions(ratings, films, viewers)
+    for name, df in answers.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    rows = [spark.read.parquet(f"{out}/{name}").select(
+        F.lit(name).alias("question"), F.to_json(F.struct("*")).alias("answer")) for name in answers]
+    result = rows[0]
+    for r in rows[1:]:
+        result = result.unionByName(r)
+    return result
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating each result.
 
