@@ -9,24 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space property: tab, line feed, vertical tab, form feed, carriage return, space,
-# next line, no-break space, ogham space mark, en quad .. hair space, line separator, paragraph
-# separator, narrow no-break space, medium mathematical space, ideographic space.
-WHITE_SPACE_CLASS = (
-    r"\x{9}\x{A}\x{B}\x{C}\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-WHITE_SPACE = "[" + WHITE_SPACE_CLASS + "]"
-NOT_WHITE_SPACE = "[^" + WHITE_SPACE_CLASS + "]"
-WORD = NOT_WHITE_SPACE + "+"
-DIGIT_WORD = NOT_WHITE_SPACE + "*[0-9]" + NOT_WHITE_SPACE + "*"
-VOWEL = "[aeiouAEIOU]"
+# With the UNICODE_CHARACTER_CLASS flag, Java's \s is exactly the Unicode White_Space property
+# (tab .. carriage return, space, next line, no-break space, ogham space mark, en quad .. hair
+# space, line and paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space). The built-in property is several times faster than a listed class.
+WHITE_SPACE = r"(?U)\s"
+WORD = r"(?U)\S++"
+# Characters that are neither ASCII digits nor white space; deleting them leaves each word as its
+# digits only, so the digit runs that remain are exactly the words holding a digit.
+NOT_DIGIT_OR_SPACE = r"(?U)[^0-9\s]++"
+VOWELS = "aeiouAEIOU"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _runs(col: Column, pattern: str) -> Column:
+    """Number of matches of ``pattern``, as the length lost when each match shrinks to one character."""
+    return F.length(F.regexp_replace(col, pattern, "x")) - F.length(F.regexp_replace(col, pattern, ""))
+
+
 def count_words(col: Column | str) -> Column:
     """Maximal runs of characters that are not Unicode white space."""
     return F.regexp_count(_c(col), F.lit(WORD))
@@ -34,21 +37,23 @@ def count_words(col: Column | str) -> Column:
 
 def count_chars(col: Column | str) -> Column:
     """Code points that are not Unicode white space."""
-    return F.regexp_count(_c(col), F.lit(NOT_WHITE_SPACE))
+    return F.length(F.regexp_replace(_c(col), WHITE_SPACE + "++", ""))
 
 
 def count_vowels(col: Column | str) -> Column:
-    """ASCII vowels in either case."""
-    return F.regexp_count(_c(col), F.lit(VOWEL))
+    """ASCII vowels in either case (one linear pass deleting them)."""
+    c = _c(col)
+    return F.length(c) - F.length(F.translate(c, VOWELS, ""))
 
 
 def count_digit_words(col: Column | str) -> Column:
-    """Words holding at least one ASCII digit."""
-    return F.regexp_count(_c(col), F.lit(DIGIT_WORD))
+    """Words holding at least one ASCII digit: delete non-digit word characters, count digit runs."""
+    return _runs(F.regexp_replace(_c(col), NOT_DIGIT_OR_SPACE, ""), "[0-9]++")
 
 
 def count_line_feeds(col: Column | str) -> Column:
-    return F.regexp_count(_c(col), F.lit(r"\n"))
+    c = _c(col)
+    return F.length(c) - F.length(F.translate(c, "\n", ""))
 
 
 def text_metrics(col: Column | str) -> dict[str, Column]:

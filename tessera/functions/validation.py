@@ -10,41 +10,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_FIELD = r"[+-]?[0-9]++"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def grid_cells(text: Column | str, line_sep: str = "\n", field_sep: str = ",") -> Column:
-    """The text as an array of lines, each an array of field texts."""
-    return F.transform(F.split(_c(text), line_sep), lambda line: F.split(line, field_sep))
-
-
 def grid_status(text: Column | str, rows: int = 9, cols: int = 9) -> Column:
-    """'unparseable' if any field is not an optionally signed integer, else 'wrong_size' unless the
-    grid is exactly rows x cols, else 'ok'. Parse errors take priority."""
-    cells = grid_cells(text)
-    bad_field = F.exists(cells, lambda line: F.exists(line, lambda f: ~f.rlike(INTEGER_TEXT)))
-    right_size = (F.size(cells) == rows) & F.forall(cells, lambda line: F.size(line) == cols)
-    return (F.when(_c(text).isNull(), F.lit("unparseable"))
-            .when(bad_field, F.lit("unparseable"))
-            .when(~right_size, F.lit("wrong_size"))
+    """'unparseable' if any field (text split on line feeds, then commas) is not an optionally
+    signed integer, else 'wrong_size' unless the grid is exactly rows x cols, else 'ok'.
+
+    Both tests are single linear regular-expression matches over the whole text, so no per-field
+    arrays are built. Parse errors take priority.
+    """
+    c = _c(text)
+    parseable = "^" + _FIELD + "(?:[,\n]" + _FIELD + ")*+\\z"
+    line = "[^,\n]++(?:,[^,\n]++){" + str(cols - 1) + "}"
+    sized = "^" + line + "(?:\n" + line + "){" + str(rows - 1) + "}\\z"
+    return (F.when(~F.coalesce(c.rlike(parseable), F.lit(False)), F.lit("unparseable"))
+            .when(~c.rlike(sized), F.lit("wrong_size"))
             .otherwise(F.lit("ok")))
 
 
 def grid_values(text: Column | str) -> Column:
-    """Array of rows of integers (for grids whose status is ok)."""
-    return F.transform(grid_cells(text), lambda line: F.transform(line, lambda f: f.try_cast("long")))
-
-
-def is_permutation_grid(grid: Column, n: int = 9) -> Column:
-    """Every row and every column holds 1..n exactly once (boxes are not checked)."""
-    target = F.sequence(F.lit(1).cast("long"), F.lit(n).cast("long"))
-    columns = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda c: F.transform(grid, lambda row: F.element_at(row, c)))
-    rows_ok = F.forall(grid, lambda row: F.array_sort(row) == target)
-    cols_ok = F.forall(columns, lambda col: F.array_sort(col) == target)
-    return rows_ok & cols_ok
+    """The values of a well-formed grid, row by row, as one ARRAY<BIGINT> (NULL if one overflows)."""
+    return F.split(F.translate(_c(text), "\n", ","), ",").try_cast("array<bigint>")
+
+
+def is_permutation_grid(values: Column, n: int = 9) -> Column:
+    """Every row and every column of an n x n grid holds 1..n exactly once (boxes are not checked).
+
+    Rows: each row slice, sorted, equals 1..n. Columns: once every row is a permutation of 1..n,
+    the columns are too exactly when the n*n (column, value) pairs are all distinct. The row tests
+    compile to generated code; the pair test is one array pass.
+    """
+    target = F.array(*[F.lit(v).cast("bigint") for v in range(1, n + 1)])
+    rows_ok = None
+    for r in range(n):
+        term = F.sort_array(F.slice(values, r * n + 1, n)) == target
+        rows_ok = term if rows_ok is None else rows_ok & term
+    offsets = F.array(*[F.lit((i % n) * 1000).cast("bigint") for i in range(n * n)])
+    pairs = F.zip_with(values, offsets, lambda v, o: v + o)
+    cols_ok = F.size(F.array_distinct(pairs)) == n * n
+    return F.coalesce((F.size(values) == n * n) & rows_ok & cols_ok, F.lit(False))
 
 
 def isbn10_valid(col: Column | str) -> Column:

@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy row-wise work over the available cores.
+
+A scan yields one task per file split; a small table stored as one row group is read by a single
+task, and expensive per-row expressions (regular expressions over long texts, grid checks) then
+run on one core. When the input has fewer partitions than the session's default parallelism it
+is hash-repartitioned on the given key columns (round-robin without keys, which sorts rows first
+to stay repeatable on retry); a large input, which already has many splits, is left alone, so no
+extra shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df

@@ -24,6 +24,7 @@ from tessera.functions.text import (
     space_tokens,
 )
 from tessera.operators.documents import sentiment_score, station_documents
+from tessera.operators.parallel import spread
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -173,7 +174,7 @@ def transcript_text_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_corpus_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus totals of the documents table, also written as one ``name,value`` CSV file."""
     out = out_dir or work_dir(spark, "corpus_metrics")
-    metrics = corpus_metrics(read_table(spark, data_dir, "documents"))
+    metrics = corpus_metrics(spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id"))
     metrics.coalesce(1).write.mode("overwrite").csv(out)
     return spark.read.schema("name string, value bigint").csv(out)
 
