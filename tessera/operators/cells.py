@@ -20,7 +20,7 @@ def to_cells(df: DataFrame, row_key: str, families: Sequence[str]) -> DataFrame:
 
 
 def write_cells(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
-    """Write cells clustered by row-key ranges and sorted by (row_key, family); returns them read back."""
+    """Write cells, clustered by row-key ranges and sorted by (row_key, family), to a new ``path``."""
     (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return spark.read.parquet(path)

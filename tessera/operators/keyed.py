@@ -3,8 +3,9 @@
 The keyed table is kept as numbered versions under one folder. Each load writes the rows of the
 incoming batch that were never applied before (a ledger of applied ``seq`` values), merges them
 with the current version and commits a new version; a version counts only once its table folder
-has Spark's success marker. A load interrupted at any point leaves the previous version current,
-and rerunning it, or loading the same rows again, yields the same table.
+has Spark's success marker. A load interrupted at any point leaves the previous version current
+(its partial folder is skipped, never deleted), and rerunning it, or loading the same rows again,
+yields the same table.
 """
 
 from __future__ import annotations
@@ -44,6 +45,15 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
+def all_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Every version number under ``table_dir``, committed or not (an interrupted load leaves one)."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+
 def _winner(epoch: Column, seq: Column, rating: Column) -> Column:
     """Ordering struct: greatest time (NULL earliest), then greatest seq."""
     return F.struct(F.coalesce(epoch, F.lit(_EARLIEST)).alias("k"), seq.alias("seq"),
@@ -72,9 +82,9 @@ def load_keyed_ratings(spark: SparkSession, batch: DataFrame, table_dir: str) ->
         uuid_from(F.lit("rating"), F.col("user_id"), F.col("film_id")).alias("id"), "user_id", "film_id",
         F.col("w.rating").alias("rating"), from_epoch_seconds(F.col("w.epoch_s")).alias("time_stamp"),
         F.col("w.seq").alias("seq"), F.col("n").cast("bigint").alias("n_versions"))
-    nxt = (versions[-1] + 1) if versions else 1
-    incoming.select("seq").write.mode("overwrite").parquet(f"{table_dir}/v{nxt}/ledger")
-    table.write.mode("overwrite").parquet(f"{table_dir}/v{nxt}/table")
+    nxt = max(all_versions(spark, table_dir) + [0]) + 1
+    incoming.select("seq").write.parquet(f"{table_dir}/v{nxt}/ledger")
+    table.write.parquet(f"{table_dir}/v{nxt}/table")
     return spark.read.parquet(f"{table_dir}/v{nxt}/table")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.audit import lone_window_counts, sliding_counts, unpaired
-from tessera.session import work_dir
+from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
 
 
@@ -24,19 +24,20 @@ def delivery_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     The lone-window table (windows holding one line of a message) is written first; the report is
     a separate read of that table, as a downstream reader would run it.
     """
-    out = out_dir or work_dir(spark, "delivery_audit")
+    out = run_dir(spark, out_dir, "delivery_audit")
     counts = sliding_counts(read_table(spark, data_dir, "receipt_logs"))
-    counts.where(F.col("n_lines") == 1).write.mode("overwrite").parquet(f"{out}/lone_windows")
+    counts.where(F.col("n_lines") == 1).write.parquet(f"{out}/lone_windows")
     report = unpaired(spark.read.parquet(f"{out}/lone_windows"))
-    report.write.mode("overwrite").parquet(f"{out}/unpaired")
+    report.write.parquet(f"{out}/unpaired")
     spark.read.parquet(f"{out}/unpaired").agg(F.count(F.lit(1)).alias("unpaired_messages")) \
-        .write.mode("overwrite").parquet(f"{out}/total")
+        .write.parquet(f"{out}/total")
+    commit_run(spark, out)
     return spark.read.parquet(f"{out}/unpaired")
 
 
 def unpaired_total(spark: SparkSession, audit_dir: str) -> int:
-    """The total written by :func:`delivery_audit_job` (a one-row table)."""
-    return spark.read.parquet(f"{audit_dir}/total").first()["unpaired_messages"]
+    """The total written by the latest run of :func:`delivery_audit_job` into ``audit_dir``."""
+    return spark.read.parquet(f"{latest_run(spark, audit_dir)}/total").first()["unpaired_messages"]
 
 
 # ---------------------------------------------------------------------------------------------

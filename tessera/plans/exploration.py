@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import date_parts, parse_day_first_time, parse_month_first_date, whole_days_between
 from tessera.operators.numbering import add_position
 from tessera.operators.relational import band, natural_join, ordered_position, rows_at_min, value_counts
-from tessera.session import work_dir
+from tessera.session import commit_run, run_dir
 from tessera.sources.tables import PASSENGERS, SIGHTINGS, read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -222,14 +222,15 @@ def sightings_typed_load_job(spark: SparkSession, data_dir: str, out_dir: str |
 
     Returns the typed table as written.
     """
-    out = out_dir or work_dir(spark, "sightings_typed")
+    out = run_dir(spark, out_dir, "sightings_typed")
     raw = read_table(spark, data_dir, "sightings")
     typed = typed_sightings(raw)
-    typed.write.mode("overwrite").parquet(f"{out}/sightings")
+    typed.write.parquet(f"{out}/sightings")
     quarantined = raw.join(
         spark.read.parquet(f"{out}/sightings").where("is_quarantined").select("sighting_id"),
         "sighting_id", "left_semi")
-    quarantined.write.mode("overwrite").parquet(f"{out}/sightings_quarantine")
+    quarantined.write.parquet(f"{out}/sightings_quarantine")
+    commit_run(spark, out)
     return spark.read.parquet(f"{out}/sightings")
 
 

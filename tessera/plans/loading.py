@@ -16,7 +16,7 @@ from tessera.operators.cells import to_cells, write_cells
 from tessera.operators.keyed import load_keyed_ratings, uuid_from
 from tessera.operators.numbering import add_position
 from tessera.operators.relational import flag_names
-from tessera.session import work_dir
+from tessera.session import commit_run, run_dir, work_dir
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.tables import FILMS, GENRES, RATINGS, read_table
 
@@ -109,70 +109,84 @@ def ratings_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_validate_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid ratings and quarantined ones (with reason) as two tables, replaced on rerun."""
-    out = out_dir or work_dir(spark, "ratings_load")
+    out = run_dir(spark, out_dir, "ratings_load")
     checked = validate_ratings(*[read_table(spark, data_dir, n) for n in ("ratings", "films", "viewers")])
     checked.withColumn("quarantined", F.col("reject_reason").isNotNull()) \
-        .write.mode("overwrite").partitionBy("quarantined").parquet(out)
+        .write.partitionBy("quarantined").parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out).drop("quarantined")
 
 
 def ratings_export_delimited_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ratings as comma-separated UTF-8 lines in seq order; returns (seq, line)."""
-    out = out_dir or work_dir(spark, "ratings_csv")
+    out = run_dir(spark, out_dir, "ratings_csv")
     lines = delimited_lines(read_table(spark, data_dir, "ratings"))
-    lines.repartitionByRange("seq").sortWithinPartitions("seq").select("line").write.mode("overwrite").text(out)
+    lines.repartitionByRange("seq").sortWithinPartitions("seq").select("line").write.text(out)
+    commit_run(spark, out)
     return lines
 
 
 def films_latin1_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write films as headerless '|'-separated ISO-8859-1 text, reject what cannot be written, read back."""
-    out = out_dir or work_dir(spark, "films_latin1")
+    out = run_dir(spark, out_dir, "films_latin1")
     films = read_table(spark, data_dir, "films")
     unsafe = latin1_unsafe(films.columns)
-    films.where(unsafe).write.mode("overwrite").parquet(f"{out}/rejected")
+    films.where(unsafe).write.parquet(f"{out}/rejected")
     write_delimited(films.where(~unsafe), f"{out}/films", sep="|", encoding="ISO-8859-1")
+    commit_run(spark, out)
     return read_delimited(spark, f"{out}/films", FILMS, sep="|", encoding="ISO-8859-1")
 
 
 def film_catalogue_parse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "film_catalogue")
-    catalogue(read_table(spark, data_dir, "films")).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, out_dir, "film_catalogue")
+    catalogue(read_table(spark, data_dir, "films")).write.parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out)
 
 
 def film_keyed_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the keyed film table; a rerun rewrites the same ids and rows."""
-    out = out_dir or work_dir(spark, "film_keyed")
-    keyed_films(read_table(spark, data_dir, "films")).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, out_dir, "film_keyed")
+    keyed_films(read_table(spark, data_dir, "films")).write.parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out)
 
 
 def rating_keyed_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert all ratings into a fresh keyed table (latest rating per user and film wins)."""
+    """Upsert all ratings into the keyed table at ``out_dir`` (a new one by default); latest rating wins.
+
+    The table folder keeps its own committed versions, so loading into an existing table merges.
+    """
     out = out_dir or work_dir(spark, "rating_keyed")
     return load_keyed_ratings(spark, read_table(spark, data_dir, "ratings"), out)
 
 
 def rating_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings as cells under consecutive row keys 1..n in seq order, written sorted by row key."""
-    out = out_dir or work_dir(spark, "rating_cells")
+    out = run_dir(spark, out_dir, "rating_cells")
     numbered = add_position(read_table(spark, data_dir, "ratings"), ["seq"], name="row_key")
     cells = to_cells(numbered, "row_key", RATING_FIELDS)
-    return write_cells(spark, cells, out)
+    written = write_cells(spark, cells, out)
+    commit_run(spark, out)
+    return written
 
 
 def film_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "film_cells")
+    out = run_dir(spark, out_dir, "film_cells")
     films = read_table(spark, data_dir, "films")
     cells = to_cells(films.withColumnRenamed("film_id", "row_key"), "row_key", films.columns[1:])
-    return write_cells(spark, cells, out)
+    written = write_cells(spark, cells, out)
+    commit_run(spark, out)
+    return written
 
 
 def planet_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "planet_cells")
+    out = run_dir(spark, out_dir, "planet_cells")
     planets = read_table(spark, data_dir, "planets")
     cells = to_cells(planets.withColumnRenamed("name", "row_key"), "row_key", planets.columns[1:])
-    return write_cells(spark, cells, out)
+    written = write_cells(spark, cells, out)
+    commit_run(spark, out)
+    return written
 
 
 # ---------------------------------------------------------------------------------------------

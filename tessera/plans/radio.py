@@ -9,7 +9,7 @@ from tessera.operators.documents import station_documents
 from tessera.operators.segments import anchored_segments, invalid_key_records, rechunk
 from tessera.operators.transcribe import mpeg_frame_decoder, transcribe_segments, unavailable_recogniser
 from tessera.plans.transcripts import decode, encode, valid
-from tessera.session import work_dir
+from tessera.session import commit_run, run_dir
 from tessera.sources.tables import read_table
 
 
@@ -28,10 +28,11 @@ def receipt_text(receipts: DataFrame) -> DataFrame:
 
 def audio_segments_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write closed segments and, apart, the records quarantined for invalid keys; returns the segments."""
-    out = out_dir or work_dir(spark, "audio_segments")
+    out = run_dir(spark, out_dir, "audio_segments")
     chunks = read_table(spark, data_dir, "audio_chunks")
-    invalid_key_records(chunks).write.mode("overwrite").parquet(f"{out}/quarantine")
-    anchored_segments(chunks).write.mode("overwrite").parquet(f"{out}/segments")
+    invalid_key_records(chunks).write.parquet(f"{out}/quarantine")
+    anchored_segments(chunks).write.parquet(f"{out}/segments")
+    commit_run(spark, out)
     return spark.read.parquet(f"{out}/segments")
 
 
@@ -42,11 +43,12 @@ def segment_rechunk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_transcription_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               decoder_factory=mpeg_frame_decoder, recogniser_factory=unavailable_recogniser) -> DataFrame:
     """Transcribe every closed segment; transcripts and failures (with stage) are written apart."""
-    out = out_dir or work_dir(spark, "transcription")
+    out = run_dir(spark, out_dir, "transcription")
     segments = anchored_segments(read_table(spark, data_dir, "audio_chunks"))
     result = transcribe_segments(segments, decoder_factory, recogniser_factory)
     result.withColumn("failed", F.col("error_stage").isNotNull()) \
-        .write.mode("overwrite").partitionBy("failed").parquet(out)
+        .write.partitionBy("failed").parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out).drop("failed")
 
 
@@ -58,11 +60,11 @@ def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | No
     (appended to the captured transcript topic) -> decoded -> per-station documents, with a
     receipt line for every transcript record read. Returns the documents.
     """
-    out = out_dir or work_dir(spark, "radio")
+    out = run_dir(spark, out_dir, "radio")
     segments = anchored_segments(read_table(spark, data_dir, "audio_chunks"))
-    segments.write.mode("overwrite").parquet(f"{out}/segments")
+    segments.write.parquet(f"{out}/segments")
     heard = transcribe_segments(spark.read.parquet(f"{out}/segments"), decoder_factory, recogniser_factory)
-    heard.write.mode("overwrite").parquet(f"{out}/transcription")
+    heard.write.parquet(f"{out}/transcription")
     spoken = spark.read.parquet(f"{out}/transcription").where(F.col("error_stage").isNull())
     published = encode(spoken.select(
         F.lit("transcripts").alias("topic"), F.lit(-1).alias("partition"), F.col("first_offset").alias("offset"),
@@ -71,7 +73,8 @@ def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | No
     new_records = published.select("topic", "partition", "offset", F.decode("key", "UTF-8").alias("key"),
                                    "value", F.current_timestamp().alias("broker_ts"))
     topic = read_table(spark, data_dir, "transcripts").unionByName(new_records)
-    receipt_text(receipt_lines(topic)).write.mode("overwrite").text(f"{out}/receipts")
+    receipt_text(receipt_lines(topic)).write.text(f"{out}/receipts")
     docs = station_documents(valid(decode(topic)))
-    docs.write.mode("overwrite").parquet(f"{out}/documents")
+    docs.write.parquet(f"{out}/documents")
+    commit_run(spark, out)
     return spark.read.parquet(f"{out}/documents")

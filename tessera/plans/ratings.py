@@ -241,18 +241,19 @@ def ratings_questions_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     Each answer is written to its own folder under ``out_dir`` (replaced on rerun); the returned
     table lists every answer row as JSON text under its question name.
     """
-    from tessera.session import work_dir
+    from tessera.session import commit_run, run_dir
 
-    out = out_dir or work_dir(spark, "ratings_questions")
+    out = run_dir(spark, out_dir, "ratings_questions")
     ratings, films, viewers = (read_table(spark, data_dir, n) for n in ("ratings", "films", "viewers"))
     answers = all_questions(ratings, films, viewers)
     for name, df in answers.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     rows = [spark.read.parquet(f"{out}/{name}").select(
         F.lit(name).alias("question"), F.to_json(F.struct("*")).alias("answer")) for name in answers]
     result = rows[0]
     for r in rows[1:]:
         result = result.unionByName(r)
+    commit_run(spark, out)
     return result
 
 

@@ -25,7 +25,7 @@ from tessera.functions.text import (
 )
 from tessera.operators.documents import sentiment_score, station_documents
 from tessera.operators.parallel import spread
-from tessera.session import work_dir
+from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -147,23 +147,25 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_decode_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every distinct record; valid rows go to one table and rejects with reasons to another."""
-    out = out_dir or work_dir(spark, "transcript_decode")
+    out = run_dir(spark, out_dir, "transcript_decode")
     decoded = decode(read_table(spark, data_dir, "transcripts")).drop("broker_ts")
     decoded.withColumn("rejected", F.col("reject_reason").isNotNull()) \
-        .write.mode("overwrite").partitionBy("rejected").parquet(out)
+        .write.partitionBy("rejected").parquet(out)
     back = spark.read.parquet(out)
+    commit_run(spark, out)
     return back.select("topic", "partition", "offset", "station", "ts_ms", "text", "reject_reason")
 
 
 def transcript_rejects(spark: SparkSession, decoded_dir: str) -> DataFrame:
-    """The reject table written by :func:`transcript_decode_job`."""
-    return spark.read.parquet(decoded_dir).where("rejected").drop("rejected")
+    """The reject table of the latest run of :func:`transcript_decode_job` into ``decoded_dir``."""
+    return spark.read.parquet(latest_run(spark, decoded_dir)).where("rejected").drop("rejected")
 
 
 def transcript_encode_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode valid transcripts as broker records and publish them to an offline topic folder."""
-    out = out_dir or work_dir(spark, "transcript_topic")
-    encode(_valid(spark, data_dir)).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, out_dir, "transcript_topic")
+    encode(_valid(spark, data_dir)).write.parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out)
 
 
@@ -173,9 +175,10 @@ def transcript_text_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_corpus_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus totals of the documents table, also written as one ``name,value`` CSV file."""
-    out = out_dir or work_dir(spark, "corpus_metrics")
+    out = run_dir(spark, out_dir, "corpus_metrics")
     metrics = corpus_metrics(spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id"))
-    metrics.coalesce(1).write.mode("overwrite").csv(out)
+    metrics.coalesce(1).write.csv(out)
+    commit_run(spark, out)
     return spark.read.schema("name string, value bigint").csv(out)
 
 
@@ -209,9 +212,10 @@ def station_timestamp_dedupe_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def station_documents_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-station documents over 3-second broker-time windows, written as nested records."""
-    out = out_dir or work_dir(spark, "station_documents")
+    out = run_dir(spark, out_dir, "station_documents")
     docs = station_documents(_valid(spark, data_dir))
-    docs.write.mode("overwrite").parquet(out)
+    docs.write.parquet(out)
+    commit_run(spark, out)
     return spark.read.parquet(out)
 
 

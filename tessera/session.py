@@ -65,3 +65,50 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    """(number, committed) for every ``v<number>`` folder under ``table_dir``."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit():
+            marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/_COMMITTED")
+            out.append((int(name[1:]), bool(fs.exists(marker))))
+    return sorted(out)
+
+
+def run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder one run of a job writes into; always a folder that does not exist yet.
+
+    Without ``out_dir`` it is a new folder under the shared root. With ``out_dir`` it is the next
+    version ``out_dir/v<n>``: a rerun never deletes or rewrites earlier output, it publishes a
+    new version that replaces the old one for readers of :func:`latest_run`.
+    """
+    if out_dir is None:
+        return work_dir(spark, name)
+    taken = [n for n, _ in _versions(spark, out_dir)]
+    return f"{out_dir.rstrip('/')}/v{(max(taken) + 1) if taken else 1}"
+
+
+def commit_run(spark: SparkSession, run: str) -> str:
+    """Mark a run folder complete; readers only see committed runs."""
+    fs, _ = _fs(spark, run)
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{run}/_COMMITTED"), False).close()
+    return run
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The newest committed version under ``out_dir``."""
+    done = [n for n, ok in _versions(spark, out_dir) if ok]
+    if not done:
+        raise FileNotFoundError(f"no committed run under {out_dir}")
+    return f"{out_dir.rstrip('/')}/v{done[-1]}"

@@ -22,8 +22,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8") -> None:
-    """Separated text, no header and no quoting, NULL and empty strings as empty fields; replaces ``path``."""
-    df.write.mode("overwrite").csv(path, sep=sep, encoding=encoding, quote="", header=False,
+    """Separated text to a new ``path``: no header, no quoting, NULL and empty strings as empty fields."""
+    df.write.csv(path, sep=sep, encoding=encoding, quote="", header=False,
                                    nullValue="", emptyValue="")
 
 

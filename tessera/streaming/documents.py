@@ -1,11 +1,12 @@
 """Station documents as a continuous job from the transcript topic, with rejects and receipts.
 
-Two checkpointed queries share the source. The document query de-duplicates re-deliveries
-within the watermark, keeps valid records and gathers each station's records per 3-second
-broker-time window; a window is emitted once, after the watermark passes its end, and turned
-into a document inside ``foreachBatch``, written under the batch id with overwrite (a retried
-batch replaces its own output). The side query writes malformed records to a reject table and
-a receipt line for every record read.
+The document query de-duplicates re-deliveries within the watermark, keeps valid records and
+gathers each station's records per 3-second broker-time window. A window is emitted once, after
+the watermark passes its end, and finished into a document by array functions (ordering, joined
+text, word counts, sentiment) in the same query. Two side queries on the same source write
+malformed records to a reject table and a receipt line for every record read. All three write
+through Spark's file sink, whose checkpointed commit log makes each batch visible exactly once,
+also when a batch is retried.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import decode_transcript_value, space_tokens
 from tessera.operators.documents import WINDOW, sentiment_score
-from tessera.plans.radio import receipt_lines, receipt_text
 from tessera.sources.tables import TRANSCRIPTS
+from tessera.streaming.receipts import start_receipt_stream
 
 
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -32,18 +33,17 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 
 def finish_documents(windows: DataFrame) -> DataFrame:
-    """Closed windows (station, window_start, records) to documents; runs on one micro-batch."""
-    recs = windows.select("station", "window_start", F.sort_array("records").alias("records"))
-    docs = recs.select(
-        "station", "window_start", F.transform("records", lambda r: r["ts_ms"]).alias("timestamps"),
-        F.array_join(F.transform("records", lambda r: r["text"]), " ").alias("raw_text"))
-    words = docs.select("station", "window_start", F.explode(space_tokens("raw_text")).alias("word"))
-    maps = words.groupBy("station", "window_start", "word").agg(F.count(F.lit(1)).cast("int").alias("n")) \
-        .groupBy("station", "window_start").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("m"))
-    return docs.join(maps, ["station", "window_start"], "left").select(
-        "station", "window_start", "timestamps", "raw_text",
-        F.coalesce("m", F.create_map().cast("map<string,int>")).alias("tokenized_text"),
-        sentiment_score(F.col("raw_text")).alias("sentiment"))
+    """(station, window_start, records) to documents, row by row; records are (ts_ms, offset, text)."""
+    recs = F.sort_array("records")
+    raw_text = F.array_join(F.transform(recs, lambda r: r["text"]), " ")
+    with_text = windows.select("station", "window_start", F.transform(recs, lambda r: r["ts_ms"]).alias("timestamps"),
+                               raw_text.alias("raw_text"))
+    tokens = space_tokens("raw_text")
+    words = F.array_distinct(tokens)
+    counts = F.transform(words, lambda w: F.size(F.filter(tokens, lambda t: t == w)))
+    return with_text.select("station", "window_start", "timestamps", "raw_text",
+                            F.map_from_arrays(words, counts).alias("tokenized_text"),
+                            sentiment_score(F.col("raw_text")).alias("sentiment"))
 
 
 def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -54,26 +54,24 @@ def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
                .groupBy("station", F.window("broker_ts", WINDOW).alias("w"))
                .agg(F.collect_list(F.struct("ts_ms", "offset", "text")).alias("records"))
                .select("station", F.col("w.start").alias("window_start"), "records"))
+    return (finish_documents(windows).writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(sink_dir))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish_documents(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
 
-    return (windows.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+def start_reject_stream(spark: SparkSession, source_dir: str, rejects_dir: str, checkpoint_dir: str,
+                        files_per_batch: int = 1) -> StreamingQuery:
+    rejects = _decoded(_source(spark, source_dir, files_per_batch)).where(F.col("reject_reason").isNotNull()) \
+        .drop("ts_ms", "text")
+    return (rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start(rejects_dir))
 
 
-def start_reject_and_receipt_stream(spark: SparkSession, source_dir: str, rejects_dir: str, receipts_dir: str,
-                                    checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    decoded = _decoded(_source(spark, source_dir, files_per_batch))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reject_reason").isNotNull()).drop("ts_ms", "text") \
-            .write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-        receipt_text(receipt_lines(batch)).coalesce(1).write.mode("overwrite").text(f"{receipts_dir}/batch={batch_id}")
-
-    return (decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+def start_document_job(spark: SparkSession, source_dir: str, root: str) -> list[StreamingQuery]:
+    """The three queries of the document job, with sinks and checkpoints under ``root``."""
+    return [start_document_stream(spark, source_dir, f"{root}/documents", f"{root}/_checkpoints/documents"),
+            start_reject_stream(spark, source_dir, f"{root}/rejects", f"{root}/_checkpoints/rejects"),
+            start_receipt_stream(spark, source_dir, f"{root}/receipts", f"{root}/_checkpoints/receipts")]
 
 
 def read_documents(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).drop("batch")
+    return spark.read.parquet(sink_dir)

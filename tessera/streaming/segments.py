@@ -3,8 +3,9 @@
 State per (topic, partition) is the open segment (its records' offsets, capture times and
 values) and the highest offset applied; it is checkpointed with the query, so a stop and
 restart resumes mid-segment. Records at or below the applied offset are replays and re-deliveries
-and are skipped. Records with invalid keys are emitted as quarantine rows. Each micro-batch is
-written under its batch id with overwrite, so a retried batch replaces rather than duplicates.
+and are skipped. Records with invalid keys are emitted as quarantine rows. Output goes to Spark's
+file sink, whose checkpointed commit log makes each micro-batch visible exactly once, even when a
+batch is retried after a failure; readers see only committed files.
 """
 
 from __future__ import annotations
@@ -74,14 +75,10 @@ def start_segment_stream(spark: SparkSession, source_dir: str, sink_dir: str, ch
                          available_now: bool = True) -> StreamingQuery:
     """Run the segmenter over Parquet files arriving in ``source_dir`` (a file stand-in for the topic)."""
     chunks = spark.readStream.schema(AUDIO_CHUNKS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{sink_dir}/batch={batch_id}")
-
-    writer = segment_stream(chunks, span_ms).writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint_dir)
+    writer = (segment_stream(chunks, span_ms).writeStream.format("parquet").partitionBy("kind")
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
-    return writer.start()
+    return writer.start(sink_dir)
 
 
 def read_segments(spark: SparkSession, sink_dir: str) -> DataFrame:
