@@ -127,3 +127,25 @@ def title_year(col: Column | str) -> tuple[Column, Column]:
     c = _c(col)
     matched = F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
     return matched, F.substring(matched, 2, 4).cast("int")
+
+
+def match_pattern(col: Column | str, pattern: str) -> tuple[Column, Column]:
+    """Whether the text contains a match of ``pattern``, and the first matched text (NULL if none)."""
+    c = _c(col)
+    hit = c.rlike(pattern)
+    return hit, F.when(hit, F.regexp_extract(c, pattern, 0))
+
+
+def parse_number(col: Column | str, comma: str = "decimal") -> Column:
+    """Digits with an optional comma or full stop, trimmed, as DOUBLE; other text is NULL.
+
+    ``comma='decimal'`` reads ``27,85`` as 27.85 (and ``1,600`` as 1.6); ``comma='thousands'``
+    drops commas that separate groups of three digits, so ``1,600`` is 1600.
+    """
+    text = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    if comma == "thousands":
+        ok = text.rlike(r"^[0-9]{1,3}(,[0-9]{3})*(\.[0-9]+)?\z|^[0-9]+(\.[0-9]+)?\z")
+        return F.when(ok, F.regexp_replace(text, ",", "").cast("double"))
+    if comma != "decimal":
+        raise ValueError("comma must be 'decimal' or 'thousands'")
+    return F.when(text.rlike(r"^[0-9]+([,.][0-9]+)?\z"), F.translate(text, ",", ".").cast("double"))

@@ -109,15 +109,17 @@ def labelled_union(frames: dict[str, DataFrame], label: str = "label") -> DataFr
     return out
 
 
-def band(col: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """Half-open bands: labels[0] below edges[0], labels[i] in [edges[i-1], edges[i]), the last above.
+def band(col: Column | str, edges: Sequence[float], labels: Sequence[str], strict: bool = False) -> Column:
+    """Bands: labels[0] below edges[0], labels[i] in [edges[i-1], edges[i]), the last from the top edge.
 
+    With ``strict`` every bound is exclusive, so values equal to an edge fall in no band (NULL).
     NULL values get a NULL band.
     """
     c = F.col(col) if isinstance(col, str) else col
     expr = F.when(c < edges[0], F.lit(labels[0]))
     for lo, hi, lab in zip(edges, list(edges[1:]) + [None], labels[1:]):
-        expr = expr.when(c >= lo, F.lit(lab)) if hi is None else expr.when((c >= lo) & (c < hi), F.lit(lab))
+        low = (c > lo) if strict else (c >= lo)
+        expr = expr.when(low if hi is None else low & (c < hi), F.lit(lab))
     return expr
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_parts, parse_day_first_time, parse_month_first_date, whole_days_between
+from tessera.functions.text import parse_number
 from tessera.operators.numbering import add_position
 from tessera.operators.relational import band, natural_join, ordered_position, rows_at_min, value_counts
 from tessera.session import commit_run, run_dir
@@ -46,10 +47,14 @@ def cohort_means(passengers: DataFrame) -> DataFrame:
 AGE_BANDS = ("under_10", "10_to_20", "20_to_30", "30_and_over")
 
 
-def names_by_age_band(passengers: DataFrame) -> DataFrame:
-    """Half-open bands: ages of exactly 10, 20 and 30 fall in the higher band; NULL ages are left out."""
-    return passengers.where(F.col("age").isNotNull()).select(
-        "passenger_id", "name", band("age", [10, 20, 30], AGE_BANDS).alias("band"))
+def names_by_age_band(passengers: DataFrame, strict: bool = False) -> DataFrame:
+    """Half-open bands: ages of exactly 10, 20 and 30 fall in the higher band; NULL ages are left out.
+
+    ``strict`` keeps the gaps of exclusive bounds: ages equal to an edge get no row.
+    """
+    banded = passengers.where(F.col("age").isNotNull()).select(
+        "passenger_id", "name", band("age", [10, 20, 30], AGE_BANDS, strict).alias("band"))
+    return banded.where(F.col("band").isNotNull())
 
 
 def child_adult_counts(passengers: DataFrame, adult_age: float = 18) -> DataFrame:
@@ -82,13 +87,11 @@ def planets_by_population(planets: DataFrame) -> DataFrame:
     return ordered_position(kept, [F.col("population").desc(), F.col("name").asc()])
 
 
-DECIMAL_TEXT = r"^[0-9]+([,.][0-9]+)?\z"
 
 
 def parse_decimal_comma(col: str) -> F.Column:
     """Trimmed digits with an optional comma or full stop as the decimal point, as DOUBLE; else NULL."""
-    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
-    return F.when(text.rlike(DECIMAL_TEXT), F.translate(text, ",", ".").cast("double"))
+    return parse_number(col, comma="decimal")
 
 
 def starships_by_length(starships: DataFrame) -> DataFrame:

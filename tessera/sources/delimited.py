@@ -47,3 +47,36 @@ def read_lookup(spark: SparkSession, path: str, sep: str = "|", id_first: bool =
     first, second = F.col("p")[0], F.col("p")[1]
     ident, label = (first, second) if id_first else (second, first)
     return two.select(ident.try_cast(id_type).alias("id"), label.alias("label"))
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
+    """A CSV export with a header row. With ``schema`` the header is skipped and types are fixed;
+    without it types are inferred, which costs an extra pass over the data, so large exports
+    should pass a schema."""
+    if schema is not None:
+        return spark.read.csv(path, schema=schema, sep=sep, header=True, mode="PERMISSIVE")
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
+
+
+def parse_fields(lines: DataFrame, fields: dict[int, tuple[str, str]], sep: str = r"\|",
+                 line: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split each line on ``sep`` and keep chosen 1-based positions, converted without failing.
+
+    ``fields`` maps a position to (name, kind); kind is a Spark type name ('int', 'bigint',
+    'double', 'string'), 'epoch_seconds' for a timestamp from seconds since the epoch, or
+    'date:<pattern>' for a date text. A missing or unconvertible field is NULL.
+    """
+    parts = F.split(F.col(line), sep)
+    cols = []
+    for pos, (name, kind) in sorted(fields.items()):
+        raw = F.try_element_at(parts, F.lit(pos))
+        if kind == "epoch_seconds":
+            value = F.timestamp_seconds(raw.try_cast("bigint"))
+        elif kind.startswith("date:"):
+            value = F.try_to_date(raw, kind[len("date:"):])
+        elif kind == "string":
+            value = raw
+        else:
+            value = raw.try_cast(kind)
+        cols.append(value.alias(name))
+    return lines.select(*keep, *cols)
