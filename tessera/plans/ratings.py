@@ -154,6 +154,32 @@ def wide_table(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> Data
                       "age", "gender", "occupation", "zip_code")
 
 
+def viewer_rating_profile(ratings: DataFrame) -> DataFrame:
+    """Per user over valid ratings (1 to 5): count, mean rating and share of five-star ratings."""
+    ok = ratings.where(F.col("rating").between(1, 5))
+    return ok.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        (F.count_if(F.col("rating") == 5) / F.count(F.lit(1))).alias("five_star_share"))
+
+
+def late_ratings(ratings: DataFrame, days: int = 1) -> DataFrame:
+    """Ratings whose time is more than ``days`` earlier than the same user's previous line (by seq).
+
+    The previous line comes from per-user ranks joined on (user, rank - 1): the join key is
+    nearly unique, so a user with a huge share of the rows is not gathered into one task as a
+    ``lag`` window over the user would be.
+    """
+    from tessera.operators.numbering import add_group_rank
+
+    ranked = add_group_rank(ratings.select("seq", "user_id", "epoch_s"), ["user_id"], ["seq"], name="r")
+    prev = ranked.select("user_id", (F.col("r") + 1).alias("r"), F.col("seq").alias("previous_seq"),
+                         F.col("epoch_s").alias("previous_epoch_s"))
+    paired = ranked.join(prev, ["user_id", "r"], "inner")
+    gap = F.col("previous_epoch_s") - F.col("epoch_s")
+    return paired.where(gap > days * 86_400).select(
+        "seq", "user_id", "previous_seq", (gap / 86_400).alias("days_earlier"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a data folder
 
@@ -257,6 +283,14 @@ def ratings_questions_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return result
 
 
+def viewer_rating_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return viewer_rating_profile(read_table(spark, data_dir, "ratings"))
+
+
+def late_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_ratings(read_table(spark, data_dir, "ratings"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating each result.
 
@@ -348,3 +382,16 @@ SELECT r.seq, coalesce(r.user_id, v.user_id) AS user_id, coalesce(r.film_id, f.f
 FROM ratings r FULL JOIN films f ON r.film_id = f.film_id
 FULL JOIN viewers v ON r.user_id = v.user_id
 """
+
+VIEWER_RATING_PROFILE_SQL = """
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       count(*) FILTER (WHERE rating = 5) / count(*) AS five_star_share
+FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id
+"""
+
+LATE_RATING_REPORT_SQL = """
+WITH l AS (SELECT seq, user_id, epoch_s, lag(seq) OVER (PARTITION BY user_id ORDER BY seq) AS previous_seq,
+                  lag(epoch_s) OVER (PARTITION BY user_id ORDER BY seq) AS previous_epoch_s FROM ratings)
+SELECT seq, user_id, previous_seq, (previous_epoch_s - epoch_s) / 86400 AS days_earlier
+FROM l WHERE previous_epoch_s - epoch_s > 86400
+"""

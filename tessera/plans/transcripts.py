@@ -137,6 +137,18 @@ def timestamp_dedupe(decoded_valid: DataFrame) -> DataFrame:
     return per.select("station", F.transform("_v", lambda x: x["ts_ms"]).alias("timestamps"), "n_dropped")
 
 
+def station_daily_summary(decoded_valid: DataFrame) -> DataFrame:
+    """Per station and UTC day of broker time: records, words and distinct words (space tokens)."""
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("broker_ts").cast("timestamp_ntz")))
+    keyed = decoded_valid.select("station", day.alias("day"), "text")
+    totals = keyed.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum(F.size(space_tokens("text"))).cast("bigint").alias("n_words"))
+    words = keyed.select("station", "day", F.explode(space_tokens("text")).alias("word")).distinct() \
+        .groupBy("station", "day").agg(F.count(F.lit(1)).alias("n_distinct_words"))
+    return totals.join(words, ["station", "day"], "left").select(
+        "station", "day", "n_records", "n_words", F.coalesce("n_distinct_words", F.lit(0)).alias("n_distinct_words"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a data folder
 
@@ -245,6 +257,10 @@ def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_documents(decoded)
 
 
+def station_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_daily_summary(_valid(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating each result.
 
@@ -333,3 +349,13 @@ s AS (SELECT
 FROM d)
 SELECT * FROM (UNPIVOT s ON lines, words, characters, vowels, digit_words INTO NAME name VALUE value)
 """
+
+STATION_DAILY_SUMMARY_SQL = "WITH x AS (" + DECODED_SQL + """), v AS (SELECT * FROM x WHERE reject_reason IS NULL),
+d AS (SELECT station, CAST(timezone('UTC', broker_ts) AS DATE) AS day, text FROM v),
+t AS (SELECT station, day, count(*) AS n_records,
+             sum(len(list_filter(string_split(text, ' '), lambda w: w <> '')))::BIGINT AS n_words FROM d GROUP BY ALL),
+w AS (SELECT station, day, count(DISTINCT word) AS n FROM (SELECT station, day, unnest(string_split(text, ' ')) AS word FROM d)
+      WHERE word <> '' GROUP BY ALL)
+SELECT t.station, t.day, t.n_records, t.n_words, coalesce(w.n, 0) AS n_distinct_words
+FROM t LEFT JOIN w USING (station, day)
+"""

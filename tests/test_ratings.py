@@ -54,3 +54,9 @@ def test_oldest_ignores_bad_dates(spark):
         "seq bigint, user_id bigint, film_id bigint, rating int, epoch_s bigint")
     got = sorted(r.film_id for r in R.oldest_with_rating(ratings, films).collect())
     assert got == [2, 3]
+
+
+def test_added_ratings_queries(spark, sf001, duck_sf001, odd, duck_odd):
+    for data, con in ((sf001, duck_sf001), (odd, duck_odd)):
+        assert_same(R.viewer_rating_profile_job(spark, data), con, R.VIEWER_RATING_PROFILE_SQL)
+        assert_same(R.late_rating_report_job(spark, data), con, R.LATE_RATING_REPORT_SQL)

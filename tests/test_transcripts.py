@@ -113,3 +113,8 @@ def test_sentiment_classes(spark):
     df = spark.createDataFrame([("great win. bad loss.",), ("good good",), ("",), ("storm",)], "t string")
     got = [r.s for r in df.select(sentiment_score(F.col("t")).alias("s")).collect()]
     assert got == [2, 4, None, 0]
+
+
+def test_station_daily_summary(spark, sf001, duck_sf001, odd, duck_odd):
+    for data, con in ((sf001, duck_sf001), (odd, duck_odd)):
+        assert_same(TR.station_daily_summary_job(spark, data), con, TR.STATION_DAILY_SUMMARY_SQL)
