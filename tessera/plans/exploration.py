@@ -229,9 +229,7 @@ def sightings_typed_load_job(spark: SparkSession, data_dir: str, out_dir: str |
     raw = read_table(spark, data_dir, "sightings")
     typed = typed_sightings(raw)
     typed.write.parquet(f"{out}/sightings")
-    quarantined = raw.join(
-        spark.read.parquet(f"{out}/sightings").where("is_quarantined").select("sighting_id"),
-        "sighting_id", "left_semi")
+    quarantined = raw.where(parse_day_first_time("date_time").isNull())
     quarantined.write.parquet(f"{out}/sightings_quarantine")
     commit_run(spark, out)
     return spark.read.parquet(f"{out}/sightings")

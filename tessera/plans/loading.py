@@ -253,3 +253,15 @@ SELECT user_id, film_id, rating, make_timestamp(epoch_s * 1000000) AS time_stamp
 FROM w WHERE rk = 1
 """
 
+
+_UUID = ("substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+         "substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+
+FILM_KEYED_LOAD_SQL = "SELECT " + _UUID.format(h="md5('film' || chr(1) || CAST(film_id AS VARCHAR))") + \
+    " AS id, film_id, title, release_date, video_release_date, url, " + ", ".join(
+        f"CASE WHEN {g} = 1 THEN true WHEN {g} = 0 THEN false END AS {g}" for g in GENRES) + " FROM films"
+
+RATING_KEYED_LOAD_WITH_ID_SQL = RATING_KEYED_LOAD_SQL.replace(
+    "SELECT user_id, film_id, rating,",
+    "SELECT " + _UUID.format(h="md5('rating' || chr(1) || CAST(user_id AS VARCHAR) || chr(1) || CAST(film_id AS VARCHAR))")
+    + " AS id, user_id, film_id, rating,", 1)

@@ -87,3 +87,17 @@ def test_splits_are_disjoint_and_complete(spark, sf001):
         __import__("pyspark.sql.functions", fromlist=["x"]).count("*").alias("c")).collect()}
     assert set(per) == {"u1", "u2", "u3", "u4", "u5", "ua", "ub"}
     assert all(r.d == n and r.c == n for r in per.values())
+
+
+def test_keyed_loads_match_sql(spark, sf001, duck_sf001, tmp_path):
+    assert_same(LD.film_keyed_load_job(spark, sf001, str(tmp_path / "f")), duck_sf001, LD.FILM_KEYED_LOAD_SQL)
+    assert_same(LD.rating_keyed_load_job(spark, sf001, str(tmp_path / "r")), duck_sf001, LD.RATING_KEYED_LOAD_WITH_ID_SQL)
+
+
+def test_title_transforms_whole_table(spark, sf001, odd):
+    for data in (sf001, odd):
+        films = spark.read.parquet(f"{data}/films.parquet")
+        want = {r.film_id: (None if r.title is None else r.title.upper(), None if r.title is None else r.title[::-1])
+                for r in films.collect()}
+        got = {r.film_id: (r.upper_title, r.reversed_title) for r in C.title_transforms_job(spark, data).collect()}
+        assert got == want

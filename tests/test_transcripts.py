@@ -118,3 +118,14 @@ def test_sentiment_classes(spark):
 def test_station_daily_summary(spark, sf001, duck_sf001, odd, duck_odd):
     for data, con in ((sf001, duck_sf001), (odd, duck_odd)):
         assert_same(TR.station_daily_summary_job(spark, data), con, TR.STATION_DAILY_SUMMARY_SQL)
+
+
+def test_encode_round_trip_whole_table(spark, sf001, odd):
+    for data in (sf001, odd):
+        valid = {(r.topic, r.partition, r.offset): (r.station, r.ts_ms, r.text)
+                 for r in TR.valid(TR.decode(spark.read.parquet(f"{data}/transcripts.parquet"))).collect()}
+        enc = TR.transcript_encode_job(spark, data).collect()
+        back = {(r.topic, r.partition, r.offset): (bytes(r.key).decode("utf-8"), int(json.loads(r.value)["timestamp"]),
+                                                   json.loads(r.value)["transcript"]) for r in enc}
+        assert back == valid
+        assert all(list(json.loads(r.value)) == ["timestamp", "transcript"] for r in enc)
