@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -23,7 +23,7 @@ from tessera.functions.text import (
     encode_transcript_value,
     space_tokens,
 )
-from tessera.operators.documents import sentiment_score, station_documents
+from tessera.operators.documents import sentences, sentiment_score, station_documents
 from tessera.operators.parallel import spread
 from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
@@ -239,16 +239,10 @@ def sentiment_documents(decoded_raw: DataFrame) -> DataFrame:
     per = scored.groupBy("station", "window_start").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "raw"))),
                                  lambda x: x["raw"]), " ").alias("_raw"))
-    return per.select("station", "window_start", F.size(_sentences("_raw")).alias("n_sentences"),
+    return per.select("station", "window_start", F.size(sentences(F.col("_raw"))).alias("n_sentences"),
                       sentiment_score(F.col("_raw")).alias("sentiment"))
 
 
-def _sentences(text: str) -> Column:
-    from tessera.operators.documents import sentences
-
-    return sentences(F.col(text))
-
-
 def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     transcripts = distinct_records(read_table(spark, data_dir, "transcripts"))
     fields = decode_transcript_value("key", "value")

@@ -1,4 +1,4 @@
-"""Audio segments against a record-by-record reference, re-chunking laws and transcription failures."""
+"""Audio segments against a record-by-record brute-force statement, re-chunking laws and transcription failures."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tessera.plans import radio as RA
 SCHEMA = "topic string, partition int, offset bigint, key string, value binary, broker_ts timestamp"
 
 
-def reference_segments(rows, span=30_000):
+def brute_force_segments(rows, span=30_000):
     """Record-by-record statement of the segment rule, for comparison."""
     seen, by_key = set(), {}
     for topic, part, offset, key, value, _ in rows:
@@ -38,19 +38,19 @@ def reference_segments(rows, span=30_000):
     return out
 
 
-def test_segments_match_reference(spark, sf001):
+def test_segments_match_brute_force(spark, sf001):
     chunks = spark.read.parquet(f"{sf001}/audio_chunks.parquet")
     got = {tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
            for r in anchored_segments(chunks).collect()}
-    assert got == reference_segments(chunks.collect())
+    assert got == brute_force_segments(chunks.collect())
     assert got
 
 
-def test_segments_match_reference_odd(spark, odd):
+def test_segments_match_brute_force_odd(spark, odd):
     chunks = spark.read.parquet(f"{odd}/audio_chunks.parquet")
     got = {tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
            for r in anchored_segments(chunks.repartition(5)).collect()}
-    assert got == reference_segments(chunks.collect())
+    assert got == brute_force_segments(chunks.collect())
 
 
 def test_boundaries_and_bad_first_key(spark):
