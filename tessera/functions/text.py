@@ -88,7 +88,8 @@ TIMESTAMP_TEXT = r"^[0-9]{1,18}\z"
 def decode_transcript_value(key: Column | str, value: Column | str) -> dict[str, Column]:
     """Decode a transcript record ``{"timestamp": "<ms>", "transcript": "<text>"}``.
 
-    Returns ``ts_ms``, ``text`` and ``reject_reason``: the first failure among null_key, bad_json
+    Returns ``ts_ms``, ``text``, ``reject_reason`` and the uncleaned ``transcript`` (kept for
+    sentence-level scoring): the first failure among null_key, bad_json
     (not a JSON object), missing_field (timestamp or transcript absent, NULL or not a string) and
     bad_timestamp. ts_ms and text are NULL for rejected records. Escapes are decoded by the JSON
     reader; apostrophes and full stops are then removed from the text.
@@ -113,6 +114,7 @@ def decode_transcript_value(key: Column | str, value: Column | str) -> dict[str,
         "ts_ms": F.when(ok, ts_text.cast("bigint")),
         "text": F.when(ok, strip_apostrophes_and_stops(transcript)),
         "reject_reason": reason,
+        "transcript": F.when(ok, transcript),
     }
 
 

@@ -30,15 +30,20 @@ NEGATIVE_WORDS = (
 
 
 def station_documents(decoded_valid: DataFrame, window: str = WINDOW) -> DataFrame:
-    """station, window_start, timestamps, raw_text, tokenized_text, sentiment per station window."""
+    """station, window_start, timestamps, raw_text, tokenized_text, sentiment per station window.
+
+    Sentiment is scored on the transcripts before apostrophes and full stops are removed, so that
+    sentence boundaries survive.
+    """
     keyed = decoded_valid.select("station", F.window("broker_ts", window)["start"].alias("window_start"),
-                                 "ts_ms", "offset", "text")
+                                 "ts_ms", "offset", "text", "transcript")
     docs = keyed.groupBy("station", "window_start").agg(
-        F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "text"))).alias("_recs"))
+        F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "text", "transcript"))).alias("_recs"))
     docs = docs.select(
         "station", "window_start",
         F.transform("_recs", lambda r: r["ts_ms"]).alias("timestamps"),
         F.array_join(F.transform("_recs", lambda r: r["text"]), " ").alias("raw_text"),
+        F.array_join(F.transform("_recs", lambda r: r["transcript"]), " ").alias("_uncleaned"),
     )
     words = keyed.select("station", "window_start", F.explode(space_tokens("text")).alias("word"))
     counts = words.groupBy("station", "window_start", "word").agg(F.count(F.lit(1)).cast("int").alias("n"))
@@ -48,7 +53,7 @@ def station_documents(decoded_valid: DataFrame, window: str = WINDOW) -> DataFra
     return out.select(
         "station", "window_start", "timestamps", "raw_text",
         F.coalesce("tokenized_text", F.create_map().cast("map<string,int>")).alias("tokenized_text"),
-        sentiment_score(F.col("raw_text")).alias("sentiment"),
+        sentiment_score(F.col("_uncleaned")).alias("sentiment"),
     )
 
 

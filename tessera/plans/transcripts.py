@@ -37,12 +37,13 @@ def distinct_records(transcripts: DataFrame) -> DataFrame:
 
 
 def decode(transcripts: DataFrame, keep_copies: bool = False) -> DataFrame:
-    """Decoded records: topic, partition, offset, station, ts_ms, text, reject_reason, broker_ts."""
+    """Decoded records: topic, partition, offset, station, ts_ms, text, reject_reason, broker_ts and
+    the uncleaned transcript."""
     src = transcripts if keep_copies else distinct_records(transcripts)
     fields = decode_transcript_value("key", "value")
     return src.select(*RECORD_KEY, F.col("key").alias("station"), fields["ts_ms"].alias("ts_ms"),
                       fields["text"].alias("text"), fields["reject_reason"].alias("reject_reason"),
-                      "broker_ts")
+                      "broker_ts", fields["transcript"].alias("transcript"))
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_decode_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every distinct record; valid rows go to one table and rejects with reasons to another."""
     out = run_dir(spark, out_dir, "transcript_decode")
-    decoded = decode(read_table(spark, data_dir, "transcripts")).drop("broker_ts")
+    decoded = decode(read_table(spark, data_dir, "transcripts")).drop("broker_ts", "transcript")
     decoded.withColumn("rejected", F.col("reject_reason").isNotNull()) \
         .write.partitionBy("rejected").parquet(out)
     back = spark.read.parquet(out)
@@ -231,24 +232,19 @@ def station_documents_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
-def sentiment_documents(decoded_raw: DataFrame) -> DataFrame:
-    """Sentiment per station document, scored on the transcript before full stops are removed."""
-    raw_text = F.try_variant_get(F.try_parse_json("value"), "$.transcript", "string")
-    scored = decoded_raw.select("station", F.window("broker_ts", "3 seconds")["start"].alias("window_start"),
-                                "ts_ms", "offset", raw_text.alias("raw"))
-    per = scored.groupBy("station", "window_start").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "raw"))),
-                                 lambda x: x["raw"]), " ").alias("_raw"))
+def sentiment_documents(decoded_valid: DataFrame) -> DataFrame:
+    """Sentiment per station document, scored on the transcripts before full stops are removed."""
+    keyed = decoded_valid.select("station", F.window("broker_ts", "3 seconds")["start"].alias("window_start"),
+                                 "ts_ms", "offset", "transcript")
+    per = keyed.groupBy("station", "window_start").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "transcript"))),
+                                 lambda x: x["transcript"]), " ").alias("_raw"))
     return per.select("station", "window_start", F.size(sentences(F.col("_raw"))).alias("n_sentences"),
                       sentiment_score(F.col("_raw")).alias("sentiment"))
 
 
 def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    transcripts = distinct_records(read_table(spark, data_dir, "transcripts"))
-    fields = decode_transcript_value("key", "value")
-    decoded = transcripts.select("*", F.col("key").alias("station"), fields["ts_ms"].alias("ts_ms"),
-                                 fields["reject_reason"].alias("reject_reason")).where("reject_reason IS NULL")
-    return sentiment_documents(decoded)
+    return sentiment_documents(_valid(spark, data_dir))
 
 
 def station_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,21 +29,26 @@ def _decoded(stream: DataFrame) -> DataFrame:
     fields = decode_transcript_value("key", "value")
     return stream.select("topic", "partition", "offset", F.col("key").alias("station"),
                          fields["ts_ms"].alias("ts_ms"), fields["text"].alias("text"),
-                         fields["reject_reason"].alias("reject_reason"), "broker_ts")
+                         fields["reject_reason"].alias("reject_reason"), "broker_ts",
+                         fields["transcript"].alias("transcript"))
 
 
 def finish_documents(windows: DataFrame) -> DataFrame:
-    """(station, window_start, records) to documents, row by row; records are (ts_ms, offset, text)."""
+    """(station, window_start, records) to documents, row by row.
+
+    Records are (ts_ms, offset, text, transcript); sentiment is scored on the uncleaned transcripts.
+    """
     recs = F.sort_array("records")
     raw_text = F.array_join(F.transform(recs, lambda r: r["text"]), " ")
+    uncleaned = F.array_join(F.transform(recs, lambda r: r["transcript"]), " ")
     with_text = windows.select("station", "window_start", F.transform(recs, lambda r: r["ts_ms"]).alias("timestamps"),
-                               raw_text.alias("raw_text"))
+                               raw_text.alias("raw_text"), uncleaned.alias("_uncleaned"))
     tokens = space_tokens("raw_text")
     words = F.array_distinct(tokens)
     counts = F.transform(words, lambda w: F.size(F.filter(tokens, lambda t: t == w)))
     return with_text.select("station", "window_start", "timestamps", "raw_text",
                             F.map_from_arrays(words, counts).alias("tokenized_text"),
-                            sentiment_score(F.col("raw_text")).alias("sentiment"))
+                            sentiment_score(F.col("_uncleaned")).alias("sentiment"))
 
 
 def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -52,7 +57,7 @@ def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     windows = (decoded.where(F.col("reject_reason").isNull())
                .groupBy("station", F.window("broker_ts", WINDOW).alias("w"))
-               .agg(F.collect_list(F.struct("ts_ms", "offset", "text")).alias("records"))
+               .agg(F.collect_list(F.struct("ts_ms", "offset", "text", "transcript")).alias("records"))
                .select("station", F.col("w.start").alias("window_start"), "records"))
     return (finish_documents(windows).writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(sink_dir))
@@ -61,7 +66,7 @@ def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
 def start_reject_stream(spark: SparkSession, source_dir: str, rejects_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1) -> StreamingQuery:
     rejects = _decoded(_source(spark, source_dir, files_per_batch)).where(F.col("reject_reason").isNotNull()) \
-        .drop("ts_ms", "text")
+        .drop("ts_ms", "text", "transcript")
     return (rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start(rejects_dir))
 
