@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.documents import station_documents
-from tessera.operators.segments import anchored_segments, invalid_key_records, rechunk
+from tessera.operators.numbering import add_group_rank
+from tessera.operators.segments import SPAN_MS, anchored_segments, distinct_chunks, invalid_key_records, rechunk, with_capture_time
 from tessera.operators.transcribe import mpeg_frame_decoder, transcribe_segments, unavailable_recogniser
 from tessera.plans.transcripts import decode, encode, valid
 from tessera.session import commit_run, run_dir
@@ -78,3 +79,36 @@ def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | No
     docs.write.parquet(f"{out}/documents")
     commit_run(spark, out)
     return spark.read.parquet(f"{out}/documents")
+
+
+def capture_gaps(chunks: DataFrame, min_gap_ms: int = SPAN_MS) -> DataFrame:
+    """Pauses in capture: records whose capture time is at least ``min_gap_ms`` after the previous
+    valid record of the same (topic, partition) in offset order.
+
+    Such a record always closes the segment that is open before it. The previous record comes from
+    per-partition ranks joined on (topic, partition, rank - 1), so a partition holding a large
+    share of the records is spread over many tasks instead of one ``lag`` window.
+    """
+    valid = with_capture_time(distinct_chunks(chunks)).where("key_valid").select(
+        "topic", "partition", "offset", "capture_ms")
+    ranked = add_group_rank(valid, ["topic", "partition"], ["offset"], name="r")
+    prev = ranked.select("topic", "partition", (F.col("r") + 1).alias("r"),
+                         F.col("offset").alias("previous_offset"), F.col("capture_ms").alias("previous_ms"))
+    gap = F.col("capture_ms") - F.col("previous_ms")
+    return ranked.join(prev, ["topic", "partition", "r"], "inner").where(gap >= min_gap_ms).select(
+        "topic", "partition", "previous_offset", "offset", gap.alias("gap_ms"))
+
+
+def segment_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture_gaps(read_table(spark, data_dir, "audio_chunks"))
+
+
+SEGMENT_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM audio_chunks),
+v AS (SELECT topic, "partition", "offset", CAST(key AS BIGINT) AS capture_ms FROM d
+      WHERE regexp_full_match(key, '[0-9]{1,18}')),
+l AS (SELECT *, lag("offset") OVER w AS previous_offset, lag(capture_ms) OVER w AS previous_ms FROM v
+      WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", previous_offset, "offset", capture_ms - previous_ms AS gap_ms
+FROM l WHERE capture_ms - previous_ms >= 30000
+"""

@@ -104,3 +104,10 @@ def test_transcription_records_stage(spark):
 @pytest.mark.parametrize("job", [RA.audio_segments_job, RA.segment_transcription_job, RA.radio_to_documents_job])
 def test_jobs_run(spark, sf001, job):
     assert job(spark, sf001).count() >= 0
+
+
+def test_segment_gap_report(spark, sf001, duck_sf001, odd, duck_odd):
+    from tests.compare import assert_same
+
+    for data, con in ((sf001, duck_sf001), (odd, duck_odd)):
+        assert_same(RA.segment_gap_report_job(spark, data), con, RA.SEGMENT_GAP_REPORT_SQL)
