@@ -1,0 +1,190 @@
+"""Anchored segments for very large (topic, partition) keys, cut into blocks processed in parallel.
+
+A key's records, numbered 1..n in offset order, are cut into blocks of ``block_rows``. Each block
+also sees the first ``lookahead_rows`` records of the next block. Within a block every record's
+closing record (the first later record captured at least ``span_ms`` after it) is found with a
+prefix maximum and a binary search; only records captured more than a span earlier than an
+earlier record need a scan. From these, pointer doubling gives, for every possible entry point
+(an anchor that a segment crossing from the previous block can hand over), the first anchor at
+or past the block's end. Those small entry tables are chained per key to find each block's true
+entry, and each block is then cut from its entry. Payloads are assembled by joining records to
+their segment's index range, so no task holds more than one block's offsets and capture times,
+or one segment's bytes.
+
+A key whose chain needs a closing record beyond a block's look-ahead is handed back to the caller
+to be cut by the sequential scan, so the result is always exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.operators.numbering import add_group_rank
+from tessera.operators.segments import cut
+from tessera.session import ship_package, work_dir
+
+KEY = ["topic", "partition"]
+
+_TABLE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("block", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("q_idx", T.LongType()), T.StructField("g_idx", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("end_idx", T.LongType()),
+])
+_ENTRY_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("block", T.LongType()), T.StructField("entry_idx", T.LongType()),
+    T.StructField("fallback", T.BooleanType()),
+])
+_SPAN_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("anchor_idx", T.LongType()), T.StructField("close_idx", T.LongType()),
+    T.StructField("start_ms", T.LongType()),
+])
+
+UNKNOWN, NEVER = -1, -2
+
+
+def closes(capture: np.ndarray, span_ms: int, n_main: int) -> np.ndarray:
+    """For positions 0..n_main-1, the first later position whose capture is >= capture + span; -1 if none."""
+    target = capture[:n_main] + span_ms
+    running = np.maximum.accumulate(capture)
+    found = np.searchsorted(running, target, side="left")
+    out = np.where(found < len(capture), found, -1)
+    # Where an earlier record already reached the target, the running maximum cannot locate the
+    # close; those (records late by more than a span) are scanned directly.
+    for p in np.flatnonzero(running[:n_main] >= target):
+        out[p] = _scan(capture, int(p) + 1, target[p])
+    return out
+
+
+def _scan(capture: np.ndarray, lo: int, target: int) -> int:
+    """First position >= lo holding a value >= target, searching in doubling windows; -1 if none."""
+    step = 64
+    while lo < len(capture):
+        hi = min(len(capture), lo + step)
+        hits = np.flatnonzero(capture[lo:hi] >= target)
+        if hits.size:
+            return lo + int(hits[0])
+        lo, step = hi, step * 2
+    return -1
+
+
+def _entry_tables(span_ms: int, lookahead_rows: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        topic, part, block = pdf["topic"].iat[0], int(pdf["partition"].iat[0]), int(pdf["block"].iat[0])
+        capture = pdf["capture_ms"].to_numpy(dtype=np.int64)
+        n_main = int(pdf["main"].sum())
+        first = int(pdf["idx"].iat[0])
+        has_next = len(pdf) > n_main
+        close = closes(capture, span_ms, n_main)
+        nxt = np.where(close >= 0, close + 1, UNKNOWN if has_next else NEVER)
+        jump = nxt.copy()
+        for _ in range(int(np.ceil(np.log2(max(n_main, 2)))) + 1):
+            inside = (jump >= 0) & (jump < n_main)
+            if not inside.any():
+                break
+            step = jump.copy()
+            step[inside] = jump[jump[inside]]
+            jump = step
+        rows = []
+        for q in range(min(lookahead_rows + 1, n_main)):
+            g = int(jump[q])
+            status = "ok" if g >= 0 else ("never" if g == NEVER else "unknown")
+            rows.append((topic, part, block, "T", first + q, first + g if g >= 0 else None, status, first + n_main))
+        crossing = np.unique(nxt[nxt >= n_main])
+        rows += [(topic, part, block, "X", first + int(x), None, None, first + n_main) for x in crossing]
+        return pd.DataFrame(rows, columns=_TABLE_SCHEMA.fieldNames())
+
+    return run
+
+
+def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    topic, part = pdf["topic"].iat[0], int(pdf["partition"].iat[0])
+    ends = pdf.groupby("block")["end_idx"].first().sort_index()
+    table = {(int(b), int(q)): (g, s) for b, q, g, s in
+             pdf.loc[pdf["kind"] == "T", ["block", "q_idx", "g_idx", "status"]].itertuples(index=False)}
+    out, entry = [], 1
+    for block, end in ends.items():
+        block = int(block)
+        if entry is None or entry >= end:
+            out.append((topic, part, block, None, False))
+            continue
+        g, status = table.get((block, entry), (None, "unknown"))
+        if status == "unknown":
+            return pd.DataFrame([(topic, part, block, None, True)], columns=_ENTRY_SCHEMA.fieldNames())
+        out.append((topic, part, block, entry, False))
+        entry = int(g) if status == "ok" else None
+    return pd.DataFrame(out, columns=_ENTRY_SCHEMA.fieldNames())
+
+
+def _spans(span_ms: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        entry = pdf["entry_idx"].iat[0]
+        if pd.isna(entry):
+            return pd.DataFrame([], columns=_SPAN_SCHEMA.fieldNames())
+        first = int(pdf["idx"].iat[0])
+        n_main = int(pdf["main"].sum())
+        start = int(entry) - first
+        capture = pdf["capture_ms"].to_numpy(dtype=np.int64)[start:]
+        pairs, _ = cut(capture, span_ms)
+        topic, part = pdf["topic"].iat[0], int(pdf["partition"].iat[0])
+        rows = [(topic, part, first + start + a, first + start + z, int(capture[a]))
+                for a, z in pairs if start + a < n_main]
+        return pd.DataFrame(rows, columns=_SPAN_SCHEMA.fieldNames())
+
+    return run
+
+
+def blocked_segments(valid: DataFrame, span_ms: int, block_rows: int, lookahead_rows: int
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Segments of the keys in ``valid`` (topic, partition, offset, capture_ms, value; each offset
+    once, keys valid) and the keys that must be cut sequentially instead."""
+    if not 0 < lookahead_rows < block_rows:
+        raise ValueError("need 0 < lookahead_rows < block_rows")
+    spark = valid.sparkSession
+    ship_package(spark)
+    ranked_path = work_dir(spark, "segment_ranked")
+    add_group_rank(valid, KEY, ["offset"], name="idx").write.parquet(ranked_path)
+    ranked = spark.read.parquet(ranked_path)
+    blk = F.floor((F.col("idx") - 1) / block_rows).cast("bigint")
+    light = ranked.select(*KEY, "idx", "capture_ms", blk.alias("block"))
+    ahead = light.where((F.col("idx") - 1) % block_rows < lookahead_rows).withColumn("block", F.col("block") - 1) \
+        .where(F.col("block") >= 0)
+    frames_path = work_dir(spark, "segment_blocks")
+    light.withColumn("main", F.lit(True)).unionByName(ahead.withColumn("main", F.lit(False))) \
+        .write.parquet(frames_path)
+    frames = spark.read.parquet(frames_path)
+
+    tables = frames.groupBy(*KEY, "block").applyInPandas(_entry_tables(span_ms, lookahead_rows), _TABLE_SCHEMA)
+    entry_rows = tables.where(F.col("kind") == "T")
+    crossing = tables.where(F.col("kind") == "X").select(*KEY, "q_idx")
+    wanted = entry_rows.join(crossing, [*KEY, "q_idx"], "left_semi") \
+        .unionByName(entry_rows.where(F.col("q_idx") == 1)).dropDuplicates([*KEY, "q_idx"])
+    block_ends = entry_rows.dropDuplicates([*KEY, "block"]).withColumn("kind", F.lit("M"))
+    entries_path = work_dir(spark, "segment_entries")
+    wanted.unionByName(block_ends).groupBy(*KEY).applyInPandas(_chain, _ENTRY_SCHEMA).write.parquet(entries_path)
+    entries = spark.read.parquet(entries_path)
+
+    fallback = entries.where("fallback").select(*KEY).distinct()
+    spans = frames.join(entries.where(~F.col("fallback")).select(*KEY, "block", "entry_idx"), [*KEY, "block"]) \
+        .groupBy(*KEY, "block").applyInPandas(_spans(span_ms), _SPAN_SCHEMA)
+    members = spans.select(*KEY, "anchor_idx", "start_ms",
+                           F.explode(F.sequence("anchor_idx", "close_idx")).alias("idx"))
+    joined = members.join(ranked.select(*KEY, "idx", "offset", "value"), [*KEY, "idx"])
+    segs = joined.groupBy(*KEY, "anchor_idx", "start_ms").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).cast("int").alias("n_chunks"), F.sum(F.length("value")).cast("bigint").alias("n_bytes"),
+        F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("_r"))
+    out = segs.select(
+        *KEY, "first_offset", "last_offset", "start_ms", "n_chunks", "n_bytes",
+        F.unhex(F.array_join(F.transform(F.col("_r"), lambda r: F.hex(r["value"])), "")).alias("payload"))
+    return out, fallback

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 SPAN_MS = 30_000
 CHUNK_BYTES = 1024
 KEY_DIGITS = r"^[0-9]{1,18}\z"
@@ -101,14 +103,42 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.dropDuplicates(["topic", "partition", "offset"])
 
 
-def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
-    """Closed segments of records with valid keys (see module rule); one row per segment."""
-    valid = with_capture_time(distinct_chunks(chunks)).where("key_valid")
+def sequential_segments(valid: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
+    """The sequential cut: one task streams each key's records in offset order."""
+    ship_package(valid.sparkSession)
     ordered = (valid.select("topic", "partition", "offset", "capture_ms", "value")
                .repartition(*PARTITION_KEY).sortWithinPartitions(*PARTITION_KEY, "offset"))
     return ordered.mapInPandas(_segment_partition(span_ms), SEGMENT_SCHEMA)
 
 
+BLOCK_ROWS = 1_000_000
+LOOKAHEAD_ROWS = 20_000
+
+
+def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS, block_rows: int = BLOCK_ROWS,
+                      lookahead_rows: int = LOOKAHEAD_ROWS, hot_rows: int | None = None) -> DataFrame:
+    """Closed segments of records with valid keys (see module rule); one row per segment.
+
+    Keys with more than ``hot_rows`` records (default ``2 * block_rows``) are cut in parallel
+    blocks (:mod:`tessera.operators.blocked_segments`); the rest, and any hot key whose segments
+    outrun a block's look-ahead, are cut by the sequential scan. The hot-key list holds at most
+    rows / hot_rows keys, which bounds its broadcast.
+    """
+    from tessera.operators.blocked_segments import blocked_segments  # imported here: it imports this module
+
+    valid = with_capture_time(distinct_chunks(chunks)).where("key_valid").select(
+        "topic", "partition", "offset", "capture_ms", "value")
+    threshold = 2 * block_rows if hot_rows is None else hot_rows
+    hot = valid.groupBy(*PARTITION_KEY).count().where(F.col("count") > threshold).select(*PARTITION_KEY)
+    if hot.isEmpty():
+        return sequential_segments(valid, span_ms)
+    hot_rows_df = valid.join(F.broadcast(hot), PARTITION_KEY, "left_semi")
+    cold = valid.join(F.broadcast(hot), PARTITION_KEY, "left_anti")
+    blocked, fallback = blocked_segments(hot_rows_df, span_ms, block_rows, lookahead_rows)
+    redo = hot_rows_df.join(F.broadcast(fallback), PARTITION_KEY, "left_semi")
+    return blocked.unionByName(sequential_segments(cold.unionByName(redo), span_ms))
+
+
 def invalid_key_records(chunks: DataFrame) -> DataFrame:
     """Records whose key is not 1 to 18 digits: topic, partition, offset and the raw key."""
     return with_capture_time(distinct_chunks(chunks)).where(~F.col("key_valid")).select(

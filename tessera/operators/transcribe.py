@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 TRANSCRIPTION_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("first_offset", T.LongType()), T.StructField("start_ms", T.LongType()),
@@ -47,6 +49,7 @@ def transcribe_segments(segments: DataFrame, decoder_factory: Callable[[], Decod
                     out.append(base + (None, "recognise", f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=TRANSCRIPTION_SCHEMA.fieldNames())
 
+    ship_package(segments.sparkSession)
     cols = segments.select("topic", "partition", "first_offset", "start_ms", "payload")
     return cols.mapInPandas(run, TRANSCRIPTION_SCHEMA)
 

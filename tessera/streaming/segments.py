@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators.segments import PARTITION_KEY, SEGMENT_SCHEMA, SPAN_MS, segment_rows
+from tessera.session import ship_package
 from tessera.sources.tables import AUDIO_CHUNKS
 
 OUTPUT_SCHEMA = T.StructType(SEGMENT_SCHEMA.fields + [
@@ -66,6 +67,7 @@ def _segmenter(span_ms: int):
 
 def segment_stream(chunks: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
     """Streaming closed segments plus quarantine rows (column ``kind``) from a stream of audio records."""
+    ship_package(chunks.sparkSession)
     return chunks.groupBy(*PARTITION_KEY).applyInPandasWithState(
         _segmenter(span_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
