@@ -32,18 +32,21 @@ NEGATIVE_WORDS = (
 def station_documents(decoded_valid: DataFrame, window: str = WINDOW) -> DataFrame:
     """station, window_start, timestamps, raw_text, tokenized_text, sentiment per station window.
 
-    Sentiment is scored on the transcripts before apostrophes and full stops are removed, so that
-    sentence boundaries survive.
+    Sentiment is the mean class of the document's sentences, each record's transcript split into
+    sentences before apostrophes and full stops are removed; records are scored where they are
+    read and only (class total, sentence count) pairs are summed per document.
     """
+    total, count = sentence_class_parts(F.col("transcript"))
     keyed = decoded_valid.select("station", F.window("broker_ts", window)["start"].alias("window_start"),
-                                 "ts_ms", "offset", "text", "transcript")
+                                 "ts_ms", "offset", "text", total.alias("_total"), count.alias("_count"))
     docs = keyed.groupBy("station", "window_start").agg(
-        F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "text", "transcript"))).alias("_recs"))
+        F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "text"))).alias("_recs"),
+        F.sum("_total").alias("_total"), F.sum("_count").alias("_count"))
     docs = docs.select(
         "station", "window_start",
         F.transform("_recs", lambda r: r["ts_ms"]).alias("timestamps"),
         F.array_join(F.transform("_recs", lambda r: r["text"]), " ").alias("raw_text"),
-        F.array_join(F.transform("_recs", lambda r: r["transcript"]), " ").alias("_uncleaned"),
+        mean_class(F.col("_total"), F.col("_count")).alias("sentiment"),
     )
     words = keyed.select("station", "window_start", F.explode(space_tokens("text")).alias("word"))
     counts = words.groupBy("station", "window_start", "word").agg(F.count(F.lit(1)).cast("int").alias("n"))
@@ -53,7 +56,7 @@ def station_documents(decoded_valid: DataFrame, window: str = WINDOW) -> DataFra
     return out.select(
         "station", "window_start", "timestamps", "raw_text",
         F.coalesce("tokenized_text", F.create_map().cast("map<string,int>")).alias("tokenized_text"),
-        sentiment_score(F.col("_uncleaned")).alias("sentiment"),
+        "sentiment",
     )
 
 
@@ -70,12 +73,22 @@ def _sentence_class(sentence: Column) -> Column:
     return F.least(F.lit(4), F.greatest(F.lit(0), F.round(F.lit(2) + F.lit(2) * balance))).cast("int")
 
 
+def sentence_class_parts(text: Column) -> tuple[Column, Column]:
+    """Sum of sentence classes and number of sentences of a text (0 and 0 for blank text)."""
+    classes = F.transform(sentences(text), _sentence_class)
+    return (F.coalesce(F.aggregate(classes, F.lit(0), lambda acc, c: acc + c), F.lit(0)).cast("bigint"),
+            F.coalesce(F.size(classes), F.lit(0)).cast("bigint"))
+
+
+def mean_class(total: Column, count: Column) -> Column:
+    """Mean class rounded half up; NULL when there is no sentence."""
+    return F.when(count > 0, F.floor(total / count + F.lit(0.5)).cast("int"))
+
+
 def sentiment_score(text: Column) -> Column:
     """Mean sentence class from 0 (negative) to 4 (positive), rounded half up; NULL for blank text.
 
     A sentence's class is 2 plus twice its balance of positive over negative lexicon words.
     """
-    classes = F.transform(sentences(text), _sentence_class)
-    n = F.size(classes)
-    total = F.aggregate(classes, F.lit(0), lambda acc, c: acc + c)
-    return F.when(n > 0, F.floor(total / n + F.lit(0.5)).cast("int"))
+    total, count = sentence_class_parts(text)
+    return mean_class(total, count)

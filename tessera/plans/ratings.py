@@ -9,6 +9,7 @@ to one row per task before it is shuffled, and the joins then see one row per fi
 from __future__ import annotations
 
 import calendar
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,8 +273,10 @@ def ratings_questions_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = run_dir(spark, out_dir, "ratings_questions")
     ratings, films, viewers = (read_table(spark, data_dir, n) for n in ("ratings", "films", "viewers"))
     answers = all_questions(ratings, films, viewers)
-    for name, df in answers.items():
-        df.write.parquet(f"{out}/{name}")
+    # The answers are independent small jobs; submitting them together lets the scheduler run
+    # them side by side instead of leaving most of the cluster idle between them.
+    with ThreadPoolExecutor(max_workers=len(answers)) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(f"{out}/{item[0]}"), answers.items()))
     rows = [spark.read.parquet(f"{out}/{name}").select(
         F.lit(name).alias("question"), F.to_json(F.struct("*")).alias("answer")) for name in answers]
     result = rows[0]

@@ -23,7 +23,7 @@ from tessera.functions.text import (
     encode_transcript_value,
     space_tokens,
 )
-from tessera.operators.documents import sentences, sentiment_score, station_documents
+from tessera.operators.documents import mean_class, sentence_class_parts, station_documents
 from tessera.operators.parallel import spread
 from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
@@ -233,14 +233,17 @@ def station_documents_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def sentiment_documents(decoded_valid: DataFrame) -> DataFrame:
-    """Sentiment per station document, scored on the transcripts before full stops are removed."""
+    """Sentiment per station document (3-second broker-time window) from its sentences.
+
+    Each record's transcript is split into sentences before full stops are removed and scored
+    where it is read; the document sums classes and sentence counts.
+    """
+    total, count = sentence_class_parts(F.col("transcript"))
     keyed = decoded_valid.select("station", F.window("broker_ts", "3 seconds")["start"].alias("window_start"),
-                                 "ts_ms", "offset", "transcript")
-    per = keyed.groupBy("station", "window_start").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ts_ms", "offset", "transcript"))),
-                                 lambda x: x["transcript"]), " ").alias("_raw"))
-    return per.select("station", "window_start", F.size(sentences(F.col("_raw"))).alias("n_sentences"),
-                      sentiment_score(F.col("_raw")).alias("sentiment"))
+                                 total.alias("_total"), count.alias("_count"))
+    per = keyed.groupBy("station", "window_start").agg(F.sum("_total").alias("_total"), F.sum("_count").alias("_count"))
+    return per.select("station", "window_start", F.col("_count").alias("n_sentences"),
+                      mean_class(F.col("_total"), F.col("_count")).alias("sentiment"))
 
 
 def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import decode_transcript_value, space_tokens
-from tessera.operators.documents import WINDOW, sentiment_score
+from tessera.operators.documents import WINDOW, mean_class, sentence_class_parts
 from tessera.sources.tables import TRANSCRIPTS
 from tessera.streaming.receipts import start_receipt_stream
 
@@ -36,29 +36,32 @@ def _decoded(stream: DataFrame) -> DataFrame:
 def finish_documents(windows: DataFrame) -> DataFrame:
     """(station, window_start, records) to documents, row by row.
 
-    Records are (ts_ms, offset, text, transcript); sentiment is scored on the uncleaned transcripts.
+    Records are (ts_ms, offset, text); ``_total`` and ``_count`` are the summed sentence classes
+    and sentence counts of the window's uncleaned transcripts.
     """
     recs = F.sort_array("records")
     raw_text = F.array_join(F.transform(recs, lambda r: r["text"]), " ")
-    uncleaned = F.array_join(F.transform(recs, lambda r: r["transcript"]), " ")
     with_text = windows.select("station", "window_start", F.transform(recs, lambda r: r["ts_ms"]).alias("timestamps"),
-                               raw_text.alias("raw_text"), uncleaned.alias("_uncleaned"))
+                               raw_text.alias("raw_text"), "_total", "_count")
     tokens = space_tokens("raw_text")
     words = F.array_distinct(tokens)
     counts = F.transform(words, lambda w: F.size(F.filter(tokens, lambda t: t == w)))
     return with_text.select("station", "window_start", "timestamps", "raw_text",
                             F.map_from_arrays(words, counts).alias("tokenized_text"),
-                            sentiment_score(F.col("_uncleaned")).alias("sentiment"))
+                            mean_class(F.col("_total"), F.col("_count")).alias("sentiment"))
 
 
 def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                           delay: str = "10 seconds", files_per_batch: int = 1) -> StreamingQuery:
     decoded = _decoded(_source(spark, source_dir, files_per_batch).withWatermark("broker_ts", delay)) \
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    total, count = sentence_class_parts(F.col("transcript"))
     windows = (decoded.where(F.col("reject_reason").isNull())
+               .withColumn("_total", total).withColumn("_count", count)
                .groupBy("station", F.window("broker_ts", WINDOW).alias("w"))
-               .agg(F.collect_list(F.struct("ts_ms", "offset", "text", "transcript")).alias("records"))
-               .select("station", F.col("w.start").alias("window_start"), "records"))
+               .agg(F.collect_list(F.struct("ts_ms", "offset", "text")).alias("records"),
+                    F.sum("_total").alias("_total"), F.sum("_count").alias("_count"))
+               .select("station", F.col("w.start").alias("window_start"), "records", "_total", "_count"))
     return (finish_documents(windows).writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(sink_dir))
 

@@ -90,8 +90,9 @@ def test_receipt_stream_lines(spark, tmp_path):
 
 
 def test_finish_documents_counts(spark):
-    w = spark.createDataFrame([("s", T0, [(2, 1, "b a", "b a."), (1, 2, "a  a", "a.  a")])],
+    w = spark.createDataFrame([("s", T0, [(2, 1, "b a"), (1, 2, "a  a")], 7, 2)],
                               "station string, window_start timestamp, "
-                              "records array<struct<ts_ms:bigint,offset:bigint,text:string,transcript:string>>")
+                              "records array<struct<ts_ms:bigint,offset:bigint,text:string>>, _total bigint, _count bigint")
     r = finish_documents(w).collect()[0]
+    assert r.sentiment == 4
     assert r.timestamps == [1, 2] and r.raw_text == "a  a b a" and dict(r.tokenized_text) == {"a": 3, "b": 1}
