@@ -37,3 +37,15 @@ def closed_windows(spark: SparkSession, table_dir: str) -> DataFrame:
 def report_unpaired(spark: SparkSession, table_dir: str) -> DataFrame:
     """Messages alone in exactly three closed windows: message, lone_windows."""
     return unpaired(closed_windows(spark, table_dir))
+
+
+def publish_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unpaired messages and their total (a one-row table) as a new committed run."""
+    from tessera.session import commit_run, run_dir
+
+    out = run_dir(spark, out_dir, "audit_report")
+    report_unpaired(spark, table_dir).write.parquet(f"{out}/unpaired")
+    spark.read.parquet(f"{out}/unpaired").agg(F.count(F.lit(1)).alias("unpaired_messages")) \
+        .write.parquet(f"{out}/total")
+    commit_run(spark, out)
+    return spark.read.parquet(f"{out}/unpaired")

@@ -6,7 +6,8 @@ import datetime as dt
 
 from tessera.operators.audit import sliding_counts, unpaired
 from tessera.operators.segments import anchored_segments
-from tessera.streaming.audit import report_unpaired, start_audit_stream
+from tessera.session import latest_run
+from tessera.streaming.audit import publish_report, report_unpaired, start_audit_stream
 from tessera.streaming.documents import finish_documents, read_documents, start_document_job
 from tessera.streaming.receipts import read_receipts, start_receipt_stream
 from tessera.streaming.segments import read_quarantine, read_segments, start_segment_stream
@@ -50,6 +51,11 @@ def test_audit_stream_matches_batch(spark, tmp_path):
     start_audit_stream(spark, logs, table, ck).awaitTermination()
     want = unpaired(sliding_counts(spark.createDataFrame(lines, RECEIPT_LOGS)))
     assert _rows(report_unpaired(spark, table)) == _rows(want)
+    report_dir = str(tmp_path / "report")
+    published = publish_report(spark, table, report_dir)
+    assert _rows(published) == _rows(want)
+    total = spark.read.parquet(f"{latest_run(spark, report_dir)}/total").first().unpaired_messages
+    assert total == len(_rows(want))
 
 
 def test_documents_and_receipts(spark, tmp_path):
