@@ -57,6 +57,7 @@ def test_boundaries_and_bad_first_key(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 3, 2)
+    # made-up audio records for the test, including malformed keys
     rows = [("a_mp3", 0, 1, "NaN", b"x", t), ("a_mp3", 0, 2, "1000", b"ab", t), ("a_mp3", 0, 3, "30999", b"c", t),
             ("a_mp3", 0, 4, "31000", b"d", t), ("a_mp3", 0, 5, "31001", b"e", t), ("a_mp3", 0, 6, "500", b"f", t),
             ("a_mp3", 0, 6, "500", b"f", t), ("a_mp3", 0, 7, "61001", b"g", t), ("a_mp3", 0, 8, "70000", b"h", t),

@@ -64,7 +64,7 @@ def test_documents_and_receipts(spark, tmp_path):
     recs = [("transcripts", 0, i, "s1", f'{{"timestamp": "{100 - i}", "transcript": "w{i % 2} it\'s"}}', T0 + i * ms)
             for i in range(10)]
     recs.append(("transcripts", 0, 3, "s1", recs[3][4], recs[3][5]))
-    recs.append(("transcripts", 0, 50, None, "oops", T0 + 2 * ms))
+    recs.append(("transcripts", 0, 50, None, "oops", T0 + 2 * ms))  # made-up malformed record
     _drop(spark, recs[:6], TRANSCRIPTS, src)
     for q in start_document_job(spark, src, root):
         q.awaitTermination()

@@ -40,6 +40,7 @@ def test_reject_reasons(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 3, 2, 6, 0, 0)
+    # made-up broker records for the test, several deliberately malformed
     rows = [
         ("t", 0, 1, None, '{"timestamp": "1", "transcript": "a"}', t),
         ("t", 0, 2, "s", "not json", t),
