@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -62,10 +63,11 @@ def mpeg_frame_decoder() -> Decoder:
     """
 
     def decode(payload: bytes) -> list[int]:
-        frames = [i for i in range(len(payload) - 1) if payload[i] == 0xFF and payload[i + 1] & 0xE0 == 0xE0]
-        if not frames:
+        data = np.frombuffer(payload, dtype=np.uint8)
+        frames = np.flatnonzero((data[:-1] == 0xFF) & ((data[1:] & 0xE0) == 0xE0))
+        if not frames.size:
             raise ValueError("no MPEG audio frame header")
-        return frames
+        return frames.tolist()
 
     return decode
 
