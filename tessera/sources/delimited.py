@@ -22,9 +22,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8") -> None:
-    """Separated text to a new ``path``: no header, no quoting, NULL and empty strings as empty fields."""
-    df.write.csv(path, sep=sep, encoding=encoding, quote="", header=False,
-                                   nullValue="", emptyValue="")
+    """Separated text to a new ``path``: no header, no quoting, NULL and empty strings as empty fields.
+
+    Surrounding spaces are kept (the CSV writer trims them unless told not to).
+    """
+    df.write.csv(path, sep=sep, encoding=encoding, quote="", header=False, nullValue="", emptyValue="",
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

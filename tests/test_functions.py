@@ -80,12 +80,14 @@ def test_labelled_union(spark):
 
 def test_delimited_round_trip_and_readers(spark, tmp_path):
     # made-up viewer rows with a quote, an accent and a zip code with a leading zero
-    rows = [(1, 24, "M", 'te"ch', "02134"), (2, None, "F", "écrivain", "K1A0B1"), (3, 30, "", None, None)]
+    rows = [(1, 24, "M", 'te"ch', "02134"), (2, None, "F", "écrivain", "K1A0B1"), (3, 30, "", None, None),
+            (4, 40, " F ", "  lead", "tail  ")]
     df = spark.createDataFrame(rows, VIEWERS)
     path = str(tmp_path / "viewers")
     write_delimited(df, path, sep="|", encoding="ISO-8859-1")
     back = sorted(tuple(r) for r in read_delimited(spark, path, VIEWERS, encoding="ISO-8859-1").collect())
-    assert back == [(1, 24, "M", 'te"ch', "02134"), (2, None, "F", "écrivain", "K1A0B1"), (3, 30, None, None, None)]
+    assert back == [(1, 24, "M", 'te"ch', "02134"), (2, None, "F", "écrivain", "K1A0B1"), (3, 30, None, None, None),
+                    (4, 40, " F ", "  lead", "tail  ")]
     lines = spark.createDataFrame([("1|x|5|874965758",), ("2|y|bad|",), ("3",)], "value string")
     parsed = parse_fields(lines, {1: ("id", "int"), 3: ("n", "int"), 4: ("at", "epoch_seconds")}).collect()
     assert [tuple(r) for r in parsed] == [(1, 5, dt.datetime.fromtimestamp(874965758, dt.timezone.utc).replace(tzinfo=None)), (2, None, None), (3, None, None)]
