@@ -50,10 +50,12 @@ def from_epoch_seconds(col: Column | str) -> Column:
 
 
 def from_epoch_millis(col: Column | str) -> Column:
+    """Milliseconds since 1970-01-01 UTC to a TIMESTAMP instant (NULL stays NULL)."""
     return F.timestamp_millis(_c(col))
 
 
 def is_leap_year(year: Column | str) -> Column:
+    """Divisible by 4 and not by 100, or divisible by 400."""
     y = _c(year)
     return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
 

@@ -52,6 +52,7 @@ def count_digit_words(col: Column | str) -> Column:
 
 
 def count_line_feeds(col: Column | str) -> Column:
+    """Number of line feeds (U+000A) in the text."""
     c = _c(col)
     return F.length(c) - F.length(F.translate(c, "\n", ""))
 

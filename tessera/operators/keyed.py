@@ -89,6 +89,7 @@ def load_keyed_ratings(spark: SparkSession, batch: DataFrame, table_dir: str) ->
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of a keyed table."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition ``df`` over the default parallelism when it has fewer partitions (see module note)."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -11,10 +11,12 @@ from tessera.sources.tables import read_table
 
 
 def sliding_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt-log lines per message in 180 s windows sliding by 60 s."""
     return sliding_counts(read_table(spark, data_dir, "receipt_logs"))
 
 
 def lone_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message, its line count and the windows holding exactly one of its lines."""
     return lone_window_counts(sliding_counts(read_table(spark, data_dir, "receipt_logs")))
 
 

@@ -22,6 +22,7 @@ def genre_labels(films: DataFrame) -> DataFrame:
 
 
 def title_years(films: DataFrame) -> DataFrame:
+    """The ``(YYYY)`` ending each title and its year, NULL when the title has none."""
     matched, year = title_year("title")
     return films.select("film_id", matched.alias("matched"), year.alias("title_year"))
 
@@ -46,18 +47,22 @@ def user_film_multiples(ratings: DataFrame, divisors: tuple[int, ...] = (9, 13))
 
 
 def film_genre_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable ``title: genre, genre`` label per film."""
     return genre_labels(read_table(spark, data_dir, "films"))
 
 
 def title_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year in parentheses at the end of each film title."""
     return title_years(read_table(spark, data_dir, "films"))
 
 
 def title_transforms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased and reversed film titles."""
     return title_transforms(read_table(spark, data_dir, "films"))
 
 
 def user_film_multiples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, squares of rated film ids that are non-zero multiples of 9 or 13."""
     return user_film_multiples(read_table(spark, data_dir, "ratings"))
 
 

@@ -39,6 +39,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def cohort_means(passengers: DataFrame) -> DataFrame:
+    """Mean age, class and survival per sex, each over the group's non-NULL values."""
     return passengers.groupBy("sex").agg(
         F.avg("age").alias("mean_age"), F.avg("pclass").alias("mean_pclass"),
         F.avg("survived").alias("mean_survived"))
@@ -58,6 +59,7 @@ def names_by_age_band(passengers: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def child_adult_counts(passengers: DataFrame, adult_age: float = 18) -> DataFrame:
+    """Passengers under and over ``adult_age`` per sex; unknown ages are left out."""
     group = F.when(F.col("age") < adult_age, F.lit("child")).otherwise(F.lit("adult"))
     return (passengers.where(F.col("age").isNotNull())
             .groupBy(group.alias("age_group"), "sex").agg(F.count(F.lit(1)).alias("n_passengers")))
@@ -82,6 +84,7 @@ DIGITS_1_18 = r"^[0-9]{1,18}\z"
 
 
 def planets_by_population(planets: DataFrame) -> DataFrame:
+    """Planets with a whole-number population, numbered by population descending, then name."""
     kept = planets.where(F.col("population").rlike(DIGITS_1_18)).select(
         "name", F.col("population").cast("bigint").alias("population"))
     return ordered_position(kept, [F.col("population").desc(), F.col("name").asc()])
@@ -108,6 +111,7 @@ def starships_by_length(starships: DataFrame) -> DataFrame:
 
 
 def characters_species_join(characters: DataFrame, species: DataFrame) -> DataFrame:
+    """Characters joined to species on every shared column, NULL matching NULL."""
     return natural_join(characters, species, "inner")
 
 
@@ -118,6 +122,7 @@ AS_OF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def typed_sightings(sightings: DataFrame) -> DataFrame:
+    """Sightings with parsed times and dates, empty shapes as NULL and a quarantine flag."""
     sighted = parse_day_first_time("date_time")
     return sightings.select(
         "sighting_id", sighted.alias("sighted_at"), parse_month_first_date("date_posted").alias("posted_on"),
@@ -127,6 +132,7 @@ def typed_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def oldest_sighting(sightings: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The sightings at the earliest parseable time and the whole days from then to ``as_of``."""
     parsed = sightings.select("sighting_id", parse_day_first_time("date_time").alias("sighted_at")) \
         .where(F.col("sighted_at").isNotNull())
     earliest = rows_at_min(parsed, "sighted_at")
@@ -134,6 +140,7 @@ def oldest_sighting(sightings: DataFrame, as_of: dt.datetime = AS_OF) -> DataFra
 
 
 def sighting_date_parts(sightings: DataFrame) -> DataFrame:
+    """Calendar parts and leap-year flag of each sighting time (read in UTC)."""
     ts = parse_day_first_time("date_time")
     parts = date_parts(ts)
     return sightings.select("sighting_id", ts.alias("sighted_at"),
@@ -170,6 +177,7 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
 
 
 def duration_stddev(sightings: DataFrame) -> DataFrame:
+    """Per shape (NULL and empty kept apart): non-NULL durations and their sample deviation."""
     return sightings.groupBy("shape").agg(
         F.count("duration_seconds").alias("n"), F.stddev_samp("duration_seconds").alias("stddev_seconds"))
 
@@ -185,38 +193,47 @@ def planar_distance(sightings: DataFrame, lat0: float = 40.0, lon0: float = -100
 
 
 def passenger_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger column's type and non-NULL count, with the table's shape."""
     return profile(read_table(spark, data_dir, "passengers"))
 
 
 def passenger_cohort_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age, class and survival of passengers by sex."""
     return cohort_means(read_table(spark, data_dir, "passengers"))
 
 
 def passenger_age_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger names in half-open age bands."""
     return names_by_age_band(read_table(spark, data_dir, "passengers"))
 
 
 def passenger_child_adult_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children and adults by sex, unknown ages excluded."""
     return child_adult_counts(read_table(spark, data_dir, "passengers"))
 
 
 def species_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters per known species, most common first."""
     return species_frequency(read_table(spark, data_dir, "characters"), read_table(spark, data_dir, "species"))
 
 
 def planets_by_population_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planets ranked by population, missing populations dropped."""
     return planets_by_population(read_table(spark, data_dir, "planets"))
 
 
 def starships_by_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starships ranked by length read with a comma as decimal point."""
     return starships_by_length(read_table(spark, data_dir, "starships"))
 
 
 def characters_species_natural_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters and species joined on their shared columns."""
     return characters_species_join(read_table(spark, data_dir, "characters"), read_table(spark, data_dir, "species"))
 
 
 def oldest_sighting_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest parseable sighting and the whole days since it (to 2020-01-01)."""
     return oldest_sighting(read_table(spark, data_dir, "sightings"))
 
 
@@ -236,23 +253,28 @@ def sightings_typed_load_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def sighting_date_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of each sighting time with a leap-year flag."""
     return sighting_date_parts(read_table(spark, data_dir, "sightings"))
 
 
 def sighting_empty_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every empty-string or NULL cell of the sightings table."""
     return empty_cells(read_table(spark, data_dir, "sightings"), "sighting_id")
 
 
 def sighting_sample_job(spark: SparkSession, data_dir: str, n: int = 1, seed: int = 42) -> DataFrame:
+    """A repeatable pick of ``n`` sightings for a seed."""
     s = read_table(spark, data_dir, "sightings").select("sighting_id", "date_time", "city", "shape", "comments")
     return sample_rows(s, n, "sighting_id", seed)
 
 
 def sighting_duration_stddev_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of sighting durations per shape."""
     return duration_stddev(read_table(spark, data_dir, "sightings"))
 
 
 def sighting_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planar distance in degrees from each sighting to (40, -100)."""
     return planar_distance(read_table(spark, data_dir, "sightings"))
 
 

@@ -104,6 +104,7 @@ def latin1_unsafe(cols: Sequence[str]) -> Column:
 
 
 def ratings_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct rating record with its first seq and copy count."""
     return dedupe_ratings(read_table(spark, data_dir, "ratings"))
 
 
@@ -138,6 +139,7 @@ def films_latin1_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def film_catalogue_parse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed film dimension (dates, release year, genre names)."""
     out = run_dir(spark, out_dir, "film_catalogue")
     catalogue(read_table(spark, data_dir, "films")).write.parquet(out)
     commit_run(spark, out)
@@ -172,6 +174,7 @@ def rating_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def film_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write films as wide-column cells keyed by film id."""
     out = run_dir(spark, out_dir, "film_cells")
     films = read_table(spark, data_dir, "films")
     cells = to_cells(films.withColumnRenamed("film_id", "row_key"), "row_key", films.columns[1:])
@@ -181,6 +184,7 @@ def film_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def planet_cells_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write planets as wide-column cells keyed by name."""
     out = run_dir(spark, out_dir, "planet_cells")
     planets = read_table(spark, data_dir, "planets")
     cells = to_cells(planets.withColumnRenamed("name", "row_key"), "row_key", planets.columns[1:])

@@ -11,6 +11,7 @@ from tessera.sources.tables import read_table
 
 
 def check_grid_shape(grids: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Status per grid text: ok, unparseable or wrong_size."""
     return spread(grids, key).select(key, grid_status(text).alias("status"))
 
 
@@ -21,10 +22,12 @@ def check_grid_permutation(grids: DataFrame, key: str, text: str = "text") -> Da
 
 
 def check_isbn10(df: DataFrame, key: str, col: str = "candidate") -> DataFrame:
+    """Check-sum verdict per ten-character book number."""
     return df.select(key, col, isbn10_valid(col).alias("is_valid"))
 
 
 def password_policy(customers: DataFrame) -> DataFrame:
+    """Password-policy verdict per customer name."""
     return customers.select("c_custkey", password_ok("c_name").alias("is_valid"))
 
 
@@ -47,10 +50,12 @@ def resolve_stream_urls(pages: DataFrame) -> DataFrame:
 
 
 def password_policy_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Password-policy verdict for every customer name."""
     return password_policy(read_table(spark, data_dir, "customer"))
 
 
 def stream_url_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playable stream address (or error) for every fetched page."""
     return resolve_stream_urls(read_table(spark, data_dir, "pages"))
 
 

@@ -38,6 +38,7 @@ def audio_segments_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def segment_rechunk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed audio segment cut into ordered 1,024-byte chunks."""
     return rechunk(anchored_segments(read_table(spark, data_dir, "audio_chunks")))
 
 
@@ -100,6 +101,7 @@ def capture_gaps(chunks: DataFrame, min_gap_ms: int = SPAN_MS) -> DataFrame:
 
 
 def segment_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture pauses of at least one segment span per audio partition."""
     return capture_gaps(read_table(spark, data_dir, "audio_chunks"))
 
 

@@ -84,6 +84,7 @@ def genres_of_most_rated(ratings: DataFrame, films: DataFrame, k: int = 10) -> D
 
 
 def normalised_occupation(col: str = "occupation"):
+    """Occupation with surrounding white space removed, lower-cased."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
@@ -94,17 +95,20 @@ def most_rated_by(ratings: DataFrame, films: DataFrame, raters: DataFrame, k: in
 
 def most_rated_by_occupation(ratings: DataFrame, films: DataFrame, viewers: DataFrame,
                              occupation: str = "student") -> DataFrame:
+    """The film most rated by viewers of one occupation (compared trimmed, ignoring case)."""
     raters = viewers.where(normalised_occupation() == occupation.lower())
     return most_rated_by(ratings, films, raters)
 
 
 def most_rated_by_age(ratings: DataFrame, films: DataFrame, viewers: DataFrame,
                       lo: int = 20, hi: int = 25) -> DataFrame:
+    """The film most rated by viewers aged ``lo`` to ``hi`` inclusive."""
     raters = viewers.where(F.col("age").between(lo, hi))
     return most_rated_by(ratings, films, raters)
 
 
 def most_top_ratings(ratings: DataFrame, films: DataFrame, rating: int = 5, k: int = 10) -> DataFrame:
+    """The k films with the most ratings equal to ``rating``."""
     return most_rated(ratings.where(F.col("rating") == rating), films, k, name="n_five_star")
 
 
@@ -128,10 +132,12 @@ def rated_after(ratings: DataFrame, films: DataFrame, year: int = 1960) -> DataF
 
 
 def readable_rating_times(ratings: DataFrame) -> DataFrame:
+    """Each rating's time as a UTC instant."""
     return ratings.select("seq", from_epoch_seconds("epoch_s").alias("rated_at"))
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Ratings rows per star value, NULL ratings left out."""
     return value_counts(ratings, "rating", "n_ratings")
 
 
@@ -190,58 +196,72 @@ def _rf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def most_rated_films_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-rated films with titles."""
     return most_rated(*_rf(spark, data_dir))
 
 
 def most_rated_alphabetical_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-rated films numbered by title."""
     return most_rated_alphabetical(*_rf(spark, data_dir))
 
 
 def most_rated_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-rated titles, films sharing a title counted together."""
     return most_rated_titles(*_rf(spark, data_dir))
 
 
 def ratings_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per genre, a rating counting once for each genre of its film."""
     return ratings_by_genre(*_rf(spark, data_dir))
 
 
 def oldest_five_star_films_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest-released films with a five-star rating, all ties."""
     return oldest_with_rating(*_rf(spark, data_dir))
 
 
 def genres_of_most_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre list of each of the ten most-rated films."""
     return genres_of_most_rated(*_rf(spark, data_dir))
 
 
 def most_rated_by_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film most rated by students."""
     return most_rated_by_occupation(*_rf(spark, data_dir), read_table(spark, data_dir, "viewers"))
 
 
 def most_five_star_films_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films with the most five-star ratings."""
     return most_top_ratings(*_rf(spark, data_dir))
 
 
 def top_zip_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten zip codes shared by the most viewers."""
     return top_zip_codes(read_table(spark, data_dir, "viewers"))
 
 
 def most_rated_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film most rated by viewers aged 20 to 25."""
     return most_rated_by_age(*_rf(spark, data_dir), read_table(spark, data_dir, "viewers"))
 
 
 def ratings_after_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One title row per rating made after 1960."""
     return rated_after(*_rf(spark, data_dir), year=1960)
 
 
 def readable_rating_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating times as UTC timestamps."""
     return readable_rating_times(read_table(spark, data_dir, "ratings"))
 
 
 def rating_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per star value."""
     return rating_distribution(read_table(spark, data_dir, "ratings"))
 
 
 def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with film and viewer attributes, keeping unmatched rows of every side."""
     return wide_table(*_rf(spark, data_dir), read_table(spark, data_dir, "viewers"))
 
 
@@ -287,10 +307,12 @@ def ratings_questions_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def viewer_rating_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per viewer, valid ratings, their mean and five-star share."""
     return viewer_rating_profile(read_table(spark, data_dir, "ratings"))
 
 
 def late_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings more than a day earlier than the same user's previous line."""
     return late_ratings(read_table(spark, data_dir, "ratings"))
 
 

@@ -47,6 +47,7 @@ def decode(transcripts: DataFrame, keep_copies: bool = False) -> DataFrame:
 
 
 def valid(decoded: DataFrame) -> DataFrame:
+    """Decoded records without a reject reason."""
     return decoded.where(F.col("reject_reason").isNull())
 
 
@@ -87,6 +88,7 @@ def term_frequencies(decoded_valid: DataFrame) -> DataFrame:
 
 
 def record_case_counts(decoded_valid: DataFrame) -> DataFrame:
+    """ASCII upper- and lower-case letter counts of each valid record's text."""
     upper, lower = case_counts("text")
     return decoded_valid.select(*RECORD_KEY, "station", upper.alias("n_upper"), lower.alias("n_lower"))
 
@@ -183,6 +185,7 @@ def transcript_encode_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def transcript_text_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, words, characters, vowels and digit words per station."""
     return text_stats(_valid(spark, data_dir))
 
 
@@ -196,18 +199,22 @@ def document_corpus_metrics_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def station_term_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per station over all its valid transcripts."""
     return term_frequencies(_valid(spark, data_dir))
 
 
 def transcript_case_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper- and lower-case letter counts of each valid transcript."""
     return record_case_counts(_valid(spark, data_dir))
 
 
 def station_word_lookup_job(spark: SparkSession, data_dir: str, word: str = "traffic") -> DataFrame:
+    """Whether and how often each station said ``word``, ignoring case."""
     return word_lookup(_valid(spark, data_dir), word)
 
 
 def rare_station_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, its words used fewer than three times, upper-cased and sorted."""
     return rare_words(_valid(spark, data_dir))
 
 
@@ -215,6 +222,7 @@ VOCAB_SPLIT = dt.datetime(2026, 3, 2, 7, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def merged_station_vocab_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, word counts of two broker-time periods merged, later counts winning."""
     return merged_vocab(_valid(spark, data_dir), VOCAB_SPLIT)
 
 
@@ -247,10 +255,12 @@ def sentiment_documents(decoded_valid: DataFrame) -> DataFrame:
 
 
 def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment per station document from its transcripts' sentences."""
     return sentiment_documents(_valid(spark, data_dir))
 
 
 def station_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, words and distinct words per station and UTC day."""
     return station_daily_summary(_valid(spark, data_dir))
 
 

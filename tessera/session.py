@@ -64,6 +64,7 @@ def local_path(path: str) -> str:
 
 
 def is_local_dir(path: str) -> bool:
+    """Whether ``path`` is a folder on this machine."""
     return os.path.isdir(local_path(path))
 
 

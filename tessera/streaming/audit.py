@@ -31,6 +31,7 @@ def start_audit_stream(spark: SparkSession, log_dir: str, table_dir: str, checkp
 
 
 def closed_windows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The durable table of closed window counts."""
     return spark.read.parquet(table_dir)
 
 

@@ -53,6 +53,7 @@ def finish_documents(windows: DataFrame) -> DataFrame:
 
 def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                           delay: str = "10 seconds", files_per_batch: int = 1) -> StreamingQuery:
+    """Start the document query: valid records to one document per station and 3-second window."""
     decoded = _decoded(_source(spark, source_dir, files_per_batch).withWatermark("broker_ts", delay)) \
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     total, count = sentence_class_parts(F.col("transcript"))
@@ -68,6 +69,7 @@ def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
 
 def start_reject_stream(spark: SparkSession, source_dir: str, rejects_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1) -> StreamingQuery:
+    """Start the side query writing malformed transcript records to a reject table."""
     rejects = _decoded(_source(spark, source_dir, files_per_batch)).where(F.col("reject_reason").isNotNull()) \
         .drop("ts_ms", "text", "transcript")
     return (rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
@@ -82,4 +84,5 @@ def start_document_job(spark: SparkSession, source_dir: str, root: str) -> list[
 
 
 def read_documents(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The documents written by the document query."""
     return spark.read.parquet(sink_dir)

@@ -17,6 +17,7 @@ from tessera.sources.tables import TRANSCRIPTS
 
 def start_receipt_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1) -> StreamingQuery:
+    """Start the query writing one receipt line per transcript record read."""
     records = spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     return (receipt_text(receipt_lines(records)).coalesce(1).writeStream.format("text")
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(log_dir))

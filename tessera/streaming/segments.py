@@ -84,9 +84,11 @@ def start_segment_stream(spark: SparkSession, source_dir: str, sink_dir: str, ch
 
 
 def read_segments(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Closed segments written by the segment stream."""
     return spark.read.parquet(sink_dir).where(F.col("kind") == "segment").select(*SEGMENT_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Records the segment stream quarantined for invalid keys."""
     return spark.read.parquet(sink_dir).where(F.col("kind") == "quarantine").select(
         "topic", "partition", F.col("first_offset").alias("offset"), F.col("raw_key").alias("key"))
