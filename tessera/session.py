@@ -36,21 +36,22 @@ def build_session(master: str = "local[*]", app: str = "tessera", conf: dict | N
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the master is local,
-    a new folder is made and registered as the session's checkpoint folder; a cluster must set it.
+    Uses ``spark.checkpoint.dir`` from the session, or the folder already registered with
+    ``setCheckpointDir``. When neither exists and the master is local, a new folder is made and
+    registered as the checkpoint folder; a cluster must name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    registered = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if root:
+        if not registered.isDefined():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    if registered.isDefined():
+        return registered.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
