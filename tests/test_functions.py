@@ -90,6 +90,8 @@ def test_delimited_round_trip_and_readers(spark, tmp_path):
                     (4, 40, " F ", "  lead", "tail  ")]
     lines = spark.createDataFrame([("1|x|5|874965758",), ("2|y|bad|",), ("3",)], "value string")
     parsed = parse_fields(lines, {1: ("id", "int"), 3: ("n", "int"), 4: ("at", "epoch_seconds")}).collect()
+    dated = spark.createDataFrame([("7|01-Jan-1995",), ("8|31-Feb-1995",)], "value string")
+    assert [r.d for r in parse_fields(dated, {2: ("d", "date:dd-MMM-yyyy")}).collect()] == [dt.date(1995, 1, 1), None]
     assert [tuple(r) for r in parsed] == [(1, 5, dt.datetime.fromtimestamp(874965758, dt.timezone.utc).replace(tzinfo=None)), (2, None, None), (3, None, None)]
     ws = split_whitespace(spark.createDataFrame([("  7\t8   9 ",)], "value string"),
                           VIEWERS.__class__(VIEWERS.fields[:2])).collect()
