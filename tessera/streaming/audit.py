@@ -8,11 +8,12 @@ lone windows, counted only over closed windows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.audit import unpaired
 from tessera.sources.tables import RECEIPT_LOGS
 
 
@@ -35,17 +36,37 @@ def closed_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def report_unpaired(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Messages alone in exactly three closed windows: message, lone_windows."""
-    return unpaired(closed_windows(spark, table_dir))
+def query_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The event-time watermark a finished or running query last reported (UTC), if any."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+
+
+def report_unpaired(spark: SparkSession, table_dir: str, watermark: dt.datetime | None = None) -> DataFrame:
+    """Messages alone in exactly three closed windows: message, lone_windows.
+
+    With ``watermark``, a message is reported only when every window holding one of its lines
+    seen so far has closed: the watermark must be at least two slides past the end of its latest
+    closed window (a line's three windows end one slide apart).
+    """
+    counts = closed_windows(spark, table_dir)
+    per = counts.groupBy("message").agg(
+        F.count_if(F.col("n_lines") == 1).alias("lone_windows"), F.max("window_end").alias("_last_end"))
+    if watermark is not None:
+        per = per.where(F.col("_last_end") + F.expr("INTERVAL 120 SECONDS") <= F.lit(watermark))
+    return per.where(F.col("lone_windows") == 3).select("message", "lone_windows")
 
 
-def publish_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_report(spark: SparkSession, table_dir: str, out_dir: str | None = None,
+                   watermark: dt.datetime | None = None) -> DataFrame:
     """Write the unpaired messages and their total (a one-row table) as a new committed run."""
     from tessera.session import commit_run, run_dir
 
     out = run_dir(spark, out_dir, "audit_report")
-    report_unpaired(spark, table_dir).write.parquet(f"{out}/unpaired")
+    report_unpaired(spark, table_dir, watermark).write.parquet(f"{out}/unpaired")
     spark.read.parquet(f"{out}/unpaired").agg(F.count(F.lit(1)).alias("unpaired_messages")) \
         .write.parquet(f"{out}/total")
     commit_run(spark, out)

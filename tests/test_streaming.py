@@ -7,7 +7,7 @@ import datetime as dt
 from tessera.operators.audit import sliding_counts, unpaired
 from tessera.operators.segments import anchored_segments
 from tessera.session import latest_run
-from tessera.streaming.audit import publish_report, report_unpaired, start_audit_stream
+from tessera.streaming.audit import publish_report, query_watermark, report_unpaired, start_audit_stream
 from tessera.streaming.documents import finish_documents, read_documents, start_document_job
 from tessera.streaming.receipts import read_receipts, start_receipt_stream
 from tessera.streaming.segments import read_quarantine, read_segments, start_segment_stream
@@ -45,11 +45,15 @@ def test_audit_stream_matches_batch(spark, tmp_path):
     lines = [("m1", T0, "INFO"), ("m1", T0 + s, "INFO"), ("m2", T0 + 5 * s, "INFO"),
              ("m3", T0 + 10 * s, "INFO"), ("m3", T0 + 190 * s, "INFO"), ("m4", T0 + 300 * s, "INFO")]
     _drop(spark, lines[:3], RECEIPT_LOGS, logs, "csv")
-    start_audit_stream(spark, logs, table, ck).awaitTermination()
+    first = start_audit_stream(spark, logs, table, ck)
+    first.awaitTermination()
+    assert report_unpaired(spark, table, query_watermark(first)).count() == 0
     # made-up closing line far after the others, so that every window above closes
     _drop(spark, lines[3:] + [("clock", T0 + dt.timedelta(hours=2), "INFO")], RECEIPT_LOGS, logs, "csv")
-    start_audit_stream(spark, logs, table, ck).awaitTermination()
+    second = start_audit_stream(spark, logs, table, ck)
+    second.awaitTermination()
     want = unpaired(sliding_counts(spark.createDataFrame(lines, RECEIPT_LOGS)))
+    assert _rows(report_unpaired(spark, table, query_watermark(second))) == _rows(want)
     assert _rows(report_unpaired(spark, table)) == _rows(want)
     report_dir = str(tmp_path / "report")
     published = publish_report(spark, table, report_dir)
