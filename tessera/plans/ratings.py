@@ -187,6 +187,23 @@ def late_ratings(ratings: DataFrame, days: int = 1) -> DataFrame:
         "seq", "user_id", "previous_seq", (gap / 86_400).alias("days_earlier"))
 
 
+def viewer_genre_preferences(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Per viewer and genre: valid ratings (1 to 5) of films in the genre and their share of all the
+    viewer's valid ratings; a rating counts once per genre of its film, absent films in no genre.
+
+    Ratings are first counted per (user, film), so the join with films and the genre explode see
+    one row per pair, and the hot film's rows are reduced map-side before any shuffle.
+    """
+    ok = ratings.where(F.col("rating").between(1, 5))
+    totals = ok.groupBy("user_id").agg(F.count(F.lit(1)).alias("_total"))
+    pairs = ok.groupBy("user_id", "film_id").agg(F.count(F.lit(1)).alias("_n"))
+    genres = pairs.join(films.select("film_id", flag_names(GENRES).alias("_g")), "film_id", "inner") \
+        .select("user_id", "_n", F.explode("_g").alias("genre"))
+    per = genres.groupBy("user_id", "genre").agg(F.sum("_n").alias("n_ratings"))
+    return per.join(totals, "user_id").select(
+        "user_id", "genre", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a data folder
 
@@ -316,6 +333,11 @@ def late_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def viewer_genre_preferences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per viewer, the share of their valid ratings in each genre."""
+    return viewer_genre_preferences(*_rf(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating each result.
 
@@ -420,3 +442,12 @@ WITH l AS (SELECT seq, user_id, epoch_s, lag(seq) OVER (PARTITION BY user_id ORD
 SELECT seq, user_id, previous_seq, (previous_epoch_s - epoch_s) / 86400 AS days_earlier
 FROM l WHERE previous_epoch_s - epoch_s > 86400
 """
+
+VIEWER_GENRE_PREFERENCES_SQL = """
+WITH ok AS (SELECT * FROM ratings WHERE rating BETWEEN 1 AND 5),
+t AS (SELECT user_id, count(*) AS total FROM ok GROUP BY user_id),
+fg AS (SELECT film_id, genre FROM (UNPIVOT (SELECT film_id, """ + ", ".join(GENRES) + """ FROM films)
+       ON """ + ", ".join(GENRES) + """ INTO NAME genre VALUE flag) WHERE flag = 1),
+g AS (SELECT ok.user_id, fg.genre, count(*) AS n_ratings FROM ok JOIN fg USING (film_id) GROUP BY ALL)
+SELECT g.user_id, g.genre, g.n_ratings, g.n_ratings / t.total AS share FROM g JOIN t USING (user_id)
+"""

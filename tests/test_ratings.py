@@ -60,3 +60,4 @@ def test_added_ratings_queries(spark, sf001, duck_sf001, odd, duck_odd):
     for data, con in ((sf001, duck_sf001), (odd, duck_odd)):
         assert_same(R.viewer_rating_profile_job(spark, data), con, R.VIEWER_RATING_PROFILE_SQL)
         assert_same(R.late_rating_report_job(spark, data), con, R.LATE_RATING_REPORT_SQL)
+        assert_same(R.viewer_genre_preferences_job(spark, data), con, R.VIEWER_GENRE_PREFERENCES_SQL)
