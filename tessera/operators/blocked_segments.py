@@ -125,7 +125,7 @@ def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=_ENTRY_SCHEMA.fieldNames())
 
 
-def _spans(span_ms: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _spans(span_ms: int, flush: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
         entry = pdf["entry_idx"].iat[0]
@@ -135,17 +135,19 @@ def _spans(span_ms: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         n_main = int(pdf["main"].sum())
         start = int(entry) - first
         capture = pdf["capture_ms"].to_numpy(dtype=np.int64)[start:]
-        pairs, _ = cut(capture, span_ms)
+        pairs, rest = cut(capture, span_ms)
         topic, part = pdf["topic"].iat[0], int(pdf["partition"].iat[0])
         rows = [(topic, part, first + start + a, first + start + z, int(capture[a]))
                 for a, z in pairs if start + a < n_main]
+        if flush and len(pdf) == n_main and rest < len(capture):
+            rows.append((topic, part, first + start + rest, first + start + len(capture) - 1, int(capture[rest])))
         return pd.DataFrame(rows, columns=_SPAN_SCHEMA.fieldNames())
 
     return run
 
 
-def blocked_segments(valid: DataFrame, span_ms: int, block_rows: int, lookahead_rows: int
-                     ) -> tuple[DataFrame, DataFrame]:
+def blocked_segments(valid: DataFrame, span_ms: int, block_rows: int, lookahead_rows: int,
+                     flush: bool = False) -> tuple[DataFrame, DataFrame]:
     """Segments of the keys in ``valid`` (topic, partition, offset, capture_ms, value; each offset
     once, keys valid) and the keys that must be cut sequentially instead."""
     if not 0 < lookahead_rows < block_rows:
@@ -176,7 +178,7 @@ def blocked_segments(valid: DataFrame, span_ms: int, block_rows: int, lookahead_
 
     fallback = entries.where("fallback").select(*KEY).distinct()
     spans = frames.join(entries.where(~F.col("fallback")).select(*KEY, "block", "entry_idx"), [*KEY, "block"]) \
-        .groupBy(*KEY, "block").applyInPandas(_spans(span_ms), _SPAN_SCHEMA)
+        .groupBy(*KEY, "block").applyInPandas(_spans(span_ms, flush), _SPAN_SCHEMA)
     members = spans.select(*KEY, "anchor_idx", "start_ms",
                            F.explode(F.sequence("anchor_idx", "close_idx")).alias("idx"))
     joined = members.join(ranked.select(*KEY, "idx", "offset", "value"), [*KEY, "idx"])

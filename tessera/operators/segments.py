@@ -77,18 +77,29 @@ def _rows_frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=SEGMENT_SCHEMA.fieldNames())
 
 
-def _segment_partition(span_ms: int):
+def tail_row(topic: str, partition: int, frame: pd.DataFrame) -> tuple:
+    """The unclosed tail of an offset-ordered frame as one segment row."""
+    payload = b"".join(bytes(v) for v in frame["value"].tolist())
+    return (topic, int(partition), int(frame["offset"].iat[0]), int(frame["offset"].iat[-1]),
+            int(frame["capture_ms"].iat[0]), len(frame), len(payload), payload)
+
+
+def _segment_partition(span_ms: int, flush: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, tail = None, None
         for pdf in batches:
             for (topic, part), grp in pdf.groupby(PARTITION_KEY, sort=False):
                 if (topic, part) != key:
+                    if flush and tail is not None and len(tail):
+                        yield _rows_frame([tail_row(key[0], key[1], tail)])
                     key, tail = (topic, part), None
                 frame = grp if tail is None else pd.concat([tail, grp], ignore_index=True)
                 rows, rest = segment_rows(topic, part, frame.reset_index(drop=True), span_ms)
                 tail = frame.iloc[rest:].reset_index(drop=True)
                 if rows:
                     yield _rows_frame(rows)
+        if flush and tail is not None and len(tail):
+            yield _rows_frame([tail_row(key[0], key[1], tail)])
     return run
 
 
@@ -103,12 +114,12 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.dropDuplicates(["topic", "partition", "offset"])
 
 
-def sequential_segments(valid: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
+def sequential_segments(valid: DataFrame, span_ms: int = SPAN_MS, flush: bool = False) -> DataFrame:
     """The sequential cut: one task streams each key's records in offset order."""
     ship_package(valid.sparkSession)
     ordered = (valid.select("topic", "partition", "offset", "capture_ms", "value")
                .repartition(*PARTITION_KEY).sortWithinPartitions(*PARTITION_KEY, "offset"))
-    return ordered.mapInPandas(_segment_partition(span_ms), SEGMENT_SCHEMA)
+    return ordered.mapInPandas(_segment_partition(span_ms, flush), SEGMENT_SCHEMA)
 
 
 BLOCK_ROWS = 1_000_000
@@ -116,9 +127,13 @@ LOOKAHEAD_ROWS = 20_000
 
 
 def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS, block_rows: int = BLOCK_ROWS,
-                      lookahead_rows: int = LOOKAHEAD_ROWS, hot_rows: int | None = None) -> DataFrame:
+                      lookahead_rows: int = LOOKAHEAD_ROWS, hot_rows: int | None = None,
+                      flush: bool = False) -> DataFrame:
     """Closed segments of records with valid keys (see module rule); one row per segment.
 
+    With ``flush`` each key's unclosed tail is also emitted, as a last segment, for a final run
+    over input that will not grow.
+
     Keys with more than ``hot_rows`` records (default ``2 * block_rows``) are cut in parallel
     blocks (:mod:`tessera.operators.blocked_segments`); the rest, and any hot key whose segments
     outrun a block's look-ahead, are cut by the sequential scan. The hot-key list holds at most
@@ -131,12 +146,12 @@ def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS, block_rows: int
     threshold = 2 * block_rows if hot_rows is None else hot_rows
     hot = valid.groupBy(*PARTITION_KEY).count().where(F.col("count") > threshold).select(*PARTITION_KEY)
     if hot.isEmpty():
-        return sequential_segments(valid, span_ms)
+        return sequential_segments(valid, span_ms, flush)
     hot_rows_df = valid.join(F.broadcast(hot), PARTITION_KEY, "left_semi")
     cold = valid.join(F.broadcast(hot), PARTITION_KEY, "left_anti")
-    blocked, fallback = blocked_segments(hot_rows_df, span_ms, block_rows, lookahead_rows)
+    blocked, fallback = blocked_segments(hot_rows_df, span_ms, block_rows, lookahead_rows, flush)
     redo = hot_rows_df.join(F.broadcast(fallback), PARTITION_KEY, "left_semi")
-    return blocked.unionByName(sequential_segments(cold.unionByName(redo), span_ms))
+    return blocked.unionByName(sequential_segments(cold.unionByName(redo), span_ms, flush))
 
 
 def invalid_key_records(chunks: DataFrame) -> DataFrame:

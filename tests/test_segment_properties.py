@@ -61,3 +61,26 @@ def test_blocked_cut_matches_rule(spark, keys):
         pairs, _ = direct_cut(values, SPAN)
         want |= {(f"k{k}_mp3", a, z, values[a]) for a, z in pairs}
     assert got == want
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.lists(st.integers(min_value=0, max_value=400), min_size=1, max_size=30), min_size=1, max_size=3),
+       st.booleans())
+def test_flush_emits_the_tail(spark, keys, blocked):
+    import datetime as dt
+
+    from tessera.operators.segments import anchored_segments
+
+    t = dt.datetime(2026, 3, 2)
+    rows = [(f"k{k}_mp3", 0, i, str(v), bytes([i % 256]), t) for k, values in enumerate(keys) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value binary, broker_ts timestamp")
+    kwargs = {"block_rows": 5, "lookahead_rows": 3, "hot_rows": 0} if blocked else {}
+    got = {(r.topic, r.first_offset, r.last_offset, r.start_ms, r.n_chunks) for r in
+           anchored_segments(df, span_ms=SPAN, flush=True, **kwargs).collect()}
+    want = set()
+    for k, values in enumerate(keys):
+        pairs, tail = direct_cut(values, SPAN)
+        want |= {(f"k{k}_mp3", a, z, values[a], z - a + 1) for a, z in pairs}
+        if tail < len(values):
+            want.add((f"k{k}_mp3", tail, len(values) - 1, values[tail], len(values) - tail))
+    assert got == want
