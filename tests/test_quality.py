@@ -54,3 +54,30 @@ def test_stream_url_resolve(spark):
 
 def test_url_job_runs(spark, sf001):
     assert QU.stream_url_resolve_job(spark, sf001).count() == spark.read.parquet(f"{sf001}/pages.parquet").count()
+
+
+def test_grid_status_property(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    field = st.sampled_from(["1", "9", "-3", "+4", "07", "", " 1", "x", "12"])
+    line = st.lists(field, min_size=0, max_size=10).map(",".join)
+    text = st.lists(line, min_size=1, max_size=10).map("\n".join)
+
+    def direct(t):
+        rows = [ln.split(",") for ln in t.split("\n")]
+        if any(not re.fullmatch(r"[+-]?[0-9]+", f) for r in rows for f in r):
+            return "unparseable"
+        return "ok" if len(rows) == 9 and all(len(r) == 9 for r in rows) else "wrong_size"
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(text, min_size=40, max_size=40))
+    def check(texts):
+        texts = texts + ["\n".join(",".join(str((r + c) % 9 + 1) for c in range(9)) for r in range(9))]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r.s for r in df.select(grid_status("t").alias("s")).collect()]
+        assert got == [direct(t) for t in texts]
+
+    check()
