@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -122,23 +123,20 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark application.
 
-    Jobs that run pandas functions on executors need the package there; this zips it into the
-    shared folder and registers it with ``addPyFile``, as ``--py-files`` would at submit time.
+    Jobs that run Python functions on executors need the package there. It is zipped into a new
+    temporary folder of the driver process; ``addPyFile`` sends it to every executor, as
+    ``--py-files`` would at submit time, whatever file system the shared folder is on.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "package") + ".zip"
-    local_target = local_path(target)
-    if os.path.isdir(os.path.dirname(local_target)):
-        with zipfile.ZipFile(local_target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(target)
+    target = os.path.join(os.path.abspath(tempfile.mkdtemp(prefix="tessera-package-")), "tessera_package.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
