@@ -126,6 +126,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id, with all columns.
+
+    Rows that repeat a doc_id count as copies of it. Rows without doc_id stay.
+    """
+    groups = near_duplicates(docs, shingle, radius)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    key = F.col(names[docs.columns.index("doc_id")])
+    kept = docs.toDF(*names).join(others, key.cast("long") == F.col("copy_id"), "left_anti")
+    return (kept.where(key.isNotNull()).dropDuplicates([names[docs.columns.index("doc_id")]])
+            .union(kept.where(key.isNull())).toDF(*docs.columns))
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table: 3-word shingles, up to 3 differing bits."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
