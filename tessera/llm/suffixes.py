@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import flat_bytes, mix, row_chunks
-from tessera.llm.windows import SLICE, SPANS, Runs, gather_spans, keyed, merged, passes, shared_keys, window_runs
-from tessera.session import ship_package
+from tessera.llm.text import flat_bytes, mix
+from tessera.llm.windows import Runs, gather_spans, merged, spans_repeated_before, window_runs
 
 
 def _byte_runs(texts: pa.Array, length: int) -> Runs:
@@ -99,79 +98,9 @@ def repeats(doc: list[int], before: list[int], shared: list[int], length: int) -
     return found, sizes
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, shard_runs: int = 40_000) -> DataFrame:
-    """Bytes covered by a ``length``-byte string that also starts in a document with a smaller doc_id.
-
-    Returns spans (doc_id, text_key, first, stop) that may overlap. Rows without doc_id take no part;
-    rows with equal doc_id are one document.
-    """
-    ship_package(docs.sparkSession)
-    docs = keyed(docs)
-    bits, runs = shared_keys(docs, lambda texts: _byte_runs(texts, length))
-    shards = max(1, runs // shard_runs)
-
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_chunks(batch, "text"):
-                texts = rows.column("text")
-                found = _byte_runs(texts, length)
-                found = found.take(passes(bits.value, found.key))
-                flat, bounds = flat_bytes(texts)
-                doc = rows.column("doc_id").to_numpy()[found.row]
-                order = np.argsort(doc, kind="stable")
-                data, seen = flat.tobytes(), {}
-                first, stop = found.first.tolist(), (found.last + length - 1).tolist()
-                ids, covered, kept = doc.tolist(), [], []
-                for i in order.tolist():  # smallest documents first
-                    if seen.setdefault(data[first[i] : stop[i]], ids[i]) == ids[i]:
-                        kept.append(i)
-                    else:
-                        covered.append(i)
-                yield _slice_rows(rows, found, bounds, np.array(kept, int), length, shards, data)
-                yield _slice_rows(rows, found, bounds, np.sort(np.array(covered, int)), length, shards, None)
-
-    def compare(table: pa.Table) -> pa.Table:
-        known = table.filter(pc.is_null(table.column("content")))
-        table = table.filter(pc.is_valid(table.column("content"))).sort_by("doc_id")
-        parts = [known.select(["doc_id", "text_key", "first", "stop"]).combine_chunks()]
-        if table.num_rows:
-            parts.append(_shard_spans(table.combine_chunks(), length))
-        return pa.concat_tables(parts)
-
-    dealt = docs.mapInArrow(slices, SLICE)
-    return dealt.groupBy("shard").applyInArrow(compare, SPANS)
-
-
-def _slice_rows(rows, found: Runs, bounds, pick, length: int, shards: int, data: bytes | None) -> pa.RecordBatch:
-    """The picked runs as rows for their shards; without ``data``, as spans known to repeat, joined."""
-    run = found.take(pick)
-    first, stop = run.first, run.last + length - 1
-    shard = (run.key % np.uint64(shards)).astype(np.int32)
-    row = run.row
-    if data is None:
-        new = np.append(True, (first[1:] > stop[:-1]) | (row[1:] != row[:-1]))[: len(first)]
-        ends = np.append(new[1:], True)[: len(first)]
-        first, stop, row, shard = first[new], stop[ends], row[new], shard[new]
-        content = pa.nulls(len(first), pa.binary())
-    else:
-        content = pa.array([data[a:b] for a, b in zip(first.tolist(), stop.tolist())], pa.binary())
-    names = ["shard", "doc_id", "text_key", "first", "stop", "content"]
-    ids = pa.array(row)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard), rows.column("doc_id").take(ids), rows.column("text_key").take(ids),
-         pa.array(first - bounds[row]), pa.array(stop - bounds[row]), content], names)
-
-
-def _shard_spans(table: pa.Table, length: int) -> pa.Table:
-    """Spans of one shard's slices (in order of doc_id) that a smaller document repeats."""
-    text = pc.dictionary_encode(table.column("content")).combine_chunks()
-    text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
-    code = text.indices.to_numpy()
-    doc, at = table.column("doc_id").to_numpy(), table.column("first").to_numpy()
-    holder = np.full(len(text.dictionary), len(code))
-    np.minimum.at(holder, code, np.arange(len(code)))  # each text's first row is its smallest document
-    whole = np.flatnonzero(doc > doc[holder[code]])
-    flat, bounds = flat_bytes(text.dictionary)
+def _find_repeats(texts: pa.Array, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of a shard's distinct slices that a smaller document repeats: slice, first and stop byte."""
+    flat, bounds = flat_bytes(texts)
     sizes = np.diff(bounds) - length + 1
     starts = np.repeat(bounds[:-1], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     piece = np.repeat(np.arange(len(sizes)), sizes)
@@ -179,29 +108,33 @@ def _shard_spans(table: pa.Table, length: int) -> pa.Table:
     window = np.zeros(len(starts), np.uint64)
     view = np.lib.stride_tricks.sliding_window_view(flat, 8)
     for step in [*range(0, length - 8, 8), length - 8]:
-        window = mix(window + view[starts + step].view(np.uint64).ravel()) if len(starts) else window
+        window = mix(window + view[starts + step].view(np.uint64).ravel())
     _, inverse, count = np.unique(window, return_inverse=True, return_counts=True)
     keep = count[inverse] > 1
     starts, piece = starts[keep], piece[keep]
-    first = stop = rows = np.zeros(0, np.int64)
-    if len(starts):
-        order, shared = suffix_array(flat, starts, bounds[piece + 1])
-        starts, piece = starts[order], piece[order]
-        inner = np.where(starts > bounds[piece], flat[np.maximum(starts - 1, 0)].astype(int), -1)
-        hit, depth = repeats(doc[holder[piece]].tolist(), inner.tolist(), shared.tolist(), length)
-        # The smallest document may hold a slice's text several times.
-        same = np.flatnonzero(doc == doc[holder[code]])
-        same = same[np.argsort(code[same], kind="stable")]
-        begin = np.searchsorted(code[same], np.arange(len(holder) + 1))
-        times = np.diff(begin)[piece[hit]]
-        turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        rows = same[np.repeat(begin[piece[hit]], times) + turn]
-        first = at[rows] + np.repeat(starts[hit] - bounds[piece[hit]], times)
-        stop = first + np.repeat(np.array(depth, np.int64), times)
-    rows = np.concatenate([whole, rows]).astype(np.int64)
-    return pa.table({"doc_id": doc[rows], "text_key": table.column("text_key").to_numpy()[rows],
-                     "first": np.concatenate([at[whole], first]),
-                     "stop": np.concatenate([table.column("stop").to_numpy()[whole], stop])})
+    if not len(starts):
+        return piece, starts, starts
+    order, shared = suffix_array(flat, starts, bounds[piece + 1])
+    starts, piece = starts[order], piece[order]
+    before = np.where(starts > bounds[piece], flat[np.maximum(starts - 1, 0)].astype(int), -1)
+    hit, depth = repeats(doc[piece].tolist(), before.tolist(), shared.tolist(), length)
+    first = starts[hit] - bounds[piece[hit]]
+    return piece[hit], first, first + np.array(depth, np.int64)
+
+
+def _bytes(texts: pa.Array, length: int):
+    flat, bounds = flat_bytes(texts)
+    data = flat.tobytes()
+    return _byte_runs(texts, length), bounds, lambda first, stop: data[first:stop]
+
+
+def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+    """Bytes covered by a ``length``-byte string that also starts in a document with a smaller doc_id.
+
+    Returns spans (doc_id, text_key, first, stop) that may overlap. Rows without doc_id take no part;
+    rows with equal doc_id are one document.
+    """
+    return spans_repeated_before(docs, length, _bytes, _find_repeats, shard_runs=40_000)
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:

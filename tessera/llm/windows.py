@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,10 +131,84 @@ SLICE = "shard int, doc_id bigint, text_key bigint, first bigint, stop bigint, c
 SPANS = "doc_id bigint, text_key bigint, first bigint, stop bigint"
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (a hash of the text) and text of the rows that have a doc_id."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where(
+def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: Callable, shard_runs: int) -> DataFrame:
+    """Spans (doc_id, text_key, first, stop) of the items whose windows a smaller document holds too.
+
+    ``items(texts, length)`` gives the runs of windows, each text's bounds in items, and a function
+    that returns the content of a stretch of items as bytes. ``find(contents, documents, length)``
+    compares the distinct stretches of one shard. Equal stretches are settled without it: where they
+    are read, so that a common passage reaches its shard once per chunk of text, and in the shard.
+    Rows without doc_id take no part; text_key, a hash, tells rows with equal doc_id apart.
+    """
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where(
         "doc_id IS NOT NULL")
+    bits, runs = shared_keys(docs, lambda texts: items(texts, length)[0])
+    shards = max(1, runs // shard_runs)
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(batch, "text"):
+                found, bounds, content = items(rows.column("text"), length)
+                found = found.take(passes(bits.value, found.key))
+                doc = rows.column("doc_id").to_numpy()[found.row]
+                first, stop, ids = found.first.tolist(), (found.last + length - 1).tolist(), doc.tolist()
+                seen: dict[bytes, int] = {}
+                covered, kept, contents = [], [], []
+                for i in np.argsort(doc, kind="stable").tolist():  # smallest documents first
+                    text = content(first[i], stop[i])
+                    if seen.setdefault(text, ids[i]) == ids[i]:
+                        kept.append(i)
+                        contents.append(text)
+                    else:
+                        covered.append(i)
+                for pick, texts in ((kept, contents), (sorted(covered), None)):
+                    yield _slice_rows(rows, found.take(np.array(pick, int)), bounds, length, shards, texts)
+
+    def compare(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_null(table.column("content"))).select(["doc_id", "text_key", "first", "stop"])
+        rest = table.filter(pc.is_valid(table.column("content"))).sort_by("doc_id")
+        return pa.concat_tables([known, _shard_spans(rest, length, find)]) if rest.num_rows else known
+
+    return docs.mapInArrow(slices, SLICE).groupBy("shard").applyInArrow(compare, SPANS)
+
+
+def _slice_rows(rows: pa.RecordBatch, run: Runs, bounds: np.ndarray, length: int, shards: int,
+                contents: list[bytes] | None) -> pa.RecordBatch:
+    """Runs as rows for their shards; without contents, as spans known to repeat, joined."""
+    first, stop, row = run.first, run.last + length - 1, run.row
+    shard = (run.key % np.uint64(shards)).astype(np.int32)
+    if contents is None:
+        new = np.append(True, (first[1:] > stop[:-1]) | (row[1:] != row[:-1]))[: len(first)]
+        first, stop, row, shard = first[new], stop[np.append(new[1:], True)[: len(first)]], row[new], shard[new]
+    ids = pa.array(row)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard), rows.column("doc_id").take(ids), rows.column("text_key").take(ids),
+         pa.array(first - bounds[row]), pa.array(stop - bounds[row]),
+         pa.nulls(len(first), pa.binary()) if contents is None else pa.array(contents, pa.binary())],
+        ["shard", "doc_id", "text_key", "first", "stop", "content"])
+
+
+def _shard_spans(table: pa.Table, length: int, find: Callable) -> pa.Table:
+    """Spans of one shard's stretches, in order of doc_id, that a smaller document repeats."""
+    text = table.column("content").combine_chunks().dictionary_encode()
+    code = text.indices.to_numpy()
+    doc, at = table.column("doc_id").to_numpy(), table.column("first").to_numpy()
+    holder = np.full(len(text.dictionary), len(code))
+    np.minimum.at(holder, code, np.arange(len(code)))  # each content's first row is its smallest document
+    whole = np.flatnonzero(doc > doc[holder[code]])
+    piece, first, stop = find(text.dictionary, doc[holder], length)
+    # The smallest document may hold a content several times.
+    same = np.flatnonzero(doc == doc[holder[code]])
+    same = same[np.argsort(code[same], kind="stable")]
+    begin = np.searchsorted(code[same], np.arange(len(holder) + 1))
+    times = np.diff(begin)[piece]
+    turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    rows = same[np.repeat(begin[piece], times) + turn]
+    every = np.concatenate([whole, rows]).astype(np.int64)
+    return pa.table({"doc_id": doc[every], "text_key": table.column("text_key").to_numpy()[every],
+                     "first": np.concatenate([at[whole], at[rows] + np.repeat(first, times)]),
+                     "stop": np.concatenate([table.column("stop").to_numpy()[whole], at[rows] + np.repeat(stop, times)])})
 
 
 def gather_spans(spans: DataFrame) -> DataFrame:
