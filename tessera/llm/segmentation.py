@@ -24,7 +24,7 @@ from tessera.llm.text import row_chunks
 from tessera.session import ship_package
 
 SPACE = "▁"  # stands for a space in pieces
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+WORD = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")  # a word without the first of the spaces before it
 
 
 class Pieces:
@@ -41,7 +41,8 @@ class Pieces:
             raise ValueError("the vocabulary has pieces that reach across the start of a word")
         self.best = best
         self.known = {names[i]: (i, model.get_score(i)) for i in usual}
-        self.longest = max(map(len, self.known))
+        self.lattice: dict[str, tuple | None] = {name[:n]: None for name in self.known for n in range(1, len(name))}
+        self.lattice |= self.known  # None: no piece, but the start of one
         self.byte_ids = {int(names[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.spelt = min(s for _, s in self.known.values() if s > -1e8) - 10
         self.text = [b""] * len(names)
@@ -49,23 +50,29 @@ class Pieces:
             self.text[i] = names[i].replace(SPACE, " ").encode()
         for value, i in self.byte_ids.items():
             self.text[i] = bytes([value])
-        self._words: dict[str, list[tuple[float, bytes]]] = {}
+        self._words: dict[str, tuple] = {}
         self._limit = limit
 
     def word(self, text: str) -> list[tuple[float, bytes]]:
         """Scores and ids (32-bit) of the best segmentations of one word, the best first."""
-        known, n = self.known, len(text)
+        find, n = self.lattice.get, len(text)
         arcs: list[list[tuple]] = [[] for _ in range(n + 1)]  # by end: start, score, ids
         top = [0.0] + [float("-inf")] * n
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = known.get(text[start:end])
+        for start in range(n):
+            so_far = top[start]
+            if text[start] not in self.known:
+                spelt = tuple([self.byte_ids[b] for b in text[start].encode(errors="surrogatepass")])
+                arcs[start + 1].append((start, self.spelt, spelt))
+                top[start + 1] = max(top[start + 1], so_far + self.spelt)
+            for end in range(start + 1, n + 1):
+                piece = find(text[start:end], False)
                 if piece:
-                    arcs[end].append((start, piece[1], (piece[0],)))
-            if text[end - 1] not in known:
-                spelt = tuple(self.byte_ids[b] for b in text[end - 1].encode(errors="surrogatepass"))
-                arcs[end].append((end - 1, self.spelt, spelt))
-            top[end] = max(top[start] + score for start, score, _ in arcs[end])
+                    score = piece[1]
+                    arcs[end].append((start, score, piece[:1]))
+                    if so_far + score > top[end]:
+                        top[end] = so_far + score
+                elif piece is False:
+                    break
         found = []
         queue = [(-top[n], 0, n, 0.0, ())]  # best total, order of arrival, position, score behind it, its pieces
         count = 1
@@ -87,27 +94,30 @@ class Pieces:
         """Scores and ids of the best segmentations of a whole text, the best first."""
         if not text:
             return [(0.0, b"")]
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
+        if text[0] == " " or text[-1] == " " or "  " in text or SPACE in text:
+            words = WORD.findall(SPACE + text.replace(" ", SPACE))
+        else:
+            words = text.split(" ")
         known = self._words
         if len(known) > self._limit:  # rare words make room; frequent ones return at once
             known.clear()
         for w in set(words):
             if w not in known:
-                known[w] = self.word(w)
+                found = self.word(SPACE + w)
+                known[w] = (*found[0], found[1][0] - found[0][0] if len(found) > 1 else float("-inf"), tuple(found))
         ways = [known[w] for w in words]
-        best = [w[0] for w in ways]
-        parts = [ids for _, ids in best]
-        total = sum([score for score, _ in best])
+        parts = [w[1] for w in ways]
+        total = sum([w[0] for w in ways])
         # Only the words that lose least by a second choice can take part in the next best texts.
-        second = np.fromiter([w[1][0] - w[0][0] if len(w) > 1 else -np.inf for w in ways], float, len(ways))
+        second = np.array([w[2] for w in ways])
         few = min(self.best - 1, len(ways))
         cut = np.partition(second, len(ways) - few)[len(ways) - few] if few else np.inf
         change = np.flatnonzero(second >= cut)
         change = change[np.lexsort((change, -second[change]))][:few]
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in change.tolist():
-            options = [(loss + score - best[at][0], (*swaps, (at, ids)) if k else swaps)
-                       for loss, swaps in choices for k, (score, ids) in enumerate(ways[at])]
+            options = [(loss + score - ways[at][0], (*swaps, (at, ids)) if k else swaps)
+                       for loss, swaps in choices for k, (score, ids) in enumerate(ways[at][3])]
             choices = sorted(options, key=lambda x: -x[0])[: self.best]
         out = []
         for loss, swaps in choices:
