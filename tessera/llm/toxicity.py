@@ -73,13 +73,16 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, steps: int = 150, ridge: f
     if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    in_toxic, in_clean = (
-        np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == c]), minlength=size) for c in (1, 0))
-    log_ratio = (np.log((in_toxic + 1) / (labels.sum() + 2)) - np.log((in_clean + 1) / ((1 - labels).sum() + 2)))
-    useful = (in_toxic + in_clean >= 5) & (np.abs(log_ratio) >= 1)
+    seen = np.zeros((2, size), np.float32)
+    for r, y in zip(rows, labels):
+        seen[int(y)][r] += 1  # a bucket stands once in a row
+    log_ratio = np.log((seen[1] + 1) / (labels.sum() + 2))
+    log_ratio -= np.log((seen[0] + 1) / ((1 - labels).sum() + 2))
+    useful = (seen.sum(0) >= 5) & (np.abs(log_ratio) >= 1)
+    del seen
     useful[0] = False
     names = np.flatnonzero(useful)
-    place = np.cumsum(useful) - 1
+    place = np.cumsum(useful, dtype=np.int32) - 1
     columns = [place[r[useful[r]]] for r in rows]
     column = np.concatenate(columns)
     row = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
