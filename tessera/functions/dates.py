@@ -60,17 +60,23 @@ def is_leap_year(year: Column | str) -> Column:
     return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The calendar day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / 86_400_000_000).cast("int"))
+
+
 def date_parts(ts: Column | str) -> dict[str, Column]:
     """Calendar parts of a timestamp, read in UTC: year .. second, weekday (Monday 0) and leap flag."""
-    t = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    t = utc_day(ts)
+    seconds = F.pmod(F.floor(F.unix_micros(_c(ts)) / 1_000_000), F.lit(86_400)).cast("int")
     year = F.year(t)
     return {
         "year": year,
         "month": F.month(t),
         "day": F.dayofmonth(t),
-        "hour": F.hour(t),
-        "minute": F.minute(t),
-        "second": F.second(t),
+        "hour": F.floor(seconds / 3_600).cast("int"),
+        "minute": F.floor(seconds % 3_600 / 60).cast("int"),
+        "second": seconds % 60,
         "weekday": F.weekday(t),
         "is_leap_year": is_leap_year(year),
     }

@@ -91,12 +91,17 @@ def decode_transcript_value(key: Column | str, value: Column | str) -> dict[str,
 
     Returns ``ts_ms``, ``text``, ``reject_reason`` and the uncleaned ``transcript`` (kept for
     sentence-level scoring): the first failure among null_key, bad_json
-    (not a JSON object), missing_field (timestamp or transcript absent, NULL or not a string) and
+    (not one JSON object with distinct keys and nothing around it), missing_field (timestamp or transcript absent, NULL or not a string) and
     bad_timestamp. ts_ms and text are NULL for rejected records. Escapes are decoded by the JSON
     reader; apostrophes and full stops are then removed from the text.
     """
     k, v = _c(key), _c(value)
-    parsed = F.try_parse_json(v)
+    # The reader ignores what follows a value. Text that is one value, and no more, is also valid as
+    # a member of an object and as the only item of a list.
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), v, F.lit("}")))
+    item = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    alone = item.isNotNull() & F.try_variant_get(item, "$[1]", "variant").isNull()
+    parsed = F.when(alone, F.try_variant_get(member, "$.v", "variant"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     ts_field = F.try_variant_get(parsed, "$.timestamp", "variant")
     tx_field = F.try_variant_get(parsed, "$.transcript", "variant")

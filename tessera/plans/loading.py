@@ -1,7 +1,8 @@
 """Loading jobs: typed loads with quarantine, text recoding, keyed loads and wide-column cell exports.
 
 Written tables go to folders under the session's shared root (or a folder the caller passes) and
-are replaced on rerun, never appended, so a retried job cannot double its output.
+are published as a new version on each run, never appended to, so a retried job cannot double
+its output; earlier versions stay.
 """
 
 from __future__ import annotations

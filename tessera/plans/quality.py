@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.validation import grid_status, grid_values, is_permutation_grid, isbn10_valid, password_ok
-from tessera.operators.parallel import spread
 from tessera.sources.tables import read_table
 
 
 def check_grid_shape(grids: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Status per grid text: ok, unparseable or wrong_size."""
-    return spread(grids, key).select(key, grid_status(text).alias("status"))
+    return grids.repartition(key).select(key, grid_status(text).alias("status"))
 
 
 def check_grid_permutation(grids: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Judge only the well-formed grids: every row and column holds 1..9 exactly once."""
-    ok = spread(grids, key).where(grid_status(text) == "ok")
+    ok = grids.repartition(key).where(grid_status(text) == "ok")
     return ok.select(key, is_permutation_grid(grid_values(text)).alias("is_valid"))
 
 

@@ -68,12 +68,18 @@ def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | No
     heard = transcribe_segments(spark.read.parquet(f"{out}/segments"), decoder_factory, recogniser_factory)
     heard.write.parquet(f"{out}/transcription")
     spoken = spark.read.parquet(f"{out}/transcription").where(F.col("error_stage").isNull())
+    # A transcript is known by its audio topic, partition and first offset, and arrives when the
+    # segment's last record did.
     published = encode(spoken.select(
-        F.lit("transcripts").alias("topic"), F.lit(-1).alias("partition"), F.col("first_offset").alias("offset"),
+        F.concat(F.lit("transcripts/"), "topic").alias("topic"), "partition", F.col("first_offset").alias("offset"),
         F.regexp_replace("topic", "_mp3$", "").alias("station"), F.col("start_ms").alias("ts_ms"),
         F.col("transcript").alias("text")))
-    new_records = published.select("topic", "partition", "offset", F.decode("key", "UTF-8").alias("key"),
-                                   "value", F.current_timestamp().alias("broker_ts"))
+    arrived = distinct_chunks(read_table(spark, data_dir, "audio_chunks")).select(
+        "topic", "partition", F.col("offset").alias("last_offset"), "broker_ts")
+    ends = spark.read.parquet(f"{out}/segments").join(arrived, ["topic", "partition", "last_offset"]).select(
+        F.concat(F.lit("transcripts/"), "topic").alias("topic"), "partition", F.col("first_offset").alias("offset"), "broker_ts")
+    new_records = published.join(ends, ["topic", "partition", "offset"]).select(
+        "topic", "partition", "offset", F.decode("key", "UTF-8").alias("key"), "value", "broker_ts")
     topic = read_table(spark, data_dir, "transcripts").unionByName(new_records)
     receipt_text(receipt_lines(topic)).write.text(f"{out}/receipts")
     docs = station_documents(valid(decode(topic)))

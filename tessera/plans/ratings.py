@@ -85,7 +85,7 @@ def genres_of_most_rated(ratings: DataFrame, films: DataFrame, k: int = 10) -> D
 
 def normalised_occupation(col: str = "occupation"):
     """Occupation with surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def most_rated_by(ratings: DataFrame, films: DataFrame, raters: DataFrame, k: int = 1) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import utc_day
 from tessera.functions.text import (
     case_counts,
     count_chars,
@@ -24,7 +25,6 @@ from tessera.functions.text import (
     space_tokens,
 )
 from tessera.operators.documents import mean_class, sentence_class_parts, station_documents
-from tessera.operators.parallel import spread
 from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
 
@@ -142,8 +142,7 @@ def timestamp_dedupe(decoded_valid: DataFrame) -> DataFrame:
 
 def station_daily_summary(decoded_valid: DataFrame) -> DataFrame:
     """Per station and UTC day of broker time: records, words and distinct words (space tokens)."""
-    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("broker_ts").cast("timestamp_ntz")))
-    keyed = decoded_valid.select("station", day.alias("day"), "text")
+    keyed = decoded_valid.select("station", utc_day("broker_ts").alias("day"), "text")
     totals = keyed.groupBy("station", "day").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(F.size(space_tokens("text"))).cast("bigint").alias("n_words"))
     words = keyed.select("station", "day", F.explode(space_tokens("text")).alias("word")).distinct() \
@@ -192,7 +191,7 @@ def transcript_text_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_corpus_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus totals of the documents table, also written as one ``name,value`` CSV file."""
     out = run_dir(spark, out_dir, "corpus_metrics")
-    metrics = corpus_metrics(spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id"))
+    metrics = corpus_metrics(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     metrics.coalesce(1).write.csv(out)
     commit_run(spark, out)
     return spark.read.schema("name string, value bigint").csv(out)

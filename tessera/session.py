@@ -109,6 +109,11 @@ def commit_run(spark: SparkSession, run: str) -> str:
     return run
 
 
+def committed_runs(spark: SparkSession, out_dir: str) -> list[str]:
+    """All committed versions under ``out_dir``, the oldest first."""
+    return [f"{out_dir.rstrip('/')}/v{n}" for n, ok in _versions(spark, out_dir) if ok]
+
+
 def latest_run(spark: SparkSession, out_dir: str) -> str:
     """The newest committed version under ``out_dir``."""
     done = [n for n, ok in _versions(spark, out_dir) if ok]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import commit_run, committed_runs, run_dir
 from tessera.sources.tables import RECEIPT_LOGS
 
 
@@ -62,11 +63,15 @@ def report_unpaired(spark: SparkSession, table_dir: str, watermark: dt.datetime
 
 def publish_report(spark: SparkSession, table_dir: str, out_dir: str | None = None,
                    watermark: dt.datetime | None = None) -> DataFrame:
-    """Write the unpaired messages and their total (a one-row table) as a new committed run."""
-    from tessera.session import commit_run, run_dir
+    """Write the unpaired messages and their total (a one-row table) as a new committed run.
 
+    Messages that an earlier run under ``out_dir`` reported are left out.
+    """
+    found = report_unpaired(spark, table_dir, watermark)
+    for earlier in committed_runs(spark, out_dir) if out_dir else []:
+        found = found.join(spark.read.parquet(f"{earlier}/unpaired").select("message"), "message", "left_anti")
     out = run_dir(spark, out_dir, "audit_report")
-    report_unpaired(spark, table_dir, watermark).write.parquet(f"{out}/unpaired")
+    found.write.parquet(f"{out}/unpaired")
     spark.read.parquet(f"{out}/unpaired").agg(F.count(F.lit(1)).alias("unpaired_messages")) \
         .write.parquet(f"{out}/total")
     commit_run(spark, out)

@@ -1,12 +1,9 @@
 """Station documents as a continuous job from the transcript topic, with rejects and receipts.
 
-The document query de-duplicates re-deliveries within the watermark, keeps valid records and
-gathers each station's records per 3-second broker-time window. A window is emitted once, after
-the watermark passes its end, and finished into a document by array functions (ordering, joined
-text, word counts, sentiment) in the same query. Two side queries on the same source write
-malformed records to a reject table and a receipt line for every record read. All three write
-through Spark's file sink, whose checkpointed commit log makes each batch visible exactly once,
-also when a batch is retried.
+The stream only decodes records and lands them in a table through Spark's file sink, whose commit log
+makes each batch visible exactly once. It keeps no state, so no record is ever too late: documents and
+rejects are read from the landed records, where re-delivered copies count once and a late record takes
+its place in its window. A second query writes a receipt line for every record read.
 """
 
 from __future__ import annotations
@@ -15,74 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.text import decode_transcript_value, space_tokens
-from tessera.operators.documents import WINDOW, mean_class, sentence_class_parts
+from tessera.operators.documents import station_documents
+from tessera.plans.transcripts import decode, distinct_records, valid
+from tessera.session import commit_run, run_dir
 from tessera.sources.tables import TRANSCRIPTS
 from tessera.streaming.receipts import start_receipt_stream
 
 
-def _source(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def start_landing_stream(spark: SparkSession, source: str | DataFrame, records_dir: str, checkpoint_dir: str,
+                         files_per_batch: int = 1) -> StreamingQuery:
+    """Decode arriving transcript records into a table. ``source`` is a folder of Parquet files, or a
+    streaming DataFrame with the same columns, such as one read from a broker."""
+    if isinstance(source, str):
+        source = spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return (decode(source, keep_copies=True).writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(records_dir))
 
 
-def _decoded(stream: DataFrame) -> DataFrame:
-    fields = decode_transcript_value("key", "value")
-    return stream.select("topic", "partition", "offset", F.col("key").alias("station"),
-                         fields["ts_ms"].alias("ts_ms"), fields["text"].alias("text"),
-                         fields["reject_reason"].alias("reject_reason"), "broker_ts",
-                         fields["transcript"].alias("transcript"))
-
-
-def finish_documents(windows: DataFrame) -> DataFrame:
-    """(station, window_start, records) to documents, row by row.
-
-    Records are (ts_ms, offset, text); ``_total`` and ``_count`` are the summed sentence classes
-    and sentence counts of the window's uncleaned transcripts.
-    """
-    recs = F.sort_array("records")
-    raw_text = F.array_join(F.transform(recs, lambda r: r["text"]), " ")
-    with_text = windows.select("station", "window_start", F.transform(recs, lambda r: r["ts_ms"]).alias("timestamps"),
-                               raw_text.alias("raw_text"), "_total", "_count")
-    tokens = space_tokens("raw_text")
-    words = F.array_distinct(tokens)
-    counts = F.transform(words, lambda w: F.size(F.filter(tokens, lambda t: t == w)))
-    return with_text.select("station", "window_start", "timestamps", "raw_text",
-                            F.map_from_arrays(words, counts).alias("tokenized_text"),
-                            mean_class(F.col("_total"), F.col("_count")).alias("sentiment"))
-
-
-def start_document_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          delay: str = "10 seconds", files_per_batch: int = 1) -> StreamingQuery:
-    """Start the document query: valid records to one document per station and 3-second window."""
-    decoded = _decoded(_source(spark, source_dir, files_per_batch).withWatermark("broker_ts", delay)) \
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    total, count = sentence_class_parts(F.col("transcript"))
-    windows = (decoded.where(F.col("reject_reason").isNull())
-               .withColumn("_total", total).withColumn("_count", count)
-               .groupBy("station", F.window("broker_ts", WINDOW).alias("w"))
-               .agg(F.collect_list(F.struct("ts_ms", "offset", "text")).alias("records"),
-                    F.sum("_total").alias("_total"), F.sum("_count").alias("_count"))
-               .select("station", F.col("w.start").alias("window_start"), "records", "_total", "_count"))
-    return (finish_documents(windows).writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(sink_dir))
+def start_document_job(spark: SparkSession, source_dir: str, root: str) -> list[StreamingQuery]:
+    """The queries of the document job, with sinks and checkpoints under ``root``."""
+    return [start_landing_stream(spark, source_dir, f"{root}/records", f"{root}/_checkpoints/records"),
+            start_receipt_stream(spark, source_dir, f"{root}/receipts", f"{root}/_checkpoints/receipts")]
 
 
-def start_reject_stream(spark: SparkSession, source_dir: str, rejects_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
-    """Start the side query writing malformed transcript records to a reject table."""
-    rejects = _decoded(_source(spark, source_dir, files_per_batch)).where(F.col("reject_reason").isNotNull()) \
-        .drop("ts_ms", "text", "transcript")
-    return (rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start(rejects_dir))
+def read_documents(spark: SparkSession, records_dir: str) -> DataFrame:
+    """One document per station and window over all records landed so far."""
+    return station_documents(valid(distinct_records(spark.read.parquet(records_dir))))
 
 
-def start_document_job(spark: SparkSession, source_dir: str, root: str) -> list[StreamingQuery]:
-    """The three queries of the document job, with sinks and checkpoints under ``root``."""
-    return [start_document_stream(spark, source_dir, f"{root}/documents", f"{root}/_checkpoints/documents"),
-            start_reject_stream(spark, source_dir, f"{root}/rejects", f"{root}/_checkpoints/rejects"),
-            start_receipt_stream(spark, source_dir, f"{root}/receipts", f"{root}/_checkpoints/receipts")]
+def read_rejects(spark: SparkSession, records_dir: str) -> DataFrame:
+    """The malformed records landed so far, each once, with the reason."""
+    landed = distinct_records(spark.read.parquet(records_dir))
+    return landed.where(F.col("reject_reason").isNotNull()).drop("ts_ms", "text", "transcript")
 
 
-def read_documents(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The documents written by the document query."""
-    return spark.read.parquet(sink_dir)
+def publish_documents(spark: SparkSession, records_dir: str, out_dir: str) -> DataFrame:
+    """Write the documents as a new committed run of the document store and return them."""
+    out = run_dir(spark, out_dir, "documents")
+    read_documents(spark, records_dir).write.parquet(out)
+    return spark.read.parquet(commit_run(spark, out))

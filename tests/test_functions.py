@@ -101,3 +101,31 @@ def test_delimited_round_trip_and_readers(spark, tmp_path):
         (0, "unknown"), (1, "action")]
     (tmp_path / "export.csv").write_text("name,age\nann,3.5\nbob,\n")
     assert [tuple(r) for r in read_export(spark, str(tmp_path / "export.csv")).collect()] == [("ann", 3.5), ("bob", None)]
+
+
+def test_transcript_must_be_one_json_object(spark):
+    """Made-up malformed values: text around the object, several objects, repeated keys."""
+    from tessera.functions.text import decode_transcript_value
+
+    good = '{"timestamp": "5", "transcript": "a"}'
+    bad = [good + " x", good + good, f"{good},{good}", f"{good}}}{{", f"{good}],[{good}", f'{good},"w":1', "[1]", "",
+           '{"timestamp": "5", "timestamp": "6", "transcript": "a"}']
+    rows = spark.createDataFrame([(v,) for v in [good, f" {good}\n", *bad]], "value string")
+    reasons = [r[0] for r in rows.select(decode_transcript_value(F.lit("k"), "value")["reject_reason"]).collect()]
+    assert reasons == [None, None] + ["bad_json"] * len(bad)
+
+
+def test_utc_parts_in_any_time_zone(spark):
+    from tessera.functions.dates import date_parts, utc_day
+
+    seconds = [1383458400, 1383460200, 1383462000, 1383463800, -1, 0]  # around a repeated autumn hour
+    times = spark.createDataFrame([(s,) for s in seconds], "s long").select(F.timestamp_seconds("s").alias("t"))
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append([tuple(r) for r in times.select(*date_parts("t").values(), utc_day("t").cast("string")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+    assert found[0][1][3:5] == (6, 30) and found[0][4][:6] == (1969, 12, 31, 23, 59, 59)

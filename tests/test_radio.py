@@ -107,6 +107,23 @@ def test_jobs_run(spark, sf001, job):
     assert job(spark, sf001).count() >= 0
 
 
+def test_every_transcript_reaches_one_document(spark, sf001):
+    """With a made-up recogniser that hears one unique word per segment; topics share offsets."""
+    import hashlib
+
+    def decoder():
+        return lambda payload: payload
+
+    def recogniser():
+        return lambda audio: "heard" + hashlib.sha256(audio).hexdigest()
+
+    segments = RA.segment_rechunk_job(spark, sf001).select("topic", "partition", "first_offset").distinct().count()
+    docs = RA.radio_to_documents_job(spark, sf001, decoder_factory=decoder, recogniser_factory=recogniser).collect()
+    words = [w for r in docs for w, n in r.tokenized_text.items() if w.startswith("heard") for _ in range(n)]
+    assert segments > 0 and len(words) == segments
+    assert len({r.window_start for r in docs if "heard" in r.raw_text}) > 1
+
+
 def test_segment_gap_report(spark, sf001, duck_sf001, odd, duck_odd):
     from tests.compare import assert_same
 

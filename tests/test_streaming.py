@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from tessera.operators.audit import sliding_counts, unpaired
+from tessera.operators.documents import station_documents
 from tessera.operators.segments import anchored_segments
+from tessera.plans.transcripts import decode, valid
 from tessera.session import latest_run
 from tessera.streaming.audit import publish_report, query_watermark, report_unpaired, start_audit_stream
-from tessera.streaming.documents import finish_documents, read_documents, start_document_job
+from tessera.streaming.documents import publish_documents, read_documents, read_rejects, start_document_job
 from tessera.streaming.receipts import read_receipts, start_receipt_stream
 from tessera.streaming.segments import read_quarantine, read_segments, start_segment_stream
 from tessera.sources.tables import AUDIO_CHUNKS, RECEIPT_LOGS, TRANSCRIPTS
@@ -60,6 +62,7 @@ def test_audit_stream_matches_batch(spark, tmp_path):
     assert _rows(published) == _rows(want)
     total = spark.read.parquet(f"{latest_run(spark, report_dir)}/total").first().unpaired_messages
     assert total == len(_rows(want))
+    assert publish_report(spark, table, report_dir).count() == 0  # each message is reported once
 
 
 def test_documents_and_receipts(spark, tmp_path):
@@ -72,19 +75,19 @@ def test_documents_and_receipts(spark, tmp_path):
     _drop(spark, recs[:6], TRANSCRIPTS, src)
     for q in start_document_job(spark, src, root):
         q.awaitTermination()
-    # made-up keyless closing record one hour later, rejected like any record without a key
-    _drop(spark, recs[6:] + [("transcripts", 0, 99, None, "{}", T0 + dt.timedelta(hours=1))], TRANSCRIPTS, src)
+    # made-up keyless record, delivered twice and rejected once
+    _drop(spark, recs[6:] + 2 * [("transcripts", 0, 99, None, "{}", T0 + dt.timedelta(hours=1))], TRANSCRIPTS, src)
     for q in start_document_job(spark, src, root):
         q.awaitTermination()
     docs = {(r.window_start, tuple(r.timestamps)): (r.raw_text, dict(r.tokenized_text))
-            for r in read_documents(spark, f"{root}/documents").collect()}
+            for r in read_documents(spark, f"{root}/records").collect()}
     assert docs == {
         (T0, (96, 97, 98, 99, 100)): ("w0 its w1 its w0 its w1 its w0 its", {"w0": 3, "w1": 2, "its": 5}),
         (T0 + dt.timedelta(seconds=3), (92, 93, 94, 95)): ("w0 its w1 its w0 its w1 its", {"w0": 2, "w1": 2, "its": 4}),
         (T0 + dt.timedelta(seconds=6), (91,)): ("w1 its", {"w1": 1, "its": 1}),
     }
-    assert sorted(r.offset for r in spark.read.parquet(f"{root}/rejects").collect()) == [50, 99]
-    assert spark.read.text(f"{root}/receipts").count() == len(recs) + 1
+    assert sorted(r.offset for r in read_rejects(spark, f"{root}/records").collect()) == [50, 99]
+    assert spark.read.text(f"{root}/receipts").count() == len(recs) + 2
 
 
 def test_receipt_stream_lines(spark, tmp_path):
@@ -99,10 +102,19 @@ def test_receipt_stream_lines(spark, tmp_path):
     assert {r.level for r in got} == {"INFO"} and all(r.logged_at is not None for r in got)
 
 
-def test_finish_documents_counts(spark):
-    w = spark.createDataFrame([("s", T0, [(2, 1, "b a"), (1, 2, "a  a")], 7, 2)],
-                              "station string, window_start timestamp, "
-                              "records array<struct<ts_ms:bigint,offset:bigint,text:string>>, _total bigint, _count bigint")
-    r = finish_documents(w).collect()[0]
-    assert r.sentiment == 4
-    assert r.timestamps == [1, 2] and r.raw_text == "a  a b a" and dict(r.tokenized_text) == {"a": 3, "b": 1}
+def test_partitions_read_one_after_another_lose_nothing(spark, tmp_path):
+    """Every partition but the first is far behind the records already read."""
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    recs = [("transcripts", p, i, f"s{i % 3}", f'{{"timestamp": "{i}", "transcript": "p{p} n{i}"}}', T0 + dt.timedelta(seconds=20 * i))
+            for p in range(5) for i in range(12)]
+    for p in range(5):
+        _drop(spark, [r for r in recs if r[1] == p], TRANSCRIPTS, src)
+        for q in start_document_job(spark, src, root):
+            q.awaitTermination()
+    want = station_documents(valid(decode(spark.createDataFrame(recs, TRANSCRIPTS))))
+
+    def plain(df):
+        return sorted((r.station, r.window_start, r.timestamps, r.raw_text, sorted(r.tokenized_text.items())) for r in df.collect())
+
+    assert plain(publish_documents(spark, f"{root}/records", f"{root}/store")) == plain(want)
+    assert sum(len(r.timestamps) for r in want.collect()) == len(recs)
