@@ -62,6 +62,20 @@ def pair_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
             .where("tile <> tile_2 OR block <= block_2"))
 
 
+def meet_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
+    """The same pairs as :func:`pair_blocks`, for large payloads and tiles with many near ones.
+
+    Tiles are dealt into as many groups as there are shuffle partitions. A block goes once to each
+    group that holds near tiles, not once to every such tile.
+    """
+    groups = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64("tile_2"), F.lit(groups)).alias("group")
+    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns))
+    visits = near.select("tile", "tile_2", group).groupBy("tile", "group").agg(F.collect_set("tile_2").alias("near"))
+    return (blocks.join(visits, "tile").join(other.select("*", group), "group")
+            .where("array_contains(near, tile_2) AND (tile <> tile_2 OR block <= block_2)").drop("group", "near"))
+
+
 def spanning_links(rows: np.ndarray, cols: np.ndarray, n: int) -> np.ndarray:
     """For links rows[i]-cols[i] among n items: the smallest item each one reaches."""
     label = np.arange(n)

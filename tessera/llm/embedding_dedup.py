@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import components, cut_blocks, pair_blocks, spanning_links
+from tessera.llm.blocks import components, cut_blocks, meet_blocks, spanning_links
 from tessera.llm.vectors import vector_rows
 from tessera.session import shared_root
 
@@ -218,7 +218,7 @@ def _links(rows: DataFrame, index: MultiIndex | None, cosine: float) -> DataFram
 
     blocks = cut_blocks(rows.mapInArrow(place, "tile long, node long, payload binary"), 1024).checkpoint()
     near = rows.mapInArrow(visit, "tile long, tile_2 long").distinct()
-    return pair_blocks(blocks, near).mapInArrow(_compare(cosine), "a long, b long, n long")
+    return meet_blocks(blocks, near).mapInArrow(_compare(cosine), "a long, b long, n long")
 
 
 def linked_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
