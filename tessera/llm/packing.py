@@ -47,8 +47,7 @@ class WordIds:
         self._special = [t.content for t in self._whole.get_added_tokens_decoder().values()]
         self._merges = Tokenizer(self._whole.model)
         self._merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._ids: dict[str, bytes] = {}
-        self._run_ids: dict[str, bytes] = {}
+        self._ids: dict[str, bytes] = {}  # of words and of runs: a run by itself is encoded alike
         self._limit = limit
 
     def _words(self, text: str) -> list[str]:
@@ -60,17 +59,18 @@ class WordIds:
         return text.lower().replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words, runs = self._ids, self._run_ids
-        for known in (words, runs):
-            if len(known) > self._limit:  # rare entries make room; frequent ones return at once
-                known.clear()
+        words = self._ids
+        if len(words) > self._limit:  # rare entries make room; frequent ones return at once
+            words.clear()
         split = [self._words(x) for x in texts]
         new = {w: self.RUNS.findall(w) for w in set().union(*split) if w not in words}
-        fresh = [r for r in set().union(*new.values()) if r not in runs]
-        for r, e in zip(fresh, self._merges.encode_batch_fast(fresh, add_special_tokens=False)):
-            runs[r] = pack_ids(e.ids)
+        fresh = [r for r in set().union(*new.values()) if r not in words]
+        for at in range(0, len(fresh), 10_000):
+            some = fresh[at : at + 10_000]
+            for r, e in zip(some, self._merges.encode_batch_fast(some, add_special_tokens=False)):
+                words[r] = pack_ids(e.ids)
         for w, parts in new.items():
-            words[w] = b"".join([runs[r] for r in parts])
+            words[w] = b"".join([words[r] for r in parts])
         return [b"".join(map(words.__getitem__, w)) for w in split]
 
 

@@ -20,6 +20,7 @@ from tessera.llm.text import row_chunks
 from tessera.session import ship_package
 
 BITS = 22
+CHUNK_BYTES = 1 << 19  # of text at a time; its n-grams take a hundred times as much memory
 ORDERS = (3, 4, 5)
 
 
@@ -67,7 +68,8 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, steps: int = 150, ridge: f
     """Fit on each text's set of buckets.
 
     Buckets seen in fewer than five texts, or less than e times as common in one class as in the
-    other, are left out: over a long text their small weights would add up.
+    other, are left out: over a long text their small weights would add up. Empties ``rows``, which
+    take more memory than what is kept of them.
     """
     size = 1 << BITS
     if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
@@ -83,9 +85,14 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, steps: int = 150, ridge: f
     useful[0] = False
     names = np.flatnonzero(useful)
     place = np.cumsum(useful, dtype=np.int32) - 1
-    columns = [place[r[useful[r]]] for r in rows]
+    columns = []
+    rows.reverse()
+    while rows:
+        r = rows.pop()
+        columns.append(place[r[useful[r]]])
+    row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
     column = np.concatenate(columns)
-    row = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
+    del columns, place
     ratio = log_ratio[names]
     weight, bias = np.zeros(len(names)), 0.0
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
@@ -110,7 +117,7 @@ def train(labelled: DataFrame, rows_per_class: int = 2500) -> Model:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_chunks(batch, "text"):
+            for rows in row_chunks(batch, "text", CHUNK_BYTES):
                 orders, bounds = ngram_buckets(pc.fill_null(rows.column("text"), "").to_pylist())
                 sets = [np.unique(np.concatenate([o[a:b] for o in orders])).tobytes()
                         for a, b in zip(bounds[:-1], bounds[1:])]
@@ -125,7 +132,10 @@ def train(labelled: DataFrame, rows_per_class: int = 2500) -> Model:
     # The chosen ids are bounded by the parameter, so they may be sent to every task.
     sample = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").where("toxic IN (0, 1)")
     rows = sample.select("text", "toxic").mapInArrow(run, "toxic int, seen binary").collect()
-    return learn([np.frombuffer(r.seen, np.int32) for r in rows], np.array([r.toxic for r in rows], float))
+    toxic = np.array([r.toxic for r in rows], float)
+    sets = [np.frombuffer(r.seen, np.int32) for r in rows]
+    del rows
+    return learn(sets, toxic)
 
 
 def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
@@ -137,7 +147,7 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_chunks(batch, "text"):
+            for rows in row_chunks(batch, "text", CHUNK_BYTES):
                 found = shared.value.score(pc.fill_null(rows.column("text"), "").to_pylist())
                 yield rows.append_column(column, pa.array(found))
 
