@@ -253,6 +253,40 @@ def sentiment_documents(decoded_valid: DataFrame) -> DataFrame:
                       mean_class(F.col("_total"), F.col("_count")).alias("sentiment"))
 
 
+def hourly_sentiment(decoded_valid: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per station and UTC hour: documents, sentences and the mean class of the sentences.
+
+    A document joins a station's transcripts of one 3-second window, so a sentence may run over
+    several records. Its class is 2 plus the weights of its words, kept within 0 to 4; pieces
+    without a letter are no sentences.
+    """
+    document = ["station", "window_start"]
+    record = F.struct("ts_ms", "partition", "offset", "topic", "transcript")
+    texts = (decoded_valid.withColumn("window_start", F.window("broker_ts", "3 seconds")["start"])
+             .groupBy(*document).agg(F.sort_array(F.collect_list(record)).alias("records"))
+             .select(*document, F.array_join(F.col("records.transcript"), " ").alias("text")))
+    pieces = F.filter(F.split("text", "[.!?]"), lambda s: s.rlike(r"\p{L}"))
+    words = (texts.select(*document, F.posexplode_outer(pieces).alias("position", "sentence"))
+             .select(*document, "position",
+                     F.explode_outer(F.regexp_extract_all("sentence", F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
+             .withColumn("word", F.lower("word")))
+    known = weights.groupBy(F.lower("word").alias("word")).agg(F.sum("weight").alias("weight"))
+    total = F.lit(2) + F.coalesce(F.sum("weight"), F.lit(0))
+    classes = words.join(known, "word", "left").groupBy(*document, "position").agg(
+        F.greatest(F.lit(0), F.least(F.lit(4), total)).alias("class"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600)
+    # A document without sentences has one row without a position.
+    first = F.coalesce("position", F.lit(0)) == 0
+    return classes.groupBy("station", hour.alias("hour_start")).agg(
+        F.count_if(first).alias("n_documents"), F.count("position").alias("n_sentences"),
+        F.avg(F.when(F.col("position").isNotNull(), F.col("class"))).alias("mean_class"))
+
+
+def station_hourly_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, sentences and mean sentence class per station and UTC hour."""
+    return hourly_sentiment(_valid(spark, data_dir), read_table(spark, data_dir, "sentiment_words"))
+
+
 def station_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per station document from its transcripts' sentences."""
     return sentiment_documents(_valid(spark, data_dir))
@@ -281,7 +315,7 @@ r AS (SELECT *, CASE WHEN key IS NULL THEN 'null_key' WHEN NOT coalesce(is_obj,
 SELECT topic, "partition", "offset", key AS station,
        CASE WHEN reject_reason IS NULL THEN CAST(js ->> '$.timestamp' AS BIGINT) END AS ts_ms,
        CASE WHEN reject_reason IS NULL THEN regexp_replace(js ->> '$.transcript', '[''.]', '', 'g') END AS text,
-       reject_reason, broker_ts
+       reject_reason, broker_ts, js ->> '$.transcript' AS transcript
 FROM r
 """
 
@@ -361,3 +395,18 @@ w AS (SELECT station, day, count(DISTINCT word) AS n FROM (SELECT station, day,
 SELECT t.station, t.day, t.n_records, t.n_words, coalesce(w.n, 0) AS n_distinct_words
 FROM t LEFT JOIN w USING (station, day)
 """
+
+STATION_HOURLY_SENTIMENT_SQL = _VALID + r"""
+, d AS (SELECT station, epoch_us(broker_ts) // 3000000 AS w,
+               string_agg(transcript, ' ' ORDER BY ts_ms, "partition", "offset", topic) AS text FROM v GROUP BY ALL),
+s AS (SELECT station, w, unnest(list_filter(regexp_split_to_array(text, '[.!?]'), lambda p: regexp_matches(p, '\p{L}'))) AS sentence
+      FROM d),
+n AS (SELECT row_number() OVER () AS id, * FROM s),
+t AS (SELECT id, sum(weight) AS total FROM (SELECT id, lower(unnest(regexp_extract_all(sentence, '\p{L}+'))) AS word FROM n)
+      JOIN sentiment_words USING (word) GROUP BY id),
+c AS (SELECT station, w // 1200 AS h, count(*) AS n_sentences, avg(greatest(0, least(4, 2 + coalesce(total, 0)))) AS mean_class
+      FROM n LEFT JOIN t USING (id) GROUP BY ALL),
+a AS (SELECT station, w // 1200 AS h, count(*) AS n_documents FROM d GROUP BY ALL)
+SELECT station, make_timestamp(h * 3600000000) AS hour_start, n_documents, coalesce(n_sentences, 0) AS n_sentences, mean_class
+FROM a LEFT JOIN c USING (station, h)
+"""

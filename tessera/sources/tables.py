@@ -62,13 +62,14 @@ ORDERS = _schema(
 PART = _schema(
     ("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), ("p_size", I), ("p_retailprice", D),
 )
+SENTIMENT_WORDS = _schema(("word", S), ("weight", I))
 
 SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS, "films": FILMS, "viewers": VIEWERS, "audio_chunks": AUDIO_CHUNKS,
     "transcripts": TRANSCRIPTS, "receipt_logs": RECEIPT_LOGS, "passengers": PASSENGERS,
     "sightings": SIGHTINGS, "characters": CHARACTERS, "species": SPECIES, "planets": PLANETS,
     "starships": STARSHIPS, "documents": DOCUMENTS, "pages": PAGES, "customer": CUSTOMER,
-    "orders": ORDERS, "part": PART,
+    "orders": ORDERS, "part": PART, "sentiment_words": SENTIMENT_WORDS,
 }
 
 

@@ -14,6 +14,7 @@ CASES = [
     (AU.sliding_window_counts_job, AU.SLIDING_WINDOW_COUNTS_SQL),
     (AU.lone_window_counts_job, AU.LONE_WINDOW_COUNTS_SQL),
     (AU.delivery_audit_job, AU.DELIVERY_AUDIT_SQL),
+    (AU.stream_receipt_gaps_job, AU.STREAM_RECEIPT_GAPS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

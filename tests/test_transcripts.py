@@ -10,6 +10,7 @@ from tests.compare import assert_same
 from tessera.plans import transcripts as TR
 
 CASES = [
+    (TR.station_hourly_sentiment_job, TR.STATION_HOURLY_SENTIMENT_SQL),
     (TR.transcript_decode_job, TR.TRANSCRIPT_DECODE_SQL),
     (TR.transcript_text_stats_job, TR.TRANSCRIPT_TEXT_STATS_SQL),
     (TR.station_term_frequencies_job, TR.STATION_TERM_FREQUENCIES_SQL),
