@@ -18,7 +18,14 @@ from tessera.operators.keyed import load_keyed_ratings, uuid_from
 from tessera.operators.numbering import add_position
 from tessera.operators.relational import flag_names
 from tessera.session import commit_run, run_dir, work_dir
-from tessera.sources.delimited import read_delimited, write_delimited
+from tessera.sources.delimited import (
+    parse_fields,
+    read_delimited,
+    read_lines,
+    read_lookup,
+    read_text_export,
+    write_delimited,
+)
 from tessera.sources.tables import FILMS, GENRES, RATINGS, read_table
 
 RATING_FIELDS = ["user_id", "film_id", "rating", "epoch_s"]
@@ -65,6 +72,58 @@ def parse_whitespace_lines(lines: DataFrame, line: str = "line", keep: Sequence[
     return lines.select(*keep, *cols)
 
 
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL = r"^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?\z"
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
+
+def load_inferred(spark: SparkSession, path: str, table_dir: str, measures: Sequence[str] = ()) -> DataFrame:
+    """Write a CSV export to ``table_dir`` with types inferred from all its values, and describe it.
+
+    A column is 'integer' if its values fit 64 bits, else 'decimal' if all are numbers, else 'text';
+    ``measures`` names columns that may also hold NaN and infinities. Empty fields are NULL and do
+    not decide a type. Returns position, column_name, inferred_type, n_values and n_rows.
+    """
+    texts = read_text_export(spark, path)
+    checks = []
+    for i, name in enumerate(texts.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        number = value.rlike(DECIMAL) | (value.isin(*NOT_FINITE) if name in measures else F.lit(False))
+        checks += [F.count(value).alias(f"n{i}"),
+                   F.bool_and(F.when(value.isNotNull(), value.rlike(INTEGER) & value.try_cast("bigint").isNotNull())).alias(f"i{i}"),
+                   F.bool_and(number).alias(f"d{i}")]
+    found = texts.agg(F.count(F.lit(1)).alias("rows"), *checks).first()
+    kinds = ["integer" if found[f"i{i}"] else "decimal" if found[f"d{i}"] else "text" for i in range(len(texts.columns))]
+    types = {"integer": "bigint", "decimal": "double", "text": "string"}
+    texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(types[k]).alias(c) for c, k in zip(texts.columns, kinds)]) \
+        .write.parquet(table_dir)
+    return spark.createDataFrame(
+        [(i + 1, c, k, found[f"n{i}"], found["rows"]) for i, (c, k) in enumerate(zip(texts.columns, kinds))],
+        "position int, column_name string, inferred_type string, n_values bigint, n_rows bigint")
+
+
+def rated_titles(spark: SparkSession, ratings_path: str, films_path: str, genres_path: str) -> DataFrame:
+    """Every rating line with its film's title, release date and genre names, from three text files.
+
+    Rating lines hold user, film, stars and epoch seconds between tabs. Film lines hold id, title,
+    release date and one flag per genre between '|'. Genre lines name each flag: ``name|position``;
+    other lines there are skipped. Empty and unreadable fields are NULL, and so is everything about a
+    film without a line.
+    """
+    ratings = parse_fields(read_lines(spark, ratings_path), {
+        1: ("user_id", "bigint"), 2: ("film_id", "bigint"), 3: ("rating", "int"), 4: ("rated_at", "epoch_seconds")}, sep="\t")
+    # As many names as a film line has flags, so they become part of the plan.
+    names = read_lookup(spark, genres_path, id_first=False).where("id >= 0").orderBy("id").collect()
+    flags = {4 + g.id: (f"flag_{g.id}", "int") for g in names}
+    films = parse_fields(read_lines(spark, films_path), {
+        1: ("film_id", "bigint"), 2: ("title", "string"), 3: ("release_date", "string"), **flags})
+    films = films.select(
+        "film_id", F.nullif("title", F.lit("")).alias("title"), parse_day_month_year("release_date").alias("release_date"),
+        F.array_compact(F.array(*[F.when(F.col(f"flag_{g.id}") == 1, g.label) for g in names])).cast("array<string>").alias("genres"))
+    return ratings.join(films, "film_id", "left").select(
+        "user_id", "film_id", "title", "release_date", "genres", "rating", "rated_at")
+
+
 def delimited_lines(ratings: DataFrame, sep: str = ",") -> DataFrame:
     """seq and the rating as ``user,film,rating,time`` decimal text, NULL as an empty field."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RATING_FIELDS]
@@ -226,11 +285,11 @@ FILMS_LATIN1_ROUNDTRIP_SQL = "SELECT film_id, " + ", ".join(f"nullif({c}, '') AS
         f"coalesce(regexp_matches(CAST({f.name} AS VARCHAR), '[|\\r\\n]|[^\\x{{00}}-\\x{{FF}}]'), false)"
         for f in FILMS.fields) + ")"
 
-_DMY = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
+DAY_MONTH_YEAR_SQL = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
   THEN try_strptime({c}, '%d-%b-%Y')::DATE END"""
 
-FILM_CATALOGUE_PARSE_SQL = "SELECT film_id, title, " + _DMY.format(c="release_date") + " AS release_date, " + \
-    _DMY.format(c="video_release_date") + " AS video_release_date, CAST(year(" + _DMY.format(c="release_date") + \
+FILM_CATALOGUE_PARSE_SQL = "SELECT film_id, title, " + DAY_MONTH_YEAR_SQL.format(c="release_date") + " AS release_date, " + \
+    DAY_MONTH_YEAR_SQL.format(c="video_release_date") + " AS video_release_date, CAST(year(" + DAY_MONTH_YEAR_SQL.format(c="release_date") + \
     ") AS INTEGER) AS release_year, url, list_filter([" + ", ".join(f"CASE WHEN {g} = 1 THEN '{g}' END" for g in GENRES) + \
     "], lambda x: x IS NOT NULL) AS genres FROM films"
 

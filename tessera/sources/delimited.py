@@ -61,6 +61,20 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
 
 
+EXPORT_TEXT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_text_export(df: DataFrame, path: str) -> None:
+    """CSV files with a header to a new ``path``; quotes are doubled, so any text can be read back."""
+    df.write.csv(path, **EXPORT_TEXT)
+
+
+def read_text_export(spark: SparkSession, path: str) -> DataFrame:
+    """Every field of such files as text, line breaks and outer white space included."""
+    return spark.read.csv(path, multiLine=True, inferSchema=False, **EXPORT_TEXT)
+
+
 def parse_fields(lines: DataFrame, fields: dict[int, tuple[str, str]], sep: str = r"\|",
                  line: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Split each line on ``sep`` and keep chosen 1-based positions, converted without failing.

@@ -8,6 +8,7 @@ from tests.compare import assert_same, spark_rows
 from tessera.plans import catalogue as C
 from tessera.plans import loading as LD
 from tessera.plans import splits as SP
+from tessera.sources.delimited import write_text_export
 
 CASES = [
     (LD.ratings_dedupe_job, LD.RATINGS_DEDUPE_SQL),
@@ -101,3 +102,27 @@ def test_title_transforms_whole_table(spark, sf001, odd):
                 for r in films.collect()}
         got = {r.film_id: (r.upper_title, r.reversed_title) for r in C.title_transforms_job(spark, data).collect()}
         assert got == want
+
+
+def test_inferred_types(spark, tmp_path):
+    rows = [("1", "1.5", "a,\"b\"\\", None, "9223372036854775808", "NaN", "NaN"),
+            ("-20", "2", " x\r\ny ", "", "1", "2e-3", "1"), (None, "", "3", None, None, None, None)]
+    source = spark.createDataFrame(rows, "whole string, part string, words string, none string, big string, m string, t string")
+    write_text_export(source, str(tmp_path / "csv"))
+    report = LD.load_inferred(spark, str(tmp_path / "csv"), str(tmp_path / "table"), ["m"])
+    assert [tuple(r) for r in report.orderBy("position").collect()] == [
+        (1, "whole", "integer", 2, 3), (2, "part", "decimal", 2, 3), (3, "words", "text", 3, 3), (4, "none", "text", 0, 3),
+        (5, "big", "decimal", 2, 3), (6, "m", "decimal", 2, 3), (7, "t", "text", 2, 3)]
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert {r.words for r in table.collect()} == {r[2] for r in rows}
+    assert dict(table.dtypes)["whole"] == "bigint"
+
+
+def test_rated_titles(spark, tmp_path):
+    files = {"ratings": "1\t7\t5\t60\n1\t7\t5\t60\n2\t8\tx\t\n", "films": "7|Ice (1990)|31-Feb-1990|1|0|1\n",
+             "genres": "drama|0\nwar|1\nfantasy|2\na|b|c\n\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    got = LD.rated_titles(spark, *(str(tmp_path / n) for n in files)).drop("rated_at").collect()
+    film = (1, 7, "Ice (1990)", None, ["drama", "fantasy"], 5)
+    assert sorted(map(tuple, got)) == [film, film, (2, 8, None, None, None, None)]
