@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.documents import station_documents
 from tessera.operators.numbering import add_group_rank
 from tessera.operators.segments import SPAN_MS, anchored_segments, distinct_chunks, invalid_key_records, rechunk, with_capture_time
+from tessera.operators.speech import framed, learn_words, sample_decoder, word_recogniser
 from tessera.operators.transcribe import mpeg_frame_decoder, transcribe_segments, unavailable_recogniser
 from tessera.plans.transcripts import decode, encode, valid
 from tessera.session import commit_run, run_dir
@@ -42,16 +43,43 @@ def segment_rechunk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rechunk(anchored_segments(read_table(spark, data_dir, "audio_chunks")))
 
 
-def segment_transcription_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              decoder_factory=mpeg_frame_decoder, recogniser_factory=unavailable_recogniser) -> DataFrame:
-    """Transcribe every closed segment; transcripts and failures (with stage) are written apart."""
+def transcribe_speech(segments: DataFrame, chunks: DataFrame, captions: DataFrame) -> DataFrame:
+    """Words of segments cut from ``framed`` speech records, known from the captioned ones among ``chunks``.
+
+    Segments are dealt to tasks one by one, so a busy topic is not left to one task.
+    """
+    dealt = segments.repartition("topic", "partition", "first_offset")
+    return transcribe_segments(dealt, sample_decoder, word_recogniser(learn_words(chunks, captions)))
+
+
+def publish(spoken: DataFrame) -> DataFrame:
+    """Transcripts as broker records (topic, partition, offset, key, value) of their stations.
+
+    A transcript is known by its audio topic, partition and first offset.
+    """
+    return encode(spoken.select(
+        F.concat(F.lit("transcripts/"), "topic").alias("topic"), "partition", F.col("first_offset").alias("offset"),
+        F.regexp_replace("topic", "_(mp3|pcm)$", "").alias("station"), F.col("start_ms").alias("ts_ms"),
+        F.col("transcript").alias("text")))
+
+
+def segment_transcription_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transcribe every closed segment of recorded speech.
+
+    Transcripts and failures (with stage) are written apart, as are the records quarantined for
+    invalid keys and the transcripts as broker records.
+    """
     out = run_dir(spark, out_dir, "transcription")
-    segments = anchored_segments(read_table(spark, data_dir, "audio_chunks"))
-    result = transcribe_segments(segments, decoder_factory, recogniser_factory)
+    chunks = read_table(spark, data_dir, "speech_chunks")
+    invalid_key_records(chunks).write.parquet(f"{out}/quarantine")
+    segments = anchored_segments(chunks.withColumn("value", framed(F.col("value"))))
+    result = transcribe_speech(segments, chunks, read_table(spark, data_dir, "speech_captions"))
     result.withColumn("failed", F.col("error_stage").isNotNull()) \
-        .write.partitionBy("failed").parquet(out)
+        .write.partitionBy("failed").parquet(f"{out}/segments")
+    written = spark.read.schema(result.schema).parquet(f"{out}/segments")
+    publish(written.where("error_stage IS NULL")).write.parquet(f"{out}/published")
     commit_run(spark, out)
-    return spark.read.parquet(out).drop("failed")
+    return written.drop("error", "failed")
 
 
 def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -61,22 +89,23 @@ def radio_to_documents_job(spark: SparkSession, data_dir: str, out_dir: str | No
     audio records -> closed segments -> transcription -> transcripts published as broker records
     (appended to the captured transcript topic) -> decoded -> per-station documents, with a
     receipt line for every transcript record read. Returns the documents.
+
+    Recorded speech is transcribed with the words of its captions; compressed audio goes through the
+    caller's decode and recognise steps.
     """
     out = run_dir(spark, out_dir, "radio")
-    segments = anchored_segments(read_table(spark, data_dir, "audio_chunks"))
-    segments.write.parquet(f"{out}/segments")
-    heard = transcribe_segments(spark.read.parquet(f"{out}/segments"), decoder_factory, recogniser_factory)
+    audio, speech = read_table(spark, data_dir, "audio_chunks"), read_table(spark, data_dir, "speech_chunks")
+    anchored_segments(audio).write.parquet(f"{out}/segments/kind=audio")
+    anchored_segments(speech.withColumn("value", framed(F.col("value")))).write.parquet(f"{out}/segments/kind=speech")
+    segments = spark.read.parquet(f"{out}/segments")
+    heard = transcribe_segments(segments.where("kind = 'audio'"), decoder_factory, recogniser_factory).unionByName(
+        transcribe_speech(segments.where("kind = 'speech'"), speech, read_table(spark, data_dir, "speech_captions")))
     heard.write.parquet(f"{out}/transcription")
-    spoken = spark.read.parquet(f"{out}/transcription").where(F.col("error_stage").isNull())
-    # A transcript is known by its audio topic, partition and first offset, and arrives when the
-    # segment's last record did.
-    published = encode(spoken.select(
-        F.concat(F.lit("transcripts/"), "topic").alias("topic"), "partition", F.col("first_offset").alias("offset"),
-        F.regexp_replace("topic", "_mp3$", "").alias("station"), F.col("start_ms").alias("ts_ms"),
-        F.col("transcript").alias("text")))
-    arrived = distinct_chunks(read_table(spark, data_dir, "audio_chunks")).select(
+    published = publish(spark.read.parquet(f"{out}/transcription").where(F.col("error_stage").isNull()))
+    # A transcript arrives when the segment's last record did.
+    arrived = distinct_chunks(audio.unionByName(speech)).select(
         "topic", "partition", F.col("offset").alias("last_offset"), "broker_ts")
-    ends = spark.read.parquet(f"{out}/segments").join(arrived, ["topic", "partition", "last_offset"]).select(
+    ends = segments.join(arrived, ["topic", "partition", "last_offset"]).select(
         F.concat(F.lit("transcripts/"), "topic").alias("topic"), "partition", F.col("first_offset").alias("offset"), "broker_ts")
     new_records = published.join(ends, ["topic", "partition", "offset"]).select(
         "topic", "partition", "offset", F.decode("key", "UTF-8").alias("key"), "value", "broker_ts")

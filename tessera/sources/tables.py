@@ -62,6 +62,7 @@ ORDERS = _schema(
 PART = _schema(
     ("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), ("p_size", I), ("p_retailprice", D),
 )
+SPEECH_CAPTIONS = _schema(("caption_id", L), ("topic", S), ("partition", I), ("first_offset", L), ("last_offset", L), ("caption", S))
 SENTIMENT_WORDS = _schema(("word", S), ("weight", I))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -70,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sightings": SIGHTINGS, "characters": CHARACTERS, "species": SPECIES, "planets": PLANETS,
     "starships": STARSHIPS, "documents": DOCUMENTS, "pages": PAGES, "customer": CUSTOMER,
     "orders": ORDERS, "part": PART, "sentiment_words": SENTIMENT_WORDS,
+    "speech_chunks": AUDIO_CHUNKS, "speech_captions": SPEECH_CAPTIONS,
 }
 
 
