@@ -1,7 +1,9 @@
-"""Scores texts with an interpolated modified Kneser-Ney model of word pairs, counted in Spark.
+"""Scores texts with an interpolated modified Kneser-Ney model of word triples, counted in Spark.
 
-Tasks count word pairs and send them, by first word, to the parts of the model. A part is a few sorted
-arrays of hashes in the shared folder. Scoring tasks map those files into memory and look up their
+Tasks count word triples and send them, by their first two words, to the parts of the model. Each part
+tells the parts of the word pairs how many different words stand before a pair, and those tell the parts
+of the single words how many stand before a word. A text's first word has only the start before it, so it
+counts as a pair, as often as it occurs. A part is a few sorted arrays of hashes in the shared folder. Scoring tasks map those files into memory and look up their
 texts' words, so the model is never loaded whole and never passes the driver.
 """
 
@@ -23,8 +25,9 @@ from tessera.session import ship_package, work_dir
 
 KEY_BITS = 56  # hashes travel as seven bytes
 PARTS = 256
-START, END = np.uint64(1), np.uint64(2)
+NONE, START, END = np.uint64(0), np.uint64(1), np.uint64(2)
 ROWS = "part int, a binary, sizes binary, b binary, counts binary"
+TRIPLES = "part int, first binary, second binary, sizes binary, word binary, counts binary"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +48,13 @@ def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before
 
 
+def earlier(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word two before each word; none for a text's first word."""
+    out = pairs(before, bounds)
+    out[bounds[:-1]] = NONE
+    return out
+
+
 def _short(keys: np.ndarray) -> bytes:
     return np.ascontiguousarray(keys.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
 
@@ -60,48 +70,82 @@ def _heads(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))[: len(keys[0])])
 
 
-def _by_part(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _parts(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Each part that has some of the sorted keys, with where they begin and end."""
+    cuts = np.searchsorted(keys, np.arange(PARTS, dtype=np.uint64) << np.uint64(bits - 8)).tolist() + [len(keys)]
+    return [(part, i, j) for part, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = [pa.int32(), *[pa.binary()] * (len(names) - 1)]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names)
+
+
+def _by_part(a: np.ndarray, b: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     """Rows for the model's parts from counts of pairs sorted by (a, b)."""
-    cuts = np.searchsorted(a, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(KEY_BITS - 8)).tolist()
     rows = []
-    for part, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if j > i:
-            heads = _heads(a[i:j])
-            rows.append((part, _short(a[i:j][heads]), np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
-                         _short(b[i:j]), counts[i:j].astype("<u4").tobytes()))
-    kinds = [pa.int32(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
-                                      ["part", "a", "sizes", "b", "counts"])
+    for part, i, j in _parts(a, KEY_BITS):
+        heads = _heads(a[i:j])
+        rows.append((part, _short(a[i:j][heads]), np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
+                     _short(b[i:j]), *(x[i:j].astype("<u4").tobytes() for x in (counts, *more.values()))))
+    return _batch(rows, ["part", "a", "sizes", "b", "counts", *more])
 
 
-def _summed(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _summed(a: np.ndarray, b: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     heads = _heads(a, b)
-    return a[heads], b[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
+    return a[heads], b[heads], *(np.add.reduceat(c[order], heads) for c in counts)
+
+
+def _summed_triples(first: np.ndarray, second: np.ndarray, word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The triples' contexts, their words and their summed counts, sorted by context and word.
+
+    First words of texts are each their own context, so that they are spread over the parts.
+    """
+    context = np.where(first == NONE, mix(word), _pair_key(first, second))
+    order = np.lexsort((word, context))
+    heads = _heads(context[order], word[order])
+    kept = order[heads]
+    return context[kept], first[kept], second[kept], word[kept], np.add.reduceat(counts[order], heads)
+
+
+def _triples_by_part(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
+    context, first, second, word, counts = _summed_triples(first, second, word, np.ones(len(word), np.int64))
+    rows = []
+    for part, i, j in _parts(context, 64):
+        heads = _heads(context[i:j])
+        rows.append((part, _short(first[i:j][heads]), _short(second[i:j][heads]), np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
+                     _short(word[i:j]), counts[i:j].astype("<u4").tobytes()))
+    return _batch(rows, ["part", "first", "second", "sizes", "word", "counts"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for rows in row_chunks(batch, "text"):
             words, bounds = tokens(rows.column("text"))
-            held.append((pairs(words, bounds), words))
-            if sum(len(w) for _, w in held) > 3_000_000:
-                a, b = (np.concatenate(x) for x in zip(*held))
+            before = pairs(words, bounds)
+            held.append((earlier(before, bounds), before, words))
+            if sum(len(x[0]) for x in held) > 3_000_000:
+                triples = [np.concatenate(x) for x in zip(*held)]
                 held.clear()
-                yield _by_part(*_summed(a, b, np.ones(len(a), np.int64)))
+                yield _triples_by_part(*triples)
     if held:
-        a, b = (np.concatenate(x) for x in zip(*held))
-        yield _by_part(*_summed(a, b, np.ones(len(a), np.int64)))
+        yield _triples_by_part(*(np.concatenate(x) for x in zip(*held)))
+
+
+def _numbers(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column(name)]).astype(np.int64)
 
 
-def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs of one part with their summed counts."""
-    a = np.concatenate([np.repeat(_keys(k.as_py()), np.frombuffer(n.as_py(), np.uint32))
-                        for k, n in zip(table.column("a"), table.column("sizes"))])
-    b = np.concatenate([_keys(k.as_py()) for k in table.column("b")])
-    return a, b, np.concatenate([np.frombuffer(c.as_py(), "<u4").astype(np.int64) for c in table.column("counts")])
+def _words(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([_keys(k.as_py()) for k in table.column(name)])
+
+
+def _read(table: pa.Table, *more: str) -> tuple[np.ndarray, ...]:
+    """All pairs of one part with their counts."""
+    return np.repeat(_words(table, "a"), _numbers(table, "sizes")), _words(table, "b"), *(_numbers(table, x) for x in ("counts", *more))
 
 
 def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
@@ -124,25 +168,55 @@ def _fours(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
+def _following(counts: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What follows each context: the sum of its counts, and how many of them are 1, 2 and more."""
+    classes = np.minimum(counts, 3)
+    after = np.stack([np.add.reduceat((classes == c).astype(np.int64), heads) for c in (1, 2, 3)], 1)
+    return np.add.reduceat(counts, heads), after
+
+
+def _store_triples(folder: str):
+    """Save one part's triple counts and what follows each two words; pass on how many words precede each pair."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sizes = _numbers(table, "sizes")
+        context, first, second, word, counts = _summed_triples(
+            *(np.repeat(_words(table, x), sizes) for x in ("first", "second")), _words(table, "word"), _numbers(table, "counts"))
+        full = first != NONE
+        contexts, number = context[full], counts[full]
+        heads = _heads(contexts)
+        total, after = _following(number, heads)
+        key = _pair_key(contexts, word[full])
+        order = np.argsort(key)
+        once = number[order] == 1
+        lone = total == 1  # most contexts occur once, and need no numbers
+        _save(folder, f"triples{table.column('part')[0].as_py()}", once=key[order][once], more=key[order][~once],
+              counts=number[order][~once].astype(np.uint32), lone=contexts[heads][lone], first=contexts[heads][~lone],
+              total=total[~lone].astype(np.uint32), after=after[~lone].astype(np.uint32), fours=np.array(_fours(number)))
+        a, b, preceding, occurrences = _summed(second, word, np.where(full, 1, counts), counts)
+        return pa.Table.from_batches([_by_part(a, b, preceding, occurrences=occurrences)])
+
+    return run
+
+
 def _store_pairs(folder: str):
     """Save one part's pair counts and what follows each first word; pass on what precedes each second."""
 
     def run(table: pa.Table) -> pa.Table:
-        a, b, counts = _summed(*_read(table))
+        a, b, counts, occurrences = _summed(*_read(table, "occurrences"))
         part = table.column("part")[0].as_py()
         heads = _heads(a)
-        classes = np.minimum(counts, 3)
-        after = np.stack([np.add.reduceat((classes == c).astype(np.int64), heads) for c in (1, 2, 3)], 1)
+        total, after = _following(counts, heads)
         key = _pair_key(a, b)
         order = np.argsort(key)
         once = counts[order] == 1
         _save(folder, f"pairs{part}", once=key[order][once], more=key[order][~once],
               counts=counts[order][~once].astype(np.uint32), first=a[heads],
-              total=np.add.reduceat(counts, heads).astype(np.uint32), after=after.astype(np.uint32))
+              total=total.astype(np.uint32), after=after.astype(np.uint32))
         order = np.argsort(b, kind="stable")
         b = b[order]
         heads = _heads(b)
-        words, contexts, total = b[heads], np.diff(np.append(heads, len(b))), np.add.reduceat(counts[order], heads)
+        words, contexts, total = b[heads], np.diff(np.append(heads, len(b))), np.add.reduceat(occurrences[order], heads)
         out = _by_part(words, contexts.astype(np.uint64), total)
         fours = pa.array([_fours(counts)] * out.num_rows, pa.list_(pa.int64()))
         return pa.Table.from_batches([out.append_column("fours", fours).append_column("source", pa.array([part] * out.num_rows, pa.int32()))])
@@ -213,6 +287,23 @@ class Model:
                 out[k][i:j] = found * (hit if found.ndim == 1 else hit[:, None])
         return [np.zeros((len(key), 3) if v == "after" else len(key), np.int64) if x is None else x for x, v in zip(out, values)]
 
+    def _triple_scores(self, first: np.ndarray, before: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Each word's probability after the two before it, given its probability after one."""
+        context, at = np.unique(_pair_key(first, before), return_inverse=True)
+        part = (context >> np.uint64(56)).astype(np.int64)
+        total, after = self._find("triples", part, context, "first", "total", "after")
+        lone, = self._find("triples", part, context, "lone", "lone")
+        total, after[:, 0] = total + lone, after[:, 0] + lone
+        key = _pair_key(context[at], words)
+        order = np.lexsort((key, part[at]))
+        one, = self._find("triples", part[at][order], key[order], "once", "once")
+        more, = self._find("triples", part[at][order], key[order], "more", "counts")
+        seen = np.zeros(len(words), np.int64)
+        seen[order] = one + more
+        taken = discounts(np.sum([x for name, x in _mapped(self.folder).items() if name.endswith("-fours")] or [[0] * 4], axis=0).tolist())
+        share = seen - taken[np.minimum(seen, 3)] + (after @ taken[1:])[at] * lower
+        return np.where((total[at] > 0) & (first != NONE), share / np.maximum(total[at], 1), lower)
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and the log10 probabilities of the baseline and the model."""
         bounds, count, base, model = self.token_scores(texts)
@@ -240,12 +331,13 @@ class Model:
         seen[order] = one + more
         share = (seen - self.pair_discount[np.minimum(seen, 3)] + (after @ self.pair_discount[1:])[prev] * low[word])
         model = np.where(total[prev] > 0, share / np.maximum(total[prev], 1), low[word])
+        model = self._triple_scores(earlier(before, bounds), before, words, model)
         base = (count[word] + 1) / (self.tokens + self.words + 1)
         return bounds, count[word], base, model
 
 
 def train(docs: DataFrame) -> Model:
-    """Count all word pairs of the texts. A null text has only its end token."""
+    """Count all word triples of the texts. A null text has only its end token."""
     spark = docs.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "language-model")
@@ -253,7 +345,8 @@ def train(docs: DataFrame) -> Model:
     folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
-    counted = docs.select("text").mapInArrow(_count, ROWS)
+    triples = docs.select("text").mapInArrow(_count, TRIPLES)
+    counted = triples.groupBy("part").applyInArrow(_store_triples(folder), f"{ROWS}, occurrences binary")
     words = (counted.groupBy("part").applyInArrow(_store_pairs(folder), f"{ROWS}, fours array<long>, source int").checkpoint())
     fours = words.groupBy("source").agg(F.first("fours").alias("fours")).collect()  # at most 256 rows
     totals = words.drop("fours", "source").groupBy("part").applyInArrow(_store_words(folder), "totals array<long>").collect()

@@ -52,6 +52,15 @@ def test_counts_and_held_out_scores(spark):
         assert chance[at].sum() == pytest.approx(1)
 
 
+def test_two_words_of_context(spark):
+    """Made-up phrases: the word after "x" depends on the word before it."""
+    texts = ["a x b", "c x d"] * 20 + [f"{w} {v}" for w in "efgh" for v in "ijkl"]
+    model = train(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA).repartition(3))
+    bounds, _, _, chance = model.token_scores(pa.array(["a x b", "a x d", "c x d", "c x b"]))
+    right, wrong, also_right, also_wrong = chance[bounds[:-1] + 2]
+    assert min(right, also_right) > 5 * max(wrong, also_wrong) > 0
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = train(none)
