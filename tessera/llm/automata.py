@@ -99,7 +99,7 @@ def _find_known(texts: pa.Array, doc: np.ndarray, length: int) -> tuple[np.ndarr
     return rows[:, 0], rows[:, 1], rows[:, 2]
 
 
-def _words(texts: pa.Array, length: int):
+def _words(texts: pa.Array, length: int, common: np.ndarray | None = None):
     flat, bounds = flat_bytes(texts)
     starts, ends, first = word_bounds(flat, bounds)
     span = min(5, length)
@@ -109,7 +109,7 @@ def _words(texts: pa.Array, length: int):
         hashes = mix(hashes) + words[i : i + len(hashes)]
     data = flat.tobytes()
     starts, ends = starts.tolist(), ends.tolist()
-    return (window_runs(mix(hashes), first, span, length, longest=32), first,
+    return (window_runs(mix(hashes), first, span, length, longest=32, common=common), first,
             lambda a, b: b" ".join(data[starts[a] : ends[b - 1]].split()))
 
 

@@ -21,7 +21,7 @@ from tessera.llm.text import flat_bytes, mix
 from tessera.llm.windows import Runs, gather_spans, merged, spans_repeated_before, window_runs
 
 
-def _byte_runs(texts: pa.Array, length: int) -> Runs:
+def _byte_runs(texts: pa.Array, length: int, common: np.ndarray | None = None) -> Runs:
     flat, bounds = flat_bytes(texts)
     span = 24 if length >= 32 else 8
     if len(flat) < length:
@@ -31,7 +31,7 @@ def _byte_runs(texts: pa.Array, length: int) -> Runs:
     for at in range(8, span, 8):
         hashes ^= hashes >> np.uint64(29)
         hashes = (hashes + word[at : at + len(hashes)]) * np.uint64(0xBF58476D1CE4E5B9)
-    return window_runs(mix(hashes), bounds, span, length)
+    return window_runs(mix(hashes), bounds, span, length, common=common)
 
 
 def suffix_array(flat: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +122,10 @@ def _find_repeats(texts: pa.Array, doc: np.ndarray, length: int) -> tuple[np.nda
     return piece[hit], first, first + np.array(depth, np.int64)
 
 
-def _bytes(texts: pa.Array, length: int):
+def _bytes(texts: pa.Array, length: int, common: np.ndarray | None = None):
     flat, bounds = flat_bytes(texts)
     data = flat.tobytes()
-    return _byte_runs(texts, length), bounds, lambda first, stop: data[first:stop]
+    return _byte_runs(texts, length, common), bounds, lambda first, stop: data[first:stop]
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:

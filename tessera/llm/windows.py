@@ -4,6 +4,9 @@ Each window of fixed length is represented by the smallest hash inside it. Equal
 smallest hashes, and neighbouring windows mostly share theirs, so a text falls into runs of windows
 with one hash. A first pass counts those hashes over the whole corpus; only runs whose hash occurs
 elsewhere are worth comparing, and runs of one hash are compared in one place.
+
+A phrase shorter than a window can give its hash to windows of very many texts that differ otherwise.
+Windows with such a common hash are represented by a hash of all they hold instead, each by itself.
 """
 
 from __future__ import annotations
@@ -48,10 +51,12 @@ class Runs:
         return Runs(self.first[keep], self.last[keep], self.row[keep], self.key[keep])
 
 
-def window_runs(hashes: np.ndarray, bounds: np.ndarray, span: int, length: int, longest: int = 64) -> Runs:
+def window_runs(hashes: np.ndarray, bounds: np.ndarray, span: int, length: int, longest: int = 64,
+                common: np.ndarray | None = None) -> Runs:
     """Runs over texts of items between ``bounds``; hashes[i] covers items i to i + span - 1.
 
     Windows have ``length`` items and stay inside one text. No run has more than ``longest`` windows.
+    Windows whose hash is among the ``common`` ones make a run and a hash of their own.
     """
     long = np.flatnonzero(np.diff(bounds) >= length)
     if not len(long):
@@ -65,6 +70,16 @@ def window_runs(hashes: np.ndarray, bounds: np.ndarray, span: int, length: int,
     inside = np.cumsum(change[:-1], dtype=np.int8) > 0
     new = inside.copy()
     new[1:] &= (low[1:] != low[:-1]) | ~inside[:-1]
+    key = mix(low)
+    if common is not None and len(common):
+        first = np.flatnonzero(new)
+        alone = inside & np.isin(_short_key(key[first]), common)[np.maximum(np.cumsum(new) - 1, 0)]
+        new |= alone
+        at = np.flatnonzero(alone)
+        whole = np.zeros(len(at), np.uint64)
+        for step in [*range(0, length - span, span), length - span]:
+            whole = mix(whole + hashes[at + step])
+        key[at] = whole
     first = np.flatnonzero(new)
     row = long[np.searchsorted(begin, first, "right") - 1]
     last = np.minimum(np.append(first[1:], len(low)), bounds[row + 1] - length + 1)
@@ -74,11 +89,17 @@ def window_runs(hashes: np.ndarray, bounds: np.ndarray, span: int, length: int,
         first, row, stop = (np.repeat(x, pieces) for x in (first, row, last))
         first = first + part * longest
         last = np.minimum(first + longest, stop)
-    return Runs(first, last, row, mix(low[first]))
+    return Runs(first, last, row, key[first])
+
+
+def _short_key(keys: np.ndarray) -> np.ndarray:
+    """The bits by which hashes are counted."""
+    return keys >> np.uint64(24)
 
 
-def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs]) -> tuple[Broadcast, int]:
-    """A filter of the hashes that occur more than once, and about how many runs have one.
+def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int) -> tuple[Broadcast, int, np.ndarray]:
+    """A filter of the hashes that occur more than once, about how many runs have one, and the hashes
+    (as ``_short_key``) of more than ``often`` runs.
 
     Some other hashes pass the filter too; that costs time, never a match.
     """
@@ -89,12 +110,18 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs]) -> tuple[B
 
         def parts() -> pa.RecordBatch:
             keys = np.sort(np.concatenate(held))
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            times = np.diff(np.append(heads, len(keys)))
+            many, more = keys[heads[times > 2]], times[times > 2] - 2  # two of each are sent as they are
             keys = keys[np.append(True, keys[1:] != keys[:-1]) | np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]
-            cuts = np.searchsorted(keys, np.arange(PARTS, dtype=np.uint64) << np.uint64(56)).tolist() + [len(keys)]
-            low = (keys >> np.uint64(24)).astype(np.uint32)
-            rows = [(p, low[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "keys"])
+            edges = np.arange(PARTS, dtype=np.uint64) << np.uint64(56)
+            cuts, turns = ([*np.searchsorted(x, edges).tolist(), len(x)] for x in (keys, many))
+            low, many, more = _short_key(keys).astype(np.uint32), _short_key(many).astype(np.uint32), more.astype(np.uint32)
+            rows = [(p, low[a:b].tobytes(), many[c:d].tobytes(), more[c:d].tobytes())
+                    for p, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], turns[:-1], turns[1:])) if b > a]
+            kinds = [pa.int32(), *[pa.binary()] * 3]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
+                                              ["part", "keys", "many", "more"])
 
         for batch in batches:
             for rows in row_chunks(batch, "text"):
@@ -106,19 +133,25 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs]) -> tuple[B
             yield parts()
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("keys")]))
+        keys, many, more = (np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column(c)])
+                            for c in ("keys", "many", "more"))
+        keys = np.sort(keys)
+        names, at = np.unique(many, return_inverse=True)
+        times = np.bincount(at, more, len(names)) + np.searchsorted(keys, names, "right") - np.searchsorted(keys, names)
         twice = keys[1:][keys[1:] == keys[:-1]]
         bits = np.zeros(1 << PART_BITS, bool)
         bits[twice >> np.uint32(32 - PART_BITS)] = True
         return pa.table({"part": table.column("part")[:1], "bits": [np.packbits(bits).tobytes()],
-                         "runs": [2 * len(twice)]})
+                         "runs": [2 * len(twice)], "common": [names[times > often].tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count, "part int, keys binary")
-    rows = counted.groupBy("part").applyInArrow(repeated, "part int, bits binary, runs long").collect()
+    counted = docs.select("text").mapInArrow(count, "part int, keys binary, many binary, more binary")
+    rows = counted.groupBy("part").applyInArrow(repeated, "part int, bits binary, runs long, common binary").collect()
     bits = np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8)
     for r in rows:  # at most 256 rows of 64 KB
         bits[r.part] = np.frombuffer(r.bits, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits.ravel()), sum(r.runs for r in rows)
+    common = [np.frombuffer(r.common, np.uint32).astype(np.uint64) | np.uint64(r.part << 32) for r in rows]
+    return (docs.sparkSession.sparkContext.broadcast(bits.ravel()), sum(r.runs for r in rows),
+            np.concatenate([np.zeros(0, np.uint64), *common]))
 
 
 def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -134,7 +167,7 @@ SPANS = "doc_id bigint, text_key bigint, first bigint, stop bigint"
 def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: Callable, shard_runs: int) -> DataFrame:
     """Spans (doc_id, text_key, first, stop) of the items whose windows a smaller document holds too.
 
-    ``items(texts, length)`` gives the runs of windows, each text's bounds in items, and a function
+    ``items(texts, length, common)`` gives the runs of windows, each text's bounds in items, and a function
     that returns the content of a stretch of items as bytes. ``find(contents, documents, length)``
     compares the distinct stretches of one shard. Equal stretches are settled without it: where they
     are read, so that a common passage reaches its shard once per chunk of text, and in the shard.
@@ -143,13 +176,15 @@ def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: C
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where(
         "doc_id IS NOT NULL")
-    bits, runs = shared_keys(docs, lambda texts: items(texts, length)[0])
+    bits, runs, common = shared_keys(docs, lambda texts: items(texts, length, None)[0], shard_runs)
+    if len(common):  # at most one for each shard
+        bits, runs, _ = shared_keys(docs, lambda texts: items(texts, length, common)[0], shard_runs)
     shards = max(1, runs // shard_runs)
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_chunks(batch, "text"):
-                found, bounds, content = items(rows.column("text"), length)
+                found, bounds, content = items(rows.column("text"), length, common)
                 found = found.take(passes(bits.value, found.key))
                 doc = rows.column("doc_id").to_numpy()[found.row]
                 first, stop, ids = found.first.tolist(), (found.last + length - 1).tolist(), doc.tolist()
