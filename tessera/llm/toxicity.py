@@ -34,7 +34,7 @@ def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     rolled = chars.copy()
     for n in range(2, max(ORDERS) + 1):
         rolled *= np.uint32(0x01000193)
-        rolled[: len(chars) - n + 1] += chars[n - 1 :]
+        rolled[: max(0, len(chars) - n + 1)] += chars[n - 1 :]
         if n in ORDERS:
             mixed = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * n)
             buckets = (mixed >> np.uint32(32 - BITS)).astype(np.int32)

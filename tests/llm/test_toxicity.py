@@ -46,6 +46,13 @@ def test_no_labels_and_no_documents(spark):
     assert 0 <= model.score(["", "ab", "abc"])[0] <= 1
 
 
+def test_a_single_short_text(spark):
+    model = train(spark.createDataFrame([], SCHEMA).selectExpr("doc_id", "text", "1 AS toxic"))
+    for text in ("", "a", "ab", "abc", "abcd"):
+        rows = score(spark.createDataFrame([(1, text, "", "")], SCHEMA), model).collect()
+        assert len(rows) == 1 and 0 <= rows[0].toxicity <= 1
+
+
 def test_ngrams_stay_inside_their_text():
     together, bounds = ngram_buckets(["abcdef", "", "xy", "ABCdef"])
     alone, _ = ngram_buckets(["abcdef"])
