@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import os
 import struct
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +33,7 @@ class WordIds:
 
     Such a tokenizer splits a text into runs of letters, single digits and runs of other marks, and
     encodes each by itself. So every distinct run is encoded once, and every distinct word looked up.
+    Words with characters outside ASCII go to the tokenizer whole: it alone knows how it classes them.
     """
 
     #: How the vocabulary's tokenizer splits a text.
@@ -54,25 +54,27 @@ class WordIds:
         if any(t in text for t in self._special):  # these stand outside the usual rules
             self._ids[text] = pack_ids(self._whole.encode(text, add_special_tokens=False).ids)
             return [text]
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-        return text.lower().replace("\n", " ").split(" ")
+        return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = self._ids
         if len(words) > self._limit:  # rare entries make room; frequent ones return at once
             words.clear()
         split = [self._words(x) for x in texts]
-        new = {w: self.RUNS.findall(w) for w in set().union(*split) if w not in words}
-        fresh = [r for r in set().union(*new.values()) if r not in words]
-        for at in range(0, len(fresh), 10_000):
-            some = fresh[at : at + 10_000]
-            for r, e in zip(some, self._merges.encode_batch_fast(some, add_special_tokens=False)):
-                words[r] = pack_ids(e.ids)
+        unseen = [w for w in set().union(*split) if w not in words]
+        self._encode(self._whole, [w for w in unseen if not w.isascii()])
+        new = {w: self.RUNS.findall(w.lower()) for w in unseen if w.isascii()}
+        self._encode(self._merges, [r for r in set().union(*new.values()) if r not in words])
         for w, parts in new.items():
             words[w] = b"".join([words[r] for r in parts])
         return [b"".join(map(words.__getitem__, w)) for w in split]
 
+    def _encode(self, tokenizer, texts: list[str]) -> None:
+        for at in range(0, len(texts), 10_000):
+            some = texts[at : at + 10_000]
+            for t, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._ids[t] = pack_ids(e.ids)
+
 
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as unsigned little-endian 32-bit integers."""
