@@ -75,6 +75,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """(number, committed) for every ``v<number>`` folder under ``table_dir``."""
     fs, root = _fs(spark, table_dir)
