@@ -5,31 +5,33 @@ capture time; the first later record whose capture time is at least ``span_ms``
 joins and closes it; the next record opens the next segment. Late records simply join. An
 unclosed tail is withheld.
 
-Each boundary depends on the previous one, so the cut is a sequential scan per key. The batch
-form hash-partitions by key and sorts by offset inside partitions, then streams each partition's
-Arrow batches through :func:`cut` while carrying only the open segment between batches, so
-memory stays bounded by one segment whatever the size of a key. The search for a closing record
-is vectorised (doubling windows over the capture-time array), so Python iterates once per
-segment, not once per record. The streaming form keeps the same open segment in state.
+Each boundary depends on the previous one. The batch form works on blocks of neighbouring offsets all
+the same: :mod:`tessera.operators.crossings` tells what each block does to a segment that reaches it, so
+the segment open before every block is known before any is cut. Segments longer than a block are put
+together from their pieces. No task holds more than one block or one segment. The streaming form keeps
+the open segment in state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import ship_package
+from tessera.operators.crossings import NONE_OPEN, Crossing, cross, crossing, join
+from tessera.session import shared_root, ship_package
 
 SPAN_MS = 30_000
 CHUNK_BYTES = 1024
+BLOCK_OFFSETS = 1 << 15
+FAN_IN = 64
 KEY_DIGITS = r"^[0-9]{1,18}\z"
 PARTITION_KEY = ["topic", "partition"]
 
+PIECES = "topic string, partition int, first_offset bigint, start_ms bigint, block bigint, last_offset bigint, " \
+         "n_chunks int, closed boolean, payload binary"
 SEGMENT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("first_offset", T.LongType()), T.StructField("last_offset", T.LongType()),
@@ -73,36 +75,6 @@ def segment_rows(topic: str, partition: int, frame: pd.DataFrame, span_ms: int)
     return rows, rest
 
 
-def _rows_frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=SEGMENT_SCHEMA.fieldNames())
-
-
-def tail_row(topic: str, partition: int, frame: pd.DataFrame) -> tuple:
-    """The unclosed tail of an offset-ordered frame as one segment row."""
-    payload = b"".join(bytes(v) for v in frame["value"].tolist())
-    return (topic, int(partition), int(frame["offset"].iat[0]), int(frame["offset"].iat[-1]),
-            int(frame["capture_ms"].iat[0]), len(frame), len(payload), payload)
-
-
-def _segment_partition(span_ms: int, flush: bool = False):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, tail = None, None
-        for pdf in batches:
-            for (topic, part), grp in pdf.groupby(PARTITION_KEY, sort=False):
-                if (topic, part) != key:
-                    if flush and tail is not None and len(tail):
-                        yield _rows_frame([tail_row(key[0], key[1], tail)])
-                    key, tail = (topic, part), None
-                frame = grp if tail is None else pd.concat([tail, grp], ignore_index=True)
-                rows, rest = segment_rows(topic, part, frame.reset_index(drop=True), span_ms)
-                tail = frame.iloc[rest:].reset_index(drop=True)
-                if rows:
-                    yield _rows_frame(rows)
-        if flush and tail is not None and len(tail):
-            yield _rows_frame([tail_row(key[0], key[1], tail)])
-    return run
-
-
 def with_capture_time(chunks: DataFrame) -> DataFrame:
     """Adds ``capture_ms`` from a key of 1 to 18 ASCII digits, and ``key_valid``."""
     ok = F.coalesce(F.col("key").rlike(KEY_DIGITS), F.lit(False))
@@ -114,44 +86,92 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.dropDuplicates(["topic", "partition", "offset"])
 
 
-def sequential_segments(valid: DataFrame, span_ms: int = SPAN_MS, flush: bool = False) -> DataFrame:
-    """The sequential cut: one task streams each key's records in offset order."""
-    ship_package(valid.sparkSession)
-    ordered = (valid.select("topic", "partition", "offset", "capture_ms", "value")
-               .repartition(*PARTITION_KEY).sortWithinPartitions(*PARTITION_KEY, "offset"))
-    return ordered.mapInPandas(_segment_partition(span_ms, flush), SEGMENT_SCHEMA)
+def _open_before(records: DataFrame, span_ms: int) -> DataFrame:
+    """Per block of records, the segment that is open before it: the time it waits for and its first offset.
 
+    Blocks are crossed side by side. Neighbouring crossings are joined, ``FAN_IN`` at a time, until every
+    key has one; what is open is then handed down again, from the joined crossings to their parts.
+    """
+    shared_root(records.sparkSession)
+    block = [*PARTITION_KEY, "block"]
+    latest = records.groupBy(*block).agg(F.max("capture_ms").alias("latest"))
+    before = F.max("latest").over(Window.partitionBy(*PARTITION_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    latest = latest.select(*block, before.alias("before"))  # one row per block
+
+    def cross_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("offset")
+        before = pdf["before"].iat[0]
+        over = crossing(pdf["capture_ms"].to_numpy(), pdf["offset"].to_numpy(), span_ms, None if pd.isna(before) else int(before))
+        return pd.DataFrame([(*pdf[block].iloc[0], *over)], columns=[*block, *Crossing._fields])
+
+    def join_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+        over = join(Crossing(*c) for c in pdf.sort_values("block")[[*Crossing._fields]].itertuples(index=False))
+        return pd.DataFrame([(*pdf[[*PARTITION_KEY, "group"]].iloc[0], *over)], columns=[*block, *Crossing._fields])
+
+    def hand_down(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        wait, anchor = pdf[["wait", "anchor"]].iloc[0]
+        rows = []
+        for row in pdf[[*block, *Crossing._fields]].itertuples(index=False):
+            rows.append((*row[:3], wait, anchor))
+            (wait,), (anchor,) = cross(Crossing(*row[3:]), np.array([wait]), np.array([anchor]))
+        return pd.DataFrame(rows, columns=[*block, "wait", "anchor"])
+
+    keys = "topic string, partition int, block bigint"
+    crossings = f"{keys}, breaks array<bigint>, waits array<bigint>, anchors array<bigint>"
+    levels = [records.join(latest, block).groupBy(*block).applyInPandas(cross_block, crossings).checkpoint()]
+    group = F.floor(F.col("block") / FAN_IN).alias("group")
+    while (levels[-1].groupBy(*PARTITION_KEY).count().agg(F.max("count")).first()[0] or 0) > 1:
+        levels.append(levels[-1].select("*", group).groupBy(*PARTITION_KEY, "group").applyInPandas(join_blocks, crossings).checkpoint())
+    opened = levels.pop().select(*block, F.lit(NONE_OPEN).alias("wait"), F.lit(-1).cast("long").alias("anchor"))
+    for level in reversed(levels):
+        opened = (level.select("*", group).join(opened.withColumnRenamed("block", "group"), [*PARTITION_KEY, "group"])
+                  .groupBy(*PARTITION_KEY, "group").applyInPandas(hand_down, f"{keys}, wait bigint, anchor bigint"))
+    return opened
+
+
+def _pieces(span_ms: int):
+    """Cuts one block into its segments' pieces, given what is open before it."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("offset")
+        capture, offsets, values = pdf["capture_ms"].to_numpy(), pdf["offset"].to_numpy(), pdf["value"].to_numpy()
+        topic, part, block, wait, anchor = pdf[["topic", "partition", "block", "wait", "anchor"]].iloc[0]
+        found, start = [], 0
+        if wait != NONE_OPEN:
+            hits = np.flatnonzero(capture >= wait)
+            start = int(hits[0]) + 1 if hits.size else len(capture)
+            found.append((anchor, wait - span_ms, 0, start, bool(hits.size)))
+        pairs, rest = cut(capture[start:], span_ms)
+        found += [(offsets[start + a], capture[start + a], start + a, start + z + 1, True) for a, z in pairs]
+        if start + rest < len(capture):
+            found.append((offsets[start + rest], capture[start + rest], start + rest, len(capture), False))
+        rows = [(topic, part, first, ms, block, offsets[z - 1], z - a, closed, b"".join(values[a:z])) for first, ms, a, z, closed in found]
+        return pd.DataFrame(rows, columns=[f.split()[0] for f in PIECES.split(", ")])
 
-BLOCK_ROWS = 1_000_000
-LOOKAHEAD_ROWS = 20_000
+    return run
 
 
-def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS, block_rows: int = BLOCK_ROWS,
-                      lookahead_rows: int = LOOKAHEAD_ROWS, hot_rows: int | None = None,
+def anchored_segments(chunks: DataFrame, span_ms: int = SPAN_MS, block_offsets: int = BLOCK_OFFSETS,
                       flush: bool = False) -> DataFrame:
     """Closed segments of records with valid keys (see module rule); one row per segment.
 
-    With ``flush`` each key's unclosed tail is also emitted, as a last segment, for a final run
-    over input that will not grow.
-
-    Keys with more than ``hot_rows`` records (default ``2 * block_rows``) are cut in parallel
-    blocks (:mod:`tessera.operators.blocked_segments`); the rest, and any hot key whose segments
-    outrun a block's look-ahead, are cut by the sequential scan. The hot-key list holds at most
-    rows / hot_rows keys, which bounds its broadcast.
+    Each key is cut into blocks of ``block_offsets`` neighbouring offsets, whatever its size. With
+    ``flush`` each key's unclosed tail is also emitted, as a last segment, for a final run over input
+    that will not grow. A missing value counts as empty.
     """
-    from tessera.operators.blocked_segments import blocked_segments  # imported here: it imports this module
-
-    valid = with_capture_time(distinct_chunks(chunks)).where("key_valid").select(
-        "topic", "partition", "offset", "capture_ms", "value")
-    threshold = 2 * block_rows if hot_rows is None else hot_rows
-    hot = valid.groupBy(*PARTITION_KEY).count().where(F.col("count") > threshold).select(*PARTITION_KEY)
-    if hot.isEmpty():
-        return sequential_segments(valid, span_ms, flush)
-    hot_rows_df = valid.join(F.broadcast(hot), PARTITION_KEY, "left_semi")
-    cold = valid.join(F.broadcast(hot), PARTITION_KEY, "left_anti")
-    blocked, fallback = blocked_segments(hot_rows_df, span_ms, block_rows, lookahead_rows, flush)
-    redo = hot_rows_df.join(F.broadcast(fallback), PARTITION_KEY, "left_semi")
-    return blocked.unionByName(sequential_segments(cold.unionByName(redo), span_ms, flush))
+    ship_package(chunks.sparkSession)
+    records = with_capture_time(distinct_chunks(chunks)).where("key_valid").select(
+        *PARTITION_KEY, F.floor(F.col("offset") / block_offsets).alias("block"), "offset", "capture_ms",
+        F.coalesce("value", F.lit(bytearray())).alias("value"))
+    opened = _open_before(records.drop("value"), span_ms)
+    pieces = records.join(opened, [*PARTITION_KEY, "block"]).groupBy(*PARTITION_KEY, "block").applyInPandas(_pieces(span_ms), PIECES)
+    segments = pieces.groupBy(*PARTITION_KEY, "first_offset").agg(
+        F.max("last_offset").alias("last_offset"), F.min("start_ms").alias("start_ms"), F.sum("n_chunks").cast("int").alias("n_chunks"),
+        F.bool_or("closed").alias("closed"), F.sort_array(F.collect_list(F.struct("block", "payload"))).alias("parts"))
+    payload = F.aggregate("parts", F.lit(bytearray()), lambda done, part: F.concat(done, part["payload"]))
+    segments = segments if flush else segments.where("closed")
+    return segments.withColumn("payload", payload).withColumn("n_bytes", F.length("payload").cast("long")).select(*SEGMENT_SCHEMA.fieldNames())
 
 
 def invalid_key_records(chunks: DataFrame) -> DataFrame:

@@ -131,24 +131,23 @@ def test_segment_gap_report(spark, sf001, duck_sf001, odd, duck_odd):
         assert_same(RA.segment_gap_report_job(spark, data), con, RA.SEGMENT_GAP_REPORT_SQL)
 
 
-@pytest.mark.parametrize("block_rows,lookahead_rows", [(8, 4), (50, 20)])
-def test_blocked_segments_match_brute_force(spark, sf001, odd, block_rows, lookahead_rows):
+@pytest.mark.parametrize("block_offsets", [8, 50])
+def test_segments_longer_than_a_block_match_brute_force(spark, sf001, odd, block_offsets):
     for data in (sf001, odd):
         chunks = spark.read.parquet(f"{data}/audio_chunks.parquet")
         got = {tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
-               for r in anchored_segments(chunks, block_rows=block_rows, lookahead_rows=lookahead_rows,
-                                          hot_rows=0).collect()}
+               for r in anchored_segments(chunks, block_offsets=block_offsets).collect()}
         assert got == brute_force_segments(chunks.collect())
 
 
-def test_blocked_segments_fall_back_when_segments_outrun_lookahead(spark):
+def test_segments_over_several_blocks_and_levels(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 3, 2)
-    # records 1 s apart: a 30 s segment spans 31 records, more than the 4-record look-ahead
-    dense = [("d_mp3", 0, i, str(1_000 * i), bytes([i % 256]), t) for i in range(100)]
+    # records 1 s apart: a 30 s segment spans 31 records, about eight blocks of 4
+    dense = [("d_mp3", 0, i, str(1_000 * i), bytes([i % 256]), t) for i in range(400)]
     # records a minute apart: every pair of records is a segment
     sparse = [("s_mp3", 0, i, str(60_000 * i), bytes([i % 256]), t) for i in range(40)]
     chunks = spark.createDataFrame(dense + sparse, SCHEMA)
-    got = {tuple(r) for r in anchored_segments(chunks, block_rows=8, lookahead_rows=4, hot_rows=0).collect()}
+    got = {tuple(r) for r in anchored_segments(chunks, block_offsets=4).collect()}
     assert got == brute_force_segments(dense + sparse)
