@@ -91,7 +91,8 @@ def decode_transcript_value(key: Column | str, value: Column | str) -> dict[str,
 
     Returns ``ts_ms``, ``text``, ``reject_reason`` and the uncleaned ``transcript`` (kept for
     sentence-level scoring): the first failure among null_key, bad_json
-    (not one JSON object with distinct keys and nothing around it), missing_field (timestamp or transcript absent, NULL or not a string) and
+    (not one JSON object with nothing around it; one that repeats a key needs
+    ``spark.sql.variant.allowDuplicateKeys``), missing_field (timestamp or transcript absent, NULL or not a string) and
     bad_timestamp. ts_ms and text are NULL for rejected records. Escapes are decoded by the JSON
     reader; apostrophes and full stops are then removed from the text.
     """

@@ -38,7 +38,11 @@ def distinct_records(transcripts: DataFrame) -> DataFrame:
 
 def decode(transcripts: DataFrame, keep_copies: bool = False) -> DataFrame:
     """Decoded records: topic, partition, offset, station, ts_ms, text, reject_reason, broker_ts and
-    the uncleaned transcript."""
+    the uncleaned transcript.
+
+    Lets the session's JSON reader accept objects that repeat a key: the last value counts.
+    """
+    transcripts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     src = transcripts if keep_copies else distinct_records(transcripts)
     fields = decode_transcript_value("key", "value")
     return src.select(*RECORD_KEY, F.col("key").alias("station"), fields["ts_ms"].alias("ts_ms"),

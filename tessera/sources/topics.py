@@ -18,10 +18,9 @@ from tessera.session import commit_run, committed_runs, run_dir
 EARLIEST, LATEST = "earliest", "latest"
 
 
-def broker_records(messages: DataFrame) -> DataFrame:
-    """A broker's messages as topic, partition, offset, key, value and broker_ts; the value stays binary."""
-    return messages.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"), "value",
-                           F.col("timestamp").alias("broker_ts"))
+def broker_records(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """A broker's messages with the columns and types of ``schema``, such as a text value."""
+    return messages.withColumnRenamed("timestamp", "broker_ts").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def _first_offsets(spark: SparkSession, folder: str, schema: T.StructType, start_dir: str) -> DataFrame:
@@ -35,20 +34,26 @@ def _first_offsets(spark: SparkSession, folder: str, schema: T.StructType, start
         *[f"{run}/offsets" for run in committed_runs(spark, start_dir)[:1]])
 
 
-def read_topic(spark: SparkSession, source: str | Mapping[str, str], schema: T.StructType, starting: str = EARLIEST,
+Source = str | Mapping[str, str] | DataFrame
+
+
+def read_topic(spark: SparkSession, source: Source, schema: T.StructType, starting: str = EARLIEST,
                start_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """A stream of topic records, from the ``earliest`` or the ``latest`` offset on.
 
     ``source`` is a folder of Parquet files with the columns of ``schema``, or a broker subscription: a
-    mapping of its options, such as ``kafka.bootstrap.servers`` and ``subscribe``. Starting a folder at
+    mapping of its options, such as ``kafka.bootstrap.servers`` and ``subscribe``. A DataFrame that is
+    already a stream of such records passes through. Starting a folder at
     its latest offsets needs ``start_dir``: the position is kept there, so a restart does not move it.
     A partition that appears later is read from its beginning.
     """
     if starting not in (EARLIEST, LATEST):
         raise ValueError("starting must be 'earliest' or 'latest'")
+    if isinstance(source, DataFrame):
+        return source
     if isinstance(source, Mapping):
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
-        return broker_records(reader.options(**source).load())
+        return broker_records(reader.options(**source).load(), schema)
     if starting == LATEST and start_dir is None:
         raise ValueError("a folder read from its latest offsets needs start_dir")
     reader = spark.readStream.schema(schema)

@@ -1,53 +1,73 @@
-"""Station documents as a continuous job from the transcript topic, with rejects and receipts.
+"""Station documents as a continuous job from the transcript topic to a document store.
 
-The stream only decodes records and lands them in a table through Spark's file sink, whose commit log
-makes each batch visible exactly once. It keeps no state, so no record is ever too late: documents and
-rejects are read from the landed records, where re-delivered copies count once and a late record takes
-its place in its window. A second query writes a receipt line for every record read.
+Each batch adds its new records to a table of decoded records and its malformed ones to a table of
+rejects. The documents of the station windows it touches are then made again from all their records,
+and added under the batch's number: the newest version of a document counts. So a late record takes its
+place in its window, copies count once, and trying a batch again changes nothing. A second query writes
+a receipt line for every record read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.documents import station_documents
-from tessera.plans.transcripts import decode, distinct_records, valid
-from tessera.session import commit_run, run_dir
+from tessera.operators.documents import WINDOW, station_documents
+from tessera.plans.transcripts import RECORD_KEY, decode, valid
 from tessera.sources.tables import TRANSCRIPTS
+from tessera.sources.topics import Source, read_topic
 from tessera.streaming.receipts import start_receipt_stream
+from tessera.streaming.upserts import add_missing, hour_of, touched_rows
+
+DOCUMENT = T.StructType([
+    T.StructField("station", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("timestamps", T.ArrayType(T.LongType())), T.StructField("raw_text", T.StringType()),
+    T.StructField("tokenized_text", T.MapType(T.StringType(), T.IntegerType())), T.StructField("sentiment", T.IntegerType()),
+])
+_WINDOW_KEY = ["station", "window_start"]
 
 
-def start_landing_stream(spark: SparkSession, source: str | DataFrame, records_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 1) -> StreamingQuery:
-    """Decode arriving transcript records into a table. ``source`` is a folder of Parquet files, or a
-    streaming DataFrame with the same columns, such as one read from a broker."""
-    if isinstance(source, str):
-        source = spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return (decode(source, keep_copies=True).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(records_dir))
+def storing(root: str) -> Callable[[DataFrame, int], None]:
+    """The step that brings records, rejects and documents under ``root`` up to date with one batch."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode(batch).withColumn("hour", hour_of("broker_ts"))
+        rejects = decoded.where("reject_reason IS NOT NULL").select(*RECORD_KEY, "station", "reject_reason", "broker_ts", "hour")
+        add_missing(rejects, f"{root}/rejects", RECORD_KEY, ["hour"])
+        good = valid(decoded)
+        add_missing(good, f"{root}/records", RECORD_KEY, ["hour"])
+        held = touched_rows(good, f"{root}/records", good.schema, ["hour"])
+        if held is None:
+            return
+        window = F.window("broker_ts", WINDOW)["start"].alias("window_start")  # never spans two hours
+        touched = good.select("station", window).distinct()
+        documents = station_documents(held.withColumn("window_start", window).join(touched, _WINDOW_KEY, "left_semi"))
+        add_missing(documents.withColumn("hour", hour_of("window_start")).withColumn("batch", F.lit(batch_id)),
+                    f"{root}/documents", [*_WINDOW_KEY, "batch"], ["hour"])
 
-def start_document_job(spark: SparkSession, source_dir: str, root: str) -> list[StreamingQuery]:
-    """The queries of the document job, with sinks and checkpoints under ``root``."""
-    return [start_landing_stream(spark, source_dir, f"{root}/records", f"{root}/_checkpoints/records"),
-            start_receipt_stream(spark, source_dir, f"{root}/receipts", f"{root}/_checkpoints/receipts")]
+    return store
 
 
-def read_documents(spark: SparkSession, records_dir: str) -> DataFrame:
-    """One document per station and window over all records landed so far."""
-    return station_documents(valid(distinct_records(spark.read.parquet(records_dir))))
+def start_document_job(spark: SparkSession, source: Source, root: str, files_per_batch: int = 1) -> list[StreamingQuery]:
+    """The queries of the document job, with tables and checkpoints under ``root``."""
+    records = read_topic(spark, source, TRANSCRIPTS, files_per_batch=files_per_batch)
+    store = (records.writeStream.foreachBatch(storing(root)).option("checkpointLocation", f"{root}/_checkpoints/documents")
+             .trigger(availableNow=True).start())
+    return [store, start_receipt_stream(spark, source, f"{root}/receipts", f"{root}/_checkpoints/receipts", files_per_batch)]
 
 
-def read_rejects(spark: SparkSession, records_dir: str) -> DataFrame:
-    """The malformed records landed so far, each once, with the reason."""
-    landed = distinct_records(spark.read.parquet(records_dir))
-    return landed.where(F.col("reject_reason").isNotNull()).drop("ts_ms", "text", "transcript")
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The document store: the newest version of each station window's document."""
+    versions = spark.read.schema(T.StructType([*DOCUMENT, T.StructField("batch", T.LongType())])).parquet(f"{root}/documents")
+    newest = versions.groupBy(*_WINDOW_KEY).agg(F.max("batch").alias("batch"))
+    return versions.join(newest, [*_WINDOW_KEY, "batch"]).select(*DOCUMENT.fieldNames())
 
 
-def publish_documents(spark: SparkSession, records_dir: str, out_dir: str) -> DataFrame:
-    """Write the documents as a new committed run of the document store and return them."""
-    out = run_dir(spark, out_dir, "documents")
-    read_documents(spark, records_dir).write.parquet(out)
-    return spark.read.parquet(commit_run(spark, out))
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed records, each once, with the reason."""
+    schema = "topic string, partition int, offset bigint, station string, reject_reason string, broker_ts timestamp"
+    return spark.read.schema(schema).parquet(f"{root}/rejects")

@@ -1,9 +1,7 @@
 """Lands topics in one raw table that holds every record once, however often it is delivered.
 
-A broker gives a record the same time at every delivery. The table is laid out by stream and hour of
-that time, so a batch is compared with the hours it touches and nothing else: no state is kept, and no
-record is ever too late. What a failed batch has written is found again when it is retried, and is not
-written twice.
+A broker gives a record the same time at every delivery, so the table is laid out by stream and hour of
+that time (see :mod:`tessera.streaming.upserts`).
 """
 
 from __future__ import annotations
@@ -15,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import path_exists, work_dir
+from tessera.session import work_dir
 from tessera.sources.tables import AUDIO_CHUNKS, TRANSCRIPTS, table_path
 from tessera.sources.topics import EARLIEST, read_topic
+from tessera.streaming.upserts import add_missing, hour_of
 
 RECORD_KEY = ["stream", "topic", "partition", "offset"]
 COLUMNS = [*RECORD_KEY, "key", "value", "broker_ts"]
-_LAYOUT = ["stream", "hour"]
 _SCHEMA = "topic string, partition int, offset bigint, key string, value binary, broker_ts timestamp, stream string, hour string"
 
 
@@ -35,27 +33,11 @@ def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(table_dir).select(*COLUMNS)
 
 
-def unseen(batch: DataFrame, table_dir: str) -> DataFrame:
-    """The batch's records that the table does not hold yet, each once, with their hour."""
-    spark = batch.sparkSession
-    hour = F.coalesce(F.date_format(F.date_trunc("hour", "broker_ts"), "yyyyMMddHH"), F.lit("none"))
-    batch = batch.withColumn("hour", hour)
-    touched = [f"{table_dir}/stream={r.stream}/hour={r.hour}" for r in batch.select(*_LAYOUT).distinct().collect()]
-    held = [path for path in touched if path_exists(spark, path)]
-    fresh = batch.dropDuplicates(RECORD_KEY)
-    if not held:
-        return fresh
-    landed = spark.read.schema(_SCHEMA).option("basePath", table_dir).parquet(*held)
-    return fresh.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-
-
 def landing(table_dir: str) -> Callable[[DataFrame, int], None]:
     """The step that adds one batch of labelled records to the table."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch, table_dir)
-        # A busy hour is split over several files, quiet ones share a task.
-        fresh.hint("rebalance", *_LAYOUT).write.mode("append").partitionBy(*_LAYOUT).parquet(table_dir)
+        add_missing(batch.withColumn("hour", hour_of("broker_ts")), table_dir, RECORD_KEY, ["stream", "hour"])
 
     return land
 

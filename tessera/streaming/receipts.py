@@ -13,13 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.radio import receipt_lines, receipt_text
 from tessera.sources.tables import TRANSCRIPTS
+from tessera.sources.topics import Source, read_topic
 
 
-def start_receipt_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
+def start_receipt_stream(spark: SparkSession, source: Source, log_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1) -> StreamingQuery:
-    """Start the query writing one receipt line per transcript record read."""
-    records = spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    return (receipt_text(receipt_lines(records)).coalesce(1).writeStream.format("text")
+    """Start the query writing one receipt line per transcript record read.
+
+    Lines are made by all tasks; only the short lines themselves meet in the batch's one file.
+    """
+    records = read_topic(spark, source, TRANSCRIPTS, files_per_batch=files_per_batch)
+    return (receipt_text(receipt_lines(records)).repartition(1).writeStream.format("text")
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(log_dir))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tessera.operators.segments import PARTITION_KEY, SEGMENT_SCHEMA, SPAN_MS, segment_rows
 from tessera.session import ship_package
 from tessera.sources.tables import AUDIO_CHUNKS
+from tessera.sources.topics import Source, read_topic
 
 OUTPUT_SCHEMA = T.StructType(SEGMENT_SCHEMA.fields + [
     T.StructField("kind", T.StringType()), T.StructField("raw_key", T.StringType())])
@@ -72,11 +73,11 @@ def segment_stream(chunks: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
         _segmenter(span_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def start_segment_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+def start_segment_stream(spark: SparkSession, source: Source, sink_dir: str, checkpoint_dir: str,
                          span_ms: int = SPAN_MS, files_per_batch: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Run the segmenter over Parquet files arriving in ``source_dir`` (a file stand-in for the topic)."""
-    chunks = spark.readStream.schema(AUDIO_CHUNKS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    """Run the segmenter over the records of an audio topic, from a folder or a broker."""
+    chunks = read_topic(spark, source, AUDIO_CHUNKS, files_per_batch=files_per_batch)
     writer = (segment_stream(chunks, span_ms).writeStream.format("parquet").partitionBy("kind")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")

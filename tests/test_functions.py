@@ -104,12 +104,11 @@ def test_delimited_round_trip_and_readers(spark, tmp_path):
 
 
 def test_transcript_must_be_one_json_object(spark):
-    """Made-up malformed values: text around the object, several objects, repeated keys."""
+    """Made-up malformed values: text around the object, several objects."""
     from tessera.functions.text import decode_transcript_value
 
     good = '{"timestamp": "5", "transcript": "a"}'
-    bad = [good + " x", good + good, f"{good},{good}", f"{good}}}{{", f"{good}],[{good}", f'{good},"w":1', "[1]", "",
-           '{"timestamp": "5", "timestamp": "6", "transcript": "a"}']
+    bad = [good + " x", good + good, f"{good},{good}", f"{good}}}{{", f"{good}],[{good}", f'{good},"w":1', "[1]", ""]
     rows = spark.createDataFrame([(v,) for v in [good, f" {good}\n", *bad]], "value string")
     reasons = [r[0] for r in rows.select(decode_transcript_value(F.lit("k"), "value")["reject_reason"]).collect()]
     assert reasons == [None, None] + ["bad_json"] * len(bad)

@@ -83,5 +83,5 @@ def test_starting_position_is_checked(spark):
 def test_broker_messages_take_the_records_columns(spark):
     messages = spark.createDataFrame([(bytearray(b"k"), bytearray(b"v"), "t", 1, 7, T0, 0)],
                                      "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
-    row = broker_records(messages).first()
-    assert tuple(row) == ("t", 1, 7, "k", bytearray(b"v"), T0)
+    assert tuple(broker_records(messages, AUDIO_CHUNKS).first()) == ("t", 1, 7, "k", bytearray(b"v"), T0)
+    assert tuple(broker_records(messages, TRANSCRIPTS).first()) == ("t", 1, 7, "k", "v", T0)

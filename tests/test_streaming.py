@@ -10,7 +10,7 @@ from tessera.operators.segments import anchored_segments
 from tessera.plans.transcripts import decode, valid
 from tessera.session import latest_run
 from tessera.streaming.audit import publish_report, query_watermark, report_unpaired, start_audit_stream
-from tessera.streaming.documents import publish_documents, read_documents, read_rejects, start_document_job
+from tessera.streaming.documents import read_documents, read_rejects, start_document_job, storing
 from tessera.streaming.receipts import read_receipts, start_receipt_stream
 from tessera.streaming.segments import read_quarantine, read_segments, start_segment_stream
 from tessera.sources.tables import AUDIO_CHUNKS, RECEIPT_LOGS, TRANSCRIPTS
@@ -80,13 +80,13 @@ def test_documents_and_receipts(spark, tmp_path):
     for q in start_document_job(spark, src, root):
         q.awaitTermination()
     docs = {(r.window_start, tuple(r.timestamps)): (r.raw_text, dict(r.tokenized_text))
-            for r in read_documents(spark, f"{root}/records").collect()}
+            for r in read_documents(spark, root).collect()}
     assert docs == {
         (T0, (96, 97, 98, 99, 100)): ("w0 its w1 its w0 its w1 its w0 its", {"w0": 3, "w1": 2, "its": 5}),
         (T0 + dt.timedelta(seconds=3), (92, 93, 94, 95)): ("w0 its w1 its w0 its w1 its", {"w0": 2, "w1": 2, "its": 4}),
         (T0 + dt.timedelta(seconds=6), (91,)): ("w1 its", {"w1": 1, "its": 1}),
     }
-    assert sorted(r.offset for r in read_rejects(spark, f"{root}/records").collect()) == [50, 99]
+    assert sorted(r.offset for r in read_rejects(spark, root).collect()) == [50, 99]
     assert spark.read.text(f"{root}/receipts").count() == len(recs) + 2
 
 
@@ -116,5 +116,22 @@ def test_partitions_read_one_after_another_lose_nothing(spark, tmp_path):
     def plain(df):
         return sorted((r.station, r.window_start, r.timestamps, r.raw_text, sorted(r.tokenized_text.items())) for r in df.collect())
 
-    assert plain(publish_documents(spark, f"{root}/records", f"{root}/store")) == plain(want)
+    assert plain(read_documents(spark, root)) == plain(want)
     assert sum(len(r.timestamps) for r in want.collect()) == len(recs)
+
+
+def test_a_retried_document_batch_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "job")
+    recs = [("transcripts", 0, i, "s1" if i % 4 else None, f'{{"timestamp": "{i}", "transcript": "n{i}"}}', T0 + dt.timedelta(seconds=i))
+            for i in range(12)]
+    first, second = (spark.createDataFrame(r, TRANSCRIPTS) for r in (recs[:7], recs[5:]))
+    storing(root)(first, 0)
+    storing(root)(second, 1)
+    before = [spark.read.parquet(f"{root}/{t}").count() for t in ("documents", "records", "rejects")]
+    storing(root)(second, 1)
+    assert [spark.read.parquet(f"{root}/{t}").count() for t in ("documents", "records", "rejects")] == before
+    # the second batch has nothing of the first window, so its document keeps its first version
+    versions = {r.window_start: r.batch for r in spark.read.parquet(f"{root}/documents").groupBy("window_start").agg({"batch": "max"})
+                .toDF("window_start", "batch").collect()}
+    assert versions[T0] == 0 and versions[T0 + dt.timedelta(seconds=6)] == 1
+    assert sum(len(r.timestamps) for r in read_documents(spark, root).collect()) == 9

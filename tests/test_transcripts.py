@@ -131,3 +131,9 @@ def test_encode_round_trip_whole_table(spark, sf001, odd):
                                                    json.loads(r.value)["transcript"]) for r in enc}
         assert back == valid
         assert all(list(json.loads(r.value)) == ["timestamp", "transcript"] for r in enc)
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    value = '{"timestamp": "5", "transcript": "a", "timestamp": "6", "more": {"x": 1, "x": 2}}'
+    row = TR.decode(spark.createDataFrame([("t", 0, 1, "s", value, None)], SCHEMA)).first()
+    assert (row.ts_ms, row.text, row.reject_reason) == (6, "a", None)
