@@ -1,11 +1,9 @@
 """Keyed loads: repeatable surrogate keys and a latest-wins upsert that survives restarts.
 
-The keyed table is kept as numbered versions under one folder. Each load writes the rows of the
-incoming batch that were never applied before (a ledger of applied ``seq`` values), merges them
-with the current version and commits a new version; a version counts only once its table folder
-has Spark's success marker. A load interrupted at any point leaves the previous version current
-(its partial folder is skipped, never deleted), and rerunning it, or loading the same rows again,
-yields the same table.
+The keyed table lies in buckets by (user_id, film_id). Beside its rows, each bucket keeps a ledger of
+the ``seq`` values it has taken in. A load reads the buckets of its rows, drops the rows they know,
+and rewrites those buckets that are left with new ones. An interrupted load leaves the table as it
+was, and loading the same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import from_epoch_seconds
+from tessera.session import shared_root
+from tessera.sources.buckets import read_buckets, replace_buckets
 
 _EARLIEST = -(2**63)
+TABLE = "id string, user_id bigint, film_id bigint, rating int, time_stamp timestamp, seq bigint, n_versions bigint"
+LEDGER = "user_id bigint, film_id bigint, seq bigint"
 
 
 def uuid_from(*parts: Column) -> Column:
@@ -25,72 +27,41 @@ def uuid_from(*parts: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose table folder carries the success marker."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/table/_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def all_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Every version number under ``table_dir``, committed or not (an interrupted load leaves one)."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(root)]
-    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
-
-
-def _winner(epoch: Column, seq: Column, rating: Column) -> Column:
+def _winner(epoch: Column) -> Column:
     """Ordering struct: greatest time (NULL earliest), then greatest seq."""
-    return F.struct(F.coalesce(epoch, F.lit(_EARLIEST)).alias("k"), seq.alias("seq"),
-                    rating.alias("rating"), epoch.alias("epoch_s"))
+    return F.struct(F.coalesce(epoch, F.lit(_EARLIEST)).alias("k"), "seq", "rating", epoch.alias("epoch_s"))
 
 
-def load_keyed_ratings(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+def load_keyed_ratings(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 16) -> DataFrame:
     """Merge a batch of ratings rows into the keyed (user_id, film_id) table under ``table_dir``.
 
-    Returns the new current table: id, user_id, film_id, rating, time_stamp, seq, n_versions.
+    ``buckets`` must be the same for every load into a table; about 1 GB each is a good size. Returns
+    the whole current table: id, user_id, film_id, rating, time_stamp, seq, n_versions.
     """
-    versions = committed_versions(spark, table_dir)
-    incoming = batch.select("seq", "user_id", "film_id", "rating", "epoch_s").dropDuplicates(["seq"])
-    current = None
-    if versions:
-        ledger = spark.read.parquet(*[f"{table_dir}/v{v}/ledger" for v in versions])
-        incoming = incoming.join(ledger, "seq", "left_anti")
-        current = spark.read.parquet(f"{table_dir}/v{versions[-1]}/table").select(
-            "user_id", "film_id", _winner(F.unix_seconds("time_stamp"), F.col("seq"), F.col("rating")).alias("w"),
-            F.col("n_versions").alias("n"))
-    fresh = incoming.groupBy("user_id", "film_id").agg(
-        F.max(_winner(F.col("epoch_s"), F.col("seq"), F.col("rating"))).alias("w"), F.count(F.lit(1)).alias("n"))
-    merged = fresh if current is None else current.unionByName(fresh).groupBy("user_id", "film_id").agg(
-        F.max("w").alias("w"), F.sum("n").alias("n"))
-    table = merged.select(
-        uuid_from(F.lit("rating"), F.col("user_id"), F.col("film_id")).alias("id"), "user_id", "film_id",
-        F.col("w.rating").alias("rating"), from_epoch_seconds(F.col("w.epoch_s")).alias("time_stamp"),
-        F.col("w.seq").alias("seq"), F.col("n").cast("bigint").alias("n_versions"))
-    nxt = max(all_versions(spark, table_dir) + [0]) + 1
-    incoming.select("seq").write.parquet(f"{table_dir}/v{nxt}/ledger")
-    table.write.parquet(f"{table_dir}/v{nxt}/table")
-    return spark.read.parquet(f"{table_dir}/v{nxt}/table")
+    shared_root(spark)
+    bucket = F.pmod(F.xxhash64("user_id", "film_id"), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = batch.select("seq", "user_id", "film_id", "rating", "epoch_s", bucket).dropDuplicates(["seq"])
+
+    def touched(rows: DataFrame) -> list[int]:
+        return [r.bucket for r in rows.select("bucket").distinct().collect()]
+
+    ledger = read_buckets(spark, table_dir, LEDGER, touched(incoming), "ledger")
+    fresh = incoming.join(ledger.select("seq"), "seq", "left_anti").checkpoint()
+    changed = touched(fresh)
+    if changed:
+        current = read_buckets(spark, table_dir, TABLE, changed)
+        merged = (current.select("user_id", "film_id", _winner(F.unix_seconds("time_stamp")).alias("w"), F.col("n_versions").alias("n"))
+                  .unionByName(fresh.select("user_id", "film_id", _winner(F.col("epoch_s")).alias("w"), F.lit(1).cast("long").alias("n")))
+                  .groupBy("user_id", "film_id").agg(F.max("w").alias("w"), F.sum("n").alias("n")))
+        table = merged.select(
+            uuid_from(F.lit("rating"), F.col("user_id"), F.col("film_id")).alias("id"), "user_id", "film_id",
+            F.col("w.rating").alias("rating"), from_epoch_seconds(F.col("w.epoch_s")).alias("time_stamp"),
+            F.col("w.seq").alias("seq"), F.col("n").alias("n_versions"), bucket)
+        known = read_buckets(spark, table_dir, LEDGER, changed, "ledger").unionByName(fresh.select("user_id", "film_id", "seq"))
+        replace_buckets(spark, table_dir, changed, table=table, ledger=known.select("*", bucket))
+    return current_table(spark, table_dir)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a keyed table."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v{versions[-1]}/table")
+    """The keyed table as the last committed load left it."""
+    return read_buckets(spark, table_dir, TABLE)

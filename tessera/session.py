@@ -81,6 +81,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file on whatever file system the path names."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file on whatever file system the path names."""
+    fs, jpath = _fs(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """(number, committed) for every ``v<number>`` folder under ``table_dir``."""
     fs, root = _fs(spark, table_dir)

@@ -126,3 +126,21 @@ def test_rated_titles(spark, tmp_path):
     got = LD.rated_titles(spark, *(str(tmp_path / n) for n in files)).drop("rated_at").collect()
     film = (1, 7, "Ice (1990)", None, ["drama", "fantasy"], 5)
     assert sorted(map(tuple, got)) == [film, film, (2, 8, None, None, None, None)]
+
+
+def test_a_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    from tessera.operators.keyed import current_table, load_keyed_ratings
+    from tessera.sources.buckets import bucket_folders
+
+    schema = "seq bigint, user_id bigint, film_id bigint, rating int, epoch_s bigint"
+    out = str(tmp_path / "keyed")
+    load_keyed_ratings(spark, spark.createDataFrame([(i, i, 1, 3, 10) for i in range(200)], schema), out, buckets=8)
+    before = bucket_folders(spark, out)
+    late = spark.createDataFrame([(900, 5, 1, 1, None), (901, 5, 1, 4, 20), (902, 5, 1, 5, 20), (3, 3, 1, 3, 10)], schema)
+    spark.range(1).write.parquet(f"{out}/v2/table/bucket=1")  # as left by a load that was interrupted
+    table = {r.user_id: (r.rating, r.seq, r.n_versions) for r in load_keyed_ratings(spark, late, out, buckets=8).collect()}
+    after = bucket_folders(spark, out)
+    assert sum(before[b] != after[b] for b in before) == 1 and len(before) == 8
+    assert table == {i: (3, i, 1) for i in range(200)} | {5: (5, 902, 4)}
+    load_keyed_ratings(spark, late, out, buckets=8)
+    assert bucket_folders(spark, out) == after and current_table(spark, out).count() == 200
