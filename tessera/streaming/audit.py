@@ -2,21 +2,20 @@
 
 Lines are counted per (180 s window sliding by 60 s, message) with an event-time watermark, so
 state is dropped once a window closes; closed windows are appended to a durable Parquet table by
-the exactly-once file sink. The report is a batch read of that table: messages with exactly three
-lone windows, counted only over closed windows.
+the exactly-once file sink. A second query follows that table and reports a message once all its
+windows have closed: those with exactly three lone windows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import commit_run, committed_runs, run_dir
 from tessera.sources.tables import RECEIPT_LOGS
 
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, message string, n_lines bigint"
+
 
 def start_audit_stream(spark: SparkSession, log_dir: str, table_dir: str, checkpoint_dir: str,
                        delay: str = "2 minutes", files_per_batch: int = 1) -> StreamingQuery:
@@ -37,42 +36,25 @@ def closed_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def query_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark a finished or running query last reported (UTC), if any."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-
+def start_report_stream(spark: SparkSession, table_dir: str, report_dir: str, checkpoint_dir: str,
+                        quiet: str = "30 minutes") -> StreamingQuery:
+    """Follow the table of closed windows and report each message that is alone in exactly three of them.
 
-def report_unpaired(spark: SparkSession, table_dir: str, watermark: dt.datetime | None = None) -> DataFrame:
-    """Messages alone in exactly three closed windows: message, lone_windows.
-
-    With ``watermark``, a message is reported only when every window holding one of its lines
-    seen so far has closed: the watermark must be at least two slides past the end of its latest
-    closed window (a line's three windows end one slide apart).
+    A message is judged once, when its last window closed ``quiet`` ago: so long may a line come late and
+    still count. State is held for messages that wait for this, and closed windows are read only once.
     """
-    counts = closed_windows(spark, table_dir)
-    per = counts.groupBy("message").agg(
-        F.count_if(F.col("n_lines") == 1).alias("lone_windows"), F.max("window_end").alias("_last_end"))
-    if watermark is not None:
-        per = per.where(F.col("_last_end") + F.expr("INTERVAL 120 SECONDS") <= F.lit(watermark))
-    return per.where(F.col("lone_windows") == 3).select("message", "lone_windows")
+    windows = spark.readStream.schema(WINDOW_COUNTS).parquet(table_dir).withWatermark("window_end", "0 seconds")
+    found = windows.groupBy(F.session_window("window_end", quiet), "message").agg(
+        F.count_if(F.col("n_lines") == 1).alias("lone_windows")).where("lone_windows = 3")
+    return (found.select("message", "lone_windows").writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(report_dir))
 
 
-def publish_report(spark: SparkSession, table_dir: str, out_dir: str | None = None,
-                   watermark: dt.datetime | None = None) -> DataFrame:
-    """Write the unpaired messages and their total (a one-row table) as a new committed run.
+def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The unpaired messages reported so far: message, lone_windows."""
+    return spark.read.schema("message string, lone_windows bigint").parquet(report_dir)
 
-    Messages that an earlier run under ``out_dir`` reported are left out.
-    """
-    found = report_unpaired(spark, table_dir, watermark)
-    for earlier in committed_runs(spark, out_dir) if out_dir else []:
-        found = found.join(spark.read.parquet(f"{earlier}/unpaired").select("message"), "message", "left_anti")
-    out = run_dir(spark, out_dir, "audit_report")
-    found.write.parquet(f"{out}/unpaired")
-    spark.read.parquet(f"{out}/unpaired").agg(F.count(F.lit(1)).alias("unpaired_messages")) \
-        .write.parquet(f"{out}/total")
-    commit_run(spark, out)
-    return spark.read.parquet(f"{out}/unpaired")
+
+def report_total(spark: SparkSession, report_dir: str) -> DataFrame:
+    """How many messages were reported so far, as one row."""
+    return read_report(spark, report_dir).agg(F.count(F.lit(1)).alias("unpaired_messages"))

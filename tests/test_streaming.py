@@ -8,8 +8,7 @@ from tessera.operators.audit import sliding_counts, unpaired
 from tessera.operators.documents import station_documents
 from tessera.operators.segments import anchored_segments
 from tessera.plans.transcripts import decode, valid
-from tessera.session import latest_run
-from tessera.streaming.audit import publish_report, query_watermark, report_unpaired, start_audit_stream
+from tessera.streaming.audit import read_report, report_total, start_audit_stream, start_report_stream
 from tessera.streaming.documents import read_documents, read_rejects, start_document_job, storing
 from tessera.streaming.receipts import read_receipts, start_receipt_stream
 from tessera.streaming.segments import read_quarantine, read_segments, start_segment_stream
@@ -42,27 +41,27 @@ def test_segments_resume_mid_segment(spark, tmp_path):
 
 
 def test_audit_stream_matches_batch(spark, tmp_path):
-    logs, table, ck = (str(tmp_path / n) for n in ("logs", "table", "ck"))
+    logs, table, ck, report, report_ck = (str(tmp_path / n) for n in ("logs", "table", "ck", "report", "report_ck"))
     s = dt.timedelta(seconds=1)
     lines = [("m1", T0, "INFO"), ("m1", T0 + s, "INFO"), ("m2", T0 + 5 * s, "INFO"),
-             ("m3", T0 + 10 * s, "INFO"), ("m3", T0 + 190 * s, "INFO"), ("m4", T0 + 300 * s, "INFO")]
-    _drop(spark, lines[:3], RECEIPT_LOGS, logs, "csv")
-    first = start_audit_stream(spark, logs, table, ck)
-    first.awaitTermination()
-    assert report_unpaired(spark, table, query_watermark(first)).count() == 0
-    # made-up closing line far after the others, so that every window above closes
-    _drop(spark, lines[3:] + [("clock", T0 + dt.timedelta(hours=2), "INFO")], RECEIPT_LOGS, logs, "csv")
-    second = start_audit_stream(spark, logs, table, ck)
-    second.awaitTermination()
-    want = unpaired(sliding_counts(spark.createDataFrame(lines, RECEIPT_LOGS)))
-    assert _rows(report_unpaired(spark, table, query_watermark(second))) == _rows(want)
-    assert _rows(report_unpaired(spark, table)) == _rows(want)
-    report_dir = str(tmp_path / "report")
-    published = publish_report(spark, table, report_dir)
-    assert _rows(published) == _rows(want)
-    total = spark.read.parquet(f"{latest_run(spark, report_dir)}/total").first().unpaired_messages
-    assert total == len(_rows(want))
-    assert publish_report(spark, table, report_dir).count() == 0  # each message is reported once
+             ("m3", T0 + 10 * s, "INFO"), ("m3", T0 + 900 * s, "INFO"), ("m4", T0 + 1300 * s, "INFO")]
+
+    def run(rows):
+        _drop(spark, rows, RECEIPT_LOGS, logs, "csv")
+        start_audit_stream(spark, logs, table, ck).awaitTermination()
+        start_report_stream(spark, table, report, report_ck).awaitTermination()
+        return _rows(read_report(spark, report))
+
+    assert run(lines[:4]) == []
+    assert run(lines[4:]) == []  # m3 was received a quarter of an hour late, which is no loss
+    # made-up lines far after the others, so that every window above closes
+    run([("clock", T0 + dt.timedelta(hours=2), "INFO")])
+    want = _rows(unpaired(sliding_counts(spark.createDataFrame(lines, RECEIPT_LOGS))))
+    assert [m for m, _ in want] == ["m2", "m4"]
+    assert run([("clock", T0 + dt.timedelta(hours=4), "INFO")]) == want
+    # each message is reported once; by now that holds for the first of the made-up lines, too
+    assert run([("clock", T0 + dt.timedelta(hours=4.1), "INFO")]) == [("clock", 3), *want]
+    assert report_total(spark, report).first().unpaired_messages == 3
 
 
 def test_documents_and_receipts(spark, tmp_path):
