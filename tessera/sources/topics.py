@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import commit_run, committed_runs, run_dir
 
@@ -65,3 +66,17 @@ def read_topic(spark: SparkSession, source: Source, schema: T.StructType, starti
     first = _first_offsets(spark, source, schema, start_dir)
     return (records.join(first, ["topic", "partition"], "left")
             .where("first_offset IS NULL OR offset >= first_offset").select(*schema.fieldNames()))
+
+
+def write_topic(records: DataFrame, target: str | Mapping[str, str], checkpoint_dir: str) -> StreamingQuery:
+    """Publish a stream of records with a text ``key`` and ``value``, as far as there are any, and end.
+
+    A folder shows each batch once, also when the query is stopped and started again: its log names the
+    files that count. A broker is given by its options, such as ``kafka.bootstrap.servers`` and ``topic``;
+    a batch that fails half way may reach it twice.
+    """
+    if isinstance(target, Mapping):
+        writer = records.select("key", "value").writeStream.format("kafka").options(**target)
+    else:
+        writer = records.writeStream.format("parquet").option("path", target)
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
