@@ -25,6 +25,7 @@ from tessera.functions.text import (
     space_tokens,
 )
 from tessera.operators.documents import mean_class, sentence_class_parts, station_documents
+from tessera.operators.sentiment import word_scores
 from tessera.session import commit_run, latest_run, run_dir
 from tessera.sources.tables import read_table
 
@@ -234,6 +235,11 @@ def station_timestamp_dedupe_job(spark: SparkSession, data_dir: str) -> DataFram
     return timestamp_dedupe(valid(decode(read_table(spark, data_dir, "transcripts"), keep_copies=True)))
 
 
+def sentiment_word_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every word heard on air, spread from the listed words to those they occur with."""
+    return word_scores(_valid(spark, data_dir), "transcript", read_table(spark, data_dir, "sentiment_words"))
+
+
 def station_documents_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-station documents over 3-second broker-time windows, written as nested records."""
     out = run_dir(spark, out_dir, "station_documents")
