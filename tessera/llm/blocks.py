@@ -65,14 +65,19 @@ def pair_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
 def meet_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
     """The same pairs as :func:`pair_blocks`, for large payloads and tiles with many near ones.
 
-    Tiles are dealt into as many groups as there are shuffle partitions. A block goes once to each
-    group that holds near tiles, not once to every such tile.
+    Blocks are dealt into as many groups as there are shuffle partitions, those of a large tile into
+    many. Each group gets the blocks that are near its own once, and its comparisons are one task.
     """
-    groups = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group = F.pmod(F.xxhash64("tile_2"), F.lit(groups)).alias("group")
-    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns))
-    visits = near.select("tile", "tile_2", group).groupBy("tile", "group").agg(F.collect_set("tile_2").alias("near"))
-    return (blocks.join(visits, "tile").join(other.select("*", group), "group")
+    spark = blocks.sparkSession
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Groups are named by numbers that Spark's own hash deals to one partition each.
+    names = spark.range(32 * groups).groupBy(F.pmod(F.hash("id"), F.lit(groups)).alias("at")).agg(F.min("id").alias("name"))
+    names = F.array(*(F.lit(r.name) for r in names.collect())).cast("array<long>")
+    name = F.get(names, F.pmod(F.xxhash64("tile", "block"), F.size(names)).cast("int"))
+    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns), name.alias("group"))
+    visits = near.join(other.select("tile_2", "group").distinct(), "tile_2").groupBy("tile", "group").agg(F.collect_set("tile_2").alias("near"))
+    # A fixed number of partitions: merging small ones would also merge their comparisons.
+    return (blocks.join(visits, "tile").repartition(groups, "group").join(other.repartition(groups, "group"), "group")
             .where("array_contains(near, tile_2) AND (tile <> tile_2 OR block <= block_2)").drop("group", "near"))
 
 

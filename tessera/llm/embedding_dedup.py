@@ -105,14 +105,14 @@ def fit(sample: np.ndarray, cells: int, cosine: float, recall: float) -> MultiIn
     return index
 
 
-def measured_recall(rows: DataFrame, index: MultiIndex, queries: np.ndarray, cosine: float) -> tuple[int, int]:
-    """Of the links from the queries (unit vectors) to all rows, how many there are and how many the
-    index finds. Every row is compared with every query."""
+def measured_recall(rows: DataFrame, index: MultiIndex, ids: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[int, int]:
+    """Of the links from the queries (ids and unit vectors) to all other rows, how many there are and how
+    many the index finds. Every row is compared with every query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = np.frombuffer(b"".join(batch.column("payload").to_pylist())).reshape(batch.num_rows, -1)
-            i, j = np.nonzero(unit @ queries.T >= cosine)
+            i, j = np.nonzero((unit @ queries.T >= cosine) & (batch.column("node").to_numpy()[:, None] != ids))
             a, b = unit[i], queries[j]
             near = np.minimum(index.excess(a, index.cells(b)), index.excess(b, index.cells(a))) <= index.reach
             yield pa.RecordBatch.from_arrays([pa.array([len(i)]), pa.array([int(near.sum())])], ["links", "found"])
@@ -150,12 +150,32 @@ def _compare(cosine: float):
     return run
 
 
+def _index(rows: DataFrame, size: int, cells: int, cosine: float, recall: float, sample_rows: int) -> MultiIndex | None:
+    """An index that is seen to find 99 % of the links of 500 rows; None if no reach will do."""
+    # Only ids are compared across partitions; then the chosen rows are fetched.
+    chosen = rows.select("node").where("node IS NOT NULL").distinct().orderBy(F.xxhash64("node")).limit(sample_rows)
+    fetched = sorted(rows.select("node", "payload").join(F.broadcast(chosen), "node", "left_semi").dropDuplicates(["node"]).collect())
+    if not fetched:
+        return None
+    order = np.random.default_rng(3).permutation(len(fetched))
+    sample = np.frombuffer(b"".join(fetched[i].payload for i in order)).reshape(-1, size)
+    ids = np.array([fetched[i].node for i in order[:500]])
+    index = fit(sample, cells, cosine, recall)
+    for _ in range(8):
+        links, found = measured_recall(rows, index, ids, sample[:500], cosine)
+        if found >= 0.99 * links:
+            return index
+        index.reach *= 1.5
+    return None
+
+
 def linked_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.999, key: str = "vec_id",
                    vector: str = "embedding", sample_rows: int = 20_000, cell_rows: int = 256) -> DataFrame:
     """Every row's links: vec_id, n_links (other vectors linked directly), component_id and kept.
 
     Vectors link at the given cosine or above, in double precision. The index is fitted on up to
-    ``sample_rows`` distinct vectors and holds them all. Vectors that are null, empty, zero or hold
+    ``sample_rows`` distinct vectors and holds them all; if it cannot be made to find the links, all
+    vectors are compared. Vectors that are null, empty, zero or hold
     null or non-finite components link with nothing, and so do vectors of different lengths with each
     other. Equal vectors are compared once and each counts. Rows without id have no component.
     """
@@ -166,15 +186,7 @@ def linked_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.999
     parts = []
     for size, count in distinct.groupBy("tile").count().collect():  # one row per vector length
         own = distinct.where(F.col("tile") == size)
-        chosen = own.orderBy(F.xxhash64("node")).limit(sample_rows).select("payload").collect()
-        sample = np.frombuffer(b"".join(r.payload for r in chosen)).reshape(-1, size)
-        index = fit(sample, count // cell_rows, cosine, recall) if size > 1 else None
-        if index:
-            for _ in range(8):
-                links, found = measured_recall(own, index, sample[:500], cosine)
-                if found >= 0.99 * links:
-                    break
-                index.reach *= 1.5
+        index = _index(own, size, count // cell_rows, cosine, recall, sample_rows) if size > 1 else None
         parts.append(_links(own, index, cosine))
     result = table.select(F.col(key).cast("long").alias("vec_id"))
     if not parts:

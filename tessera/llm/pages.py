@@ -26,7 +26,11 @@ from tessera.session import ship_package
 PATH, WORDS, MEASURES = 256, 32, 6
 INPUTS = PATH + WORDS + MEASURES
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration. As browsers read them, a quote matters right after an equals sign alone, and
+#: what is never closed runs to the end of the page.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)
+    |<[!?][^>]*+(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Tags inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small "
@@ -37,6 +41,9 @@ HIDDEN = frozenset("head iframe math noscript object script style svg template t
 SIBLINGS = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 
+#: Elements nested deeper become siblings, as in browsers.
+DEPTH = 512
+
 #: Names that mark page furniture, and the tags or names of its usual containers, for training.
 FURNITURE = ("nav", "menu", "header", "footer", "aside", "sidebar", "form", "ad", "ads", "advert", "banner", "promo", "cookie",
              "notice", "consent", "comment", "comments", "reply", "share", "social", "related", "breadcrumb", "login",
@@ -64,6 +71,7 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, ...]] = []
     parts: list[str] = []
     linked, in_link, at, end = 0, False, 0, len(page)
+    head_ends = True
 
     def close() -> None:
         nonlocal linked
@@ -104,10 +112,11 @@ def blocks(page: str) -> list[Block]:
                 done = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = done.end() if done else end
             else:
-                done = re.compile(r"</head\s*>|<body\b", re.I).search(page, at)
+                done = re.compile(r"</head\s*>|<body\b", re.I).search(page, at) if head_ends else None
+                head_ends = done is not None
                 at = at if not done else done.start() if page[done.start() + 1] != "/" else done.end()
         elif tag not in EMPTY and not attributes.endswith("/"):
-            if tag in SIBLINGS and stack and stack[-1][0] == tag:
+            if len(stack) == DEPTH or tag in SIBLINGS and stack and stack[-1][0] == tag:
                 stack.pop()
             stack.append(_names(tag, attributes))
     close()
@@ -272,13 +281,16 @@ def marked(page: list[Block]) -> list[bool] | None:
 
 
 def train(pages: DataFrame, sample_pages: int = 400, steps: int = 200, batch: int = 24, longest: int = 48) -> Labeller:
-    """Learn from the ``sample_pages`` pages with the smallest hashed urls and page ids.
+    """Learn from the ``sample_pages`` pages with the smallest hashed page ids.
 
     Half of what the network sees are pages that mark their article; the other half are invented
     layouts under many names, so that it also knows pages that are built differently.
     """
-    rows = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id", "url"), "page_id").limit(sample_pages).select("html").collect()
-    real = [blocks(r.html) for r in rows]
+    known = pages.where("html IS NOT NULL AND page_id IS NOT NULL")
+    # Only ids are compared across partitions. Those chosen are few, and so are the pages that are fetched.
+    chosen = known.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    rows = known.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi").dropDuplicates(["page_id"]).collect()
+    real = [blocks(r.html) for r in sorted(rows)]
     texts = [b.text for p in real for b in p] or ["Text"]
     known = [(p, y) for p in real if p and (y := marked(p))]
     rng = np.random.default_rng(11)
@@ -304,7 +316,10 @@ def train(pages: DataFrame, sample_pages: int = 400, steps: int = 200, batch: in
 
 
 def main_text(pages: DataFrame, model: Labeller) -> DataFrame:
-    """page_id, url, text and n_chars of every row; a null or empty page has an empty text."""
+    """page_id, url, text and n_chars of every row, repeated rows included.
+
+    A null or empty page has an empty text. Broken markup is read as browsers do: see :data:`TOKEN`.
+    """
     ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

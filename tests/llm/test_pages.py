@@ -39,6 +39,21 @@ def test_blocks():
     assert [b.text for b in found] == ["ab c d", "e", "f", "g", "h <p>"]
 
 
+def test_stray_quotes_keep_the_text():
+    page = """<p title='Bob's page'>First words.</p><p>Second: don't stop.</p><p class=it's data-x=a"b>Third.
+              <p title="a>b" 'c>Fourth's</p><p x='>'y="'">Fifth</p><p a = "1>2" b=>Sixth"""
+    assert [b.text for b in blocks(page)] == ["First words.", "Second: don't stop.", "Third.", "Fourth's", "Fifth", "Sixth"]
+
+
+def test_time_grows_with_the_page_on_broken_markup():
+    import time
+
+    for part in ("<p ", "<p a='", "<div>x", "<! ", "<head>", "</x>", "<x>y</z>", '<p a="b', "<p a=b=", "<!-- "):
+        start = time.perf_counter()
+        blocks(part * 60_000)
+        assert time.perf_counter() - start < 5, part
+
+
 def test_gradients():
     rng = np.random.default_rng(2)
     model = Labeller(hidden=3)
@@ -54,3 +69,9 @@ def test_gradients():
             losses.append(model.gradients(x, mask, labels)[0])
         weight[at] += 1e-2
         assert np.isclose((losses[0] - losses[1]) / 2e-2, slopes[k][at], rtol=0.02, atol=2e-5)
+
+
+def test_training_fetches_only_its_sample(spark, small_results):
+    """The pages of all partitions' own samples would not fit what may be sent to the driver."""
+    pages = spark.range(1500).selectExpr("id AS page_id", "'u' AS url", "concat('<article><p>', repeat(sha2(string(id), 512), 40)) AS html")
+    assert train(pages.repartition(40), sample_pages=60, steps=2)

@@ -55,3 +55,22 @@ def test_links_match_all_pairs(spark):
     assert sum(got[i].component_id != group[i] for i in got) <= 0.01 * len(rows)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_index_fetches_only_its_sample(spark, small_results):
+    """40 partitions hold more sample vectors than may be sent to the driver."""
+    table = spark.range(16_000).selectExpr("id AS vec_id", "transform(sequence(1, 32), i -> sin(id * i)) AS embedding").repartition(40)
+    assert linked_vectors(table, sample_rows=2000).count() == 16_000
+
+
+def test_a_large_group_of_near_copies_is_compared_in_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.llm.blocks import cut_blocks, meet_blocks
+
+    rows = spark.range(4000).selectExpr("0L AS tile", "id AS node", "CAST('x' AS BINARY) AS payload")
+    pairs = meet_blocks(cut_blocks(rows, 50), spark.createDataFrame([(0, 0)], "tile long, tile_2 long"))
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    blocks = cut_blocks(rows, 50).count()
+    assert sum(r["count"] for r in tasks) == blocks * (blocks + 1) // 2
+    assert len(tasks) >= 6 and max(r["count"] for r in tasks) < 0.4 * sum(r["count"] for r in tasks)
