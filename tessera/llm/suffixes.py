@@ -18,7 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import flat_bytes, mix
-from tessera.llm.windows import Runs, gather_spans, merged, spans_repeated_before, window_runs
+from tessera.llm.windows import Runs, gather_spans, merged, smallest, spans_repeated_before, window_runs
+
+
+def _hashes(flat: np.ndarray, span: int) -> np.ndarray:
+    """A hash of every ``span`` neighbouring bytes; ``span`` is at least 8."""
+    if len(flat) < span:
+        return np.zeros(0, np.uint64)
+    word = np.lib.stride_tricks.as_strided(flat[:1].view(np.uint8), (len(flat) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
+    size = len(flat) - span + 1
+    hashes = word[:size] * np.uint64(0x9E3779B97F4A7C15)
+    for at in [*range(8, span - 7, 8), *([span - 8] if span % 8 else [])]:
+        hashes ^= hashes >> np.uint64(29)
+        hashes = (hashes + word[at : at + size]) * np.uint64(0xBF58476D1CE4E5B9)
+    return mix(hashes)
 
 
 def _byte_runs(texts: pa.Array, length: int, common: np.ndarray | None = None) -> Runs:
@@ -26,12 +39,13 @@ def _byte_runs(texts: pa.Array, length: int, common: np.ndarray | None = None) -
     span = 24 if length >= 32 else 8
     if len(flat) < length:
         return window_runs(np.zeros(0, np.uint64), np.zeros(1, np.int64), span, length)
-    word = np.lib.stride_tricks.as_strided(flat[:1].view(np.uint8), (len(flat) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
-    hashes = word[: len(flat) - span + 1] * np.uint64(0x9E3779B97F4A7C15)
-    for at in range(8, span, 8):
-        hashes ^= hashes >> np.uint64(29)
-        hashes = (hashes + word[at : at + len(hashes)]) * np.uint64(0xBF58476D1CE4E5B9)
-    return window_runs(mix(hashes), bounds, span, length, common=common)
+    return window_runs(_hashes(flat, span), bounds, span, length, common=common)
+
+
+def _finer(texts: pa.Array, length: int) -> np.ndarray:
+    """Each window's smallest hash of all but a few of its bytes."""
+    span = max(8, length - 8)
+    return smallest(_hashes(flat_bytes(texts)[0], span), length - span + 1)
 
 
 def suffix_array(flat: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +148,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns spans (doc_id, text_key, first, stop) that may overlap. Rows without doc_id take no part;
     rows with equal doc_id are one document.
     """
-    return spans_repeated_before(docs, length, _bytes, _find_repeats, shard_runs=40_000)
+    return spans_repeated_before(docs, length, _bytes, _find_repeats, shard_runs=40_000, finer=_finer)
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:

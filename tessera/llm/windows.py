@@ -97,7 +97,7 @@ def _short_key(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(24)
 
 
-def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int) -> tuple[Broadcast, int, np.ndarray]:
+def shared_keys(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], often: int) -> tuple[Broadcast, int, np.ndarray]:
     """A filter of the hashes that occur more than once, about how many runs have one, and the hashes
     (as ``_short_key``) of more than ``often`` runs.
 
@@ -125,7 +125,7 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
 
         for batch in batches:
             for rows in row_chunks(batch, "text"):
-                held.append(runs_of(rows.column("text")).key)
+                held.append(keys_of(rows.column("text")))
                 if sum(map(len, held)) > 4_000_000:
                     yield parts()
                     held.clear()
@@ -164,7 +164,18 @@ SLICE = "shard int, doc_id bigint, text_key bigint, first bigint, stop bigint, c
 SPANS = "doc_id bigint, text_key bigint, first bigint, stop bigint"
 
 
-def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: Callable, shard_runs: int) -> DataFrame:
+def _finer_keys(found: Runs, keys: np.ndarray) -> np.ndarray:
+    """The keys of the windows in ``found``, one for neighbouring windows that share it."""
+    change = np.zeros(len(keys) + 1, np.int8)
+    np.add.at(change, found.first, 1)
+    np.add.at(change, found.last, -1)
+    new = np.cumsum(change[:-1], dtype=np.int8) > 0
+    new[1:] &= (keys[1:] != keys[:-1]) | ~new[:-1]
+    return keys[new]
+
+
+def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: Callable, shard_runs: int,
+                          finer: Callable[[pa.Array, int], np.ndarray] | None = None) -> DataFrame:
     """Spans (doc_id, text_key, first, stop) of the items whose windows a smaller document holds too.
 
     ``items(texts, length, common)`` gives the runs of windows, each text's bounds in items, and a function
@@ -172,20 +183,34 @@ def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: C
     compares the distinct stretches of one shard. Equal stretches are settled without it: where they
     are read, so that a common passage reaches its shard once per chunk of text, and in the shard.
     Rows without doc_id take no part; text_key, a hash, tells rows with equal doc_id apart.
+
+    ``finer(texts, length)``, if given, is a second hash of every window, made from more of it. Where a
+    text is full of short phrases that others share, many runs have a hash that occurs elsewhere but no
+    window that does. They are found out by the second hash before any content is sent.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where(
         "doc_id IS NOT NULL")
-    bits, runs, common = shared_keys(docs, lambda texts: items(texts, length, None)[0], shard_runs)
+    bits, runs, common = shared_keys(docs, lambda texts: items(texts, length, None)[0].key, shard_runs)
     if len(common):  # at most one for each shard
-        bits, runs, _ = shared_keys(docs, lambda texts: items(texts, length, common)[0], shard_runs)
+        bits, runs, _ = shared_keys(docs, lambda texts: items(texts, length, common)[0].key, shard_runs)
     shards = max(1, runs // shard_runs)
 
+    def likely(texts: pa.Array) -> tuple:
+        found, bounds, content = items(texts, length, common)
+        return found.take(passes(bits.value, found.key)), bounds, content
+
+    finer_bits = None
+    if finer:
+        finer_bits, _, _ = shared_keys(docs, lambda texts: _finer_keys(likely(texts)[0], finer(texts, length)), 2**62)
+
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_chunks(batch, "text"):
-                found, bounds, content = items(rows.column("text"), length, common)
-                found = found.take(passes(bits.value, found.key))
+                found, bounds, content = likely(rows.column("text"))
+                if finer and len(found.key):
+                    hits = np.append(0, np.cumsum(passes(finer_bits.value, finer(rows.column("text"), length))))
+                    found = found.take(hits[found.last] > hits[found.first])
                 doc = rows.column("doc_id").to_numpy()[found.row]
                 first, stop, ids = found.first.tolist(), (found.last + length - 1).tolist(), doc.tolist()
                 seen: dict[bytes, int] = {}
