@@ -75,12 +75,15 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, steps: int = 150, ridge: f
     if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Model(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    seen = np.zeros((2, size), np.float32)
+    seen = np.zeros((2, size), np.uint16 if len(labels) < 1 << 16 else np.int32)
     for r, y in zip(rows, labels):
         seen[int(y)][r] += 1  # a bucket stands once in a row
-    log_ratio = np.log((seen[1] + 1) / (labels.sum() + 2))
-    log_ratio -= np.log((seen[0] + 1) / ((1 - labels).sum() + 2))
-    useful = (seen.sum(0) >= 5) & (np.abs(log_ratio) >= 1)
+    # A bucket's share of each class, as a logarithm looked up by its count.
+    shares = [np.log((np.arange(n + 1) + 1) / (n + 2)).astype(np.float32) for n in (len(labels) - int(labels.sum()), int(labels.sum()))]
+    log_ratio = shares[1][seen[1]]
+    log_ratio -= shares[0][seen[0]]
+    useful = seen[0] + seen[1] >= 5
+    useful &= (log_ratio >= 1) | (log_ratio <= -1)
     del seen
     useful[0] = False
     names = np.flatnonzero(useful)
@@ -90,16 +93,20 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, steps: int = 150, ridge: f
     while rows:
         r = rows.pop()
         columns.append(place[r[useful[r]]])
-    row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
+    row = np.repeat(np.arange(len(columns), dtype=np.int32), [len(c) for c in columns])
     column = np.concatenate(columns)
+    # A million entries at a time: numpy makes wider copies of what it sums.
+    parts = [(row[a : a + (1 << 20)], column[a : a + (1 << 20)]) for a in range(0, len(row), 1 << 20)]
     del columns, place
     ratio = log_ratio[names]
     weight, bias = np.zeros(len(names)), 0.0
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):  # Adam over all rows
-        margin = np.bincount(row, (weight * ratio)[column], len(labels)) + bias
+        scaled = weight * ratio
+        margin = sum((np.bincount(r, scaled[c], len(labels)) for r, c in parts), np.full(len(labels), bias))
         error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - labels) / len(labels)
-        slope = np.append(np.bincount(column, error[row], len(names)) * ratio + ridge * weight, error.sum())
+        each = sum((np.bincount(c, error[r], len(names)) for r, c in parts), np.zeros(len(names)))
+        slope = np.append(each * ratio + ridge * weight, error.sum())
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         move = 0.02 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
