@@ -126,7 +126,7 @@ def keep_words(docs: DataFrame, length: int = 13) -> DataFrame:
     nothing and count as no document's reference; rows with equal doc_id are one document.
     """
     spans = gather_spans(repeated_words(docs, length))
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").join(
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text").join(
         spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

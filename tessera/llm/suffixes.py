@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index("text")
     spans = gather_spans(repeated_spans(docs.select("doc_id", "text"), length))
-    keys = [F.col(names[docs.columns.index("doc_id")]).cast("long"), F.xxhash64(names[at])]
+    keys = [F.col(names[docs.columns.index("doc_id")]).cast("long"), F.hash(names[at])]
     plain = docs.toDF(*names)
     joined = plain.join(spans, (keys[0] == F.col("doc_id")) & (keys[1] == F.col("text_key")), "left").select(*names, "spans")
 
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 def repeat_report(docs: DataFrame, length: int = 50) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes that are kept."""
     spans = gather_spans(repeated_spans(docs, length))
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").join(
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text").join(
         spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,8 +160,8 @@ def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
 
-SLICE = "shard int, doc_id bigint, text_key bigint, first bigint, stop bigint, content binary"
-SPANS = "doc_id bigint, text_key bigint, first bigint, stop bigint"
+SLICE = "shard int, doc_id bigint, text_key int, first bigint, size int, content binary"
+SPANS = "doc_id bigint, text_key int, first bigint, stop bigint"
 
 
 def _finer_keys(found: Runs, keys: np.ndarray) -> np.ndarray:
@@ -189,7 +189,7 @@ def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: C
     window that does. They are found out by the second hash before any content is sent.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where(
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text").where(
         "doc_id IS NOT NULL")
     bits, runs, common = shared_keys(docs, lambda texts: items(texts, length, None)[0].key, shard_runs)
     if len(common):  # at most one for each shard
@@ -226,6 +226,8 @@ def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: C
                     yield _slice_rows(rows, found.take(np.array(pick, int)), bounds, length, shards, texts)
 
     def compare(table: pa.Table) -> pa.Table:
+        stop = pc.add(table.column("first"), table.column("size").cast(pa.int64()))
+        table = table.append_column("stop", stop)
         known = table.filter(pc.is_null(table.column("content"))).select(["doc_id", "text_key", "first", "stop"])
         rest = table.filter(pc.is_valid(table.column("content"))).sort_by("doc_id")
         return pa.concat_tables([known, _shard_spans(rest, length, find)]) if rest.num_rows else known
@@ -244,9 +246,9 @@ def _slice_rows(rows: pa.RecordBatch, run: Runs, bounds: np.ndarray, length: int
     ids = pa.array(row)
     return pa.RecordBatch.from_arrays(
         [pa.array(shard), rows.column("doc_id").take(ids), rows.column("text_key").take(ids),
-         pa.array(first - bounds[row]), pa.array(stop - bounds[row]),
+         pa.array(first - bounds[row]), pa.array((stop - first).astype(np.int32)),
          pa.nulls(len(first), pa.binary()) if contents is None else pa.array(contents, pa.binary())],
-        ["shard", "doc_id", "text_key", "first", "stop", "content"])
+        ["shard", "doc_id", "text_key", "first", "size", "content"])
 
 
 def _shard_spans(table: pa.Table, length: int, find: Callable) -> pa.Table:
