@@ -97,6 +97,16 @@ def _short_key(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(24)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as their differences, byte by byte: the upper bytes are zeros, which compress away."""
+    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int) -> tuple[Broadcast, int, np.ndarray]:
     """A filter of the hashes that occur more than once, about how many runs have one, and the hashes
     (as ``_short_key``) of more than ``often`` runs.
@@ -117,7 +127,7 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
             edges = np.arange(PARTS, dtype=np.uint64) << np.uint64(56)
             cuts, turns = ([*np.searchsorted(x, edges).tolist(), len(x)] for x in (keys, many))
             low, many, more = _short_key(keys).astype(np.uint32), _short_key(many).astype(np.uint32), more.astype(np.uint32)
-            rows = [(p, low[a:b].tobytes(), many[c:d].tobytes(), more[c:d].tobytes())
+            rows = [(p, _packed(low[a:b]), many[c:d].tobytes(), more[c:d].tobytes())
                     for p, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], turns[:-1], turns[1:])) if b > a]
             kinds = [pa.int32(), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
@@ -133,9 +143,8 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
             yield parts()
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys, many, more = (np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column(c)])
-                            for c in ("keys", "many", "more"))
-        keys = np.sort(keys)
+        many, more = (np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column(c)]) for c in ("many", "more"))
+        keys = np.sort(np.concatenate([_unpacked(x.as_py()) for x in table.column("keys")]))
         names, at = np.unique(many, return_inverse=True)
         times = np.bincount(at, more, len(names)) + np.searchsorted(keys, names, "right") - np.searchsorted(keys, names)
         twice = keys[1:][keys[1:] == keys[:-1]]
