@@ -65,20 +65,32 @@ def pair_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
 def meet_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
     """The same pairs as :func:`pair_blocks`, for large payloads and tiles with many near ones.
 
-    Blocks are dealt into as many groups as there are shuffle partitions, those of a large tile into
-    many. Each group gets the blocks that are near its own once, and its comparisons are one task.
+    Blocks are dealt into groups, those of a large tile into many. Every two groups meet in one task, so a
+    block is sent once for each group: with n shuffle partitions, about the square root of 2n times.
     """
     spark = blocks.sparkSession
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Groups are named by numbers that Spark's own hash deals to one partition each.
-    names = spark.range(32 * groups).groupBy(F.pmod(F.hash("id"), F.lit(groups)).alias("at")).agg(F.min("id").alias("name"))
+    groups = 1
+    while groups * (groups + 1) // 2 < int(spark.conf.get("spark.sql.shuffle.partitions")):
+        groups += 1
+    tasks = groups * (groups + 1) // 2
+    # Meetings are named by numbers that Spark's own hash deals to one partition each.
+    names = spark.range(32 * tasks).groupBy(F.pmod(F.hash("id"), F.lit(tasks)).alias("at")).agg(F.min("id").alias("name"))
     names = F.array(*(F.lit(r.name) for r in names.collect())).cast("array<long>")
-    name = F.get(names, F.pmod(F.xxhash64("tile", "block"), F.size(names)).cast("int"))
-    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns), name.alias("group"))
-    visits = near.join(other.select("tile_2", "group").distinct(), "tile_2").groupBy("tile", "group").agg(F.collect_set("tile_2").alias("near"))
+    meeting = F.get(names, F.expr("group_2 * (group_2 + 1) div 2 + group") % F.size(names)).alias("meeting")
+    group = F.pmod(F.xxhash64("tile", "block"), F.lit(groups))
+    other = blocks.select(*(F.col(c).alias(f"{c}_2") for c in blocks.columns), group.alias("group_2"))
+    both = near.select("tile", "tile_2").union(near.select("tile_2", "tile")).distinct()
+    visits = both.join(other.select("tile_2", "group_2").distinct(), "tile_2").groupBy("tile", "group_2").agg(
+        F.collect_set("tile_2").alias("near"))
+    # The block of the smaller group comes first.
+    first = (blocks.withColumn("group", group).join(visits, "tile").where("group <= group_2")
+             .select(*blocks.columns, "near", (F.col("group") == F.col("group_2")).alias("same_group"), meeting))
+    second = other.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), "group_2"))).select(
+        *(f"{c}_2" for c in blocks.columns), meeting)
     # A fixed number of partitions: merging small ones would also merge their comparisons.
-    return (blocks.join(visits, "tile").repartition(groups, "group").join(other.repartition(groups, "group"), "group")
-            .where("array_contains(near, tile_2) AND (tile <> tile_2 OR block <= block_2)").drop("group", "near"))
+    return (first.repartition(tasks, "meeting").join(second.repartition(tasks, "meeting"), "meeting")
+            .where("array_contains(near, tile_2) AND (NOT same_group OR tile < tile_2 OR tile = tile_2 AND block <= block_2)")
+            .drop("meeting", "near", "same_group"))
 
 
 def spanning_links(rows: np.ndarray, cols: np.ndarray, n: int) -> np.ndarray:

@@ -74,3 +74,26 @@ def test_a_large_group_of_near_copies_is_compared_in_many_tasks(spark):
     blocks = cut_blocks(rows, 50).count()
     assert sum(r["count"] for r in tasks) == blocks * (blocks + 1) // 2
     assert len(tasks) >= 6 and max(r["count"] for r in tasks) < 0.4 * sum(r["count"] for r in tasks)
+
+
+def test_a_block_is_sent_to_few_of_the_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.llm.blocks import cut_blocks, meet_blocks
+
+    rows = spark.range(2000).selectExpr("id % 2 AS tile", "id AS node", "CAST('x' AS BINARY) AS payload")
+    near = spark.createDataFrame([(0, 0), (0, 1), (1, 1)], "tile long, tile_2 long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "55")
+    try:
+        blocks = cut_blocks(rows, 10).checkpoint()
+        pairs = meet_blocks(blocks, near).select("block", "block_2", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    n = blocks.count()
+    assert len(pairs) == len({frozenset((p.block, p.block_2)) for p in pairs}) == n * (n + 1) // 2
+    tasks = {}
+    for p in pairs:
+        tasks.setdefault(p.block, set()).add(p.task)
+        tasks.setdefault(p.block_2, set()).add(p.task)
+    assert max(map(len, tasks.values())) <= 10
