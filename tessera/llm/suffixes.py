@@ -26,12 +26,16 @@ def _byte_runs(texts: pa.Array, length: int, common: np.ndarray | None = None) -
     span = 24 if length >= 32 else 8
     if len(flat) < length:
         return window_runs(np.zeros(0, np.uint64), np.zeros(1, np.int64), span, length)
-    word = np.lib.stride_tricks.as_strided(flat[:1].view(np.uint8), (len(flat) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
+    word = np.empty(len(flat) // 8 * 8, np.uint64)  # the eight bytes from each byte on
+    for i in range(8):
+        part = flat[i : i + (len(flat) - i) // 8 * 8].view(np.uint64)
+        word[i::8][: len(part)] = part
     hashes = word[: len(flat) - span + 1] * np.uint64(0x9E3779B97F4A7C15)
     for at in range(8, span, 8):
         hashes ^= hashes >> np.uint64(29)
-        hashes = (hashes + word[at : at + len(hashes)]) * np.uint64(0xBF58476D1CE4E5B9)
-    return window_runs(mix(hashes), bounds, span, length, common=common)
+        hashes += word[at : at + len(hashes)]
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return window_runs(hashes, bounds, span, length, common=common)
 
 
 def suffix_array(flat: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

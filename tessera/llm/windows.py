@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,10 @@ from tessera.llm.text import mix, row_chunks
 from tessera.session import ship_package
 
 PARTS = 256
-PART_BITS = 19  # the whole filter has 2^27 bits, 16 MB, whatever the size of the corpus
+PART_BITS = 21  # the whole filter has at most 2^29 bits, 64 MB, whatever the size of the corpus
+CHUNK_BYTES = 1 << 19  # text whose hashes stay in the processor's cache
+BLOCK_BYTES = 32 << 20  # contents that a task holds before it packs them
+ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -70,26 +72,27 @@ def window_runs(hashes: np.ndarray, bounds: np.ndarray, span: int, length: int,
     inside = np.cumsum(change[:-1], dtype=np.int8) > 0
     new = inside.copy()
     new[1:] &= (low[1:] != low[:-1]) | ~inside[:-1]
-    key = mix(low)
-    if common is not None and len(common):
-        first = np.flatnonzero(new)
-        alone = inside & np.isin(_short_key(key[first]), common)[np.maximum(np.cumsum(new) - 1, 0)]
-        new |= alone
+    first = np.flatnonzero(new)
+    key = mix(low[first])
+    often = np.isin(_short_key(key), common) if common is not None and len(common) else np.zeros(1, bool)
+    if often.any():
+        alone = inside & often[np.maximum(np.cumsum(new) - 1, 0)]
         at = np.flatnonzero(alone)
         whole = np.zeros(len(at), np.uint64)
         for step in [*range(0, length - span, span), length - span]:
             whole = mix(whole + hashes[at + step])
-        key[at] = whole
-    first = np.flatnonzero(new)
+        first = np.flatnonzero(new | alone)
+        key = mix(low[first])
+        key[alone[first]] = whole
     row = long[np.searchsorted(begin, first, "right") - 1]
     last = np.minimum(np.append(first[1:], len(low)), bounds[row + 1] - length + 1)
     pieces = -(-(last - first) // longest)
     if pieces.max() > 1:
         part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first, row, stop = (np.repeat(x, pieces) for x in (first, row, last))
+        first, row, stop, key = (np.repeat(x, pieces) for x in (first, row, last, key))
         first = first + part * longest
         last = np.minimum(first + longest, stop)
-    return Runs(first, last, row, key[first])
+    return Runs(first, last, row, key)
 
 
 def _short_key(keys: np.ndarray) -> np.ndarray:
@@ -111,7 +114,8 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
     """A filter of the hashes that occur more than once, about how many runs have one, and the hashes
     (as ``_short_key``) of more than ``often`` runs.
 
-    Some other hashes pass the filter too; that costs time, never a match.
+    The filter grows with the number of these hashes, up to 64 MB. Some other hashes pass it too; that
+    costs time, never a match.
     """
     ship_package(docs.sparkSession)
 
@@ -134,7 +138,7 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
                                               ["part", "keys", "many", "more"])
 
         for batch in batches:
-            for rows in row_chunks(batch, "text"):
+            for rows in row_chunks(batch, "text", CHUNK_BYTES):
                 held.append(runs_of(rows.column("text")).key)
                 if sum(map(len, held)) > 4_000_000:
                     yield parts()
@@ -148,28 +152,37 @@ def shared_keys(docs: DataFrame, runs_of: Callable[[pa.Array], Runs], often: int
         names, at = np.unique(many, return_inverse=True)
         times = np.bincount(at, more, len(names)) + np.searchsorted(keys, names, "right") - np.searchsorted(keys, names)
         twice = keys[1:][keys[1:] == keys[:-1]]
-        bits = np.zeros(1 << PART_BITS, bool)
-        bits[twice >> np.uint32(32 - PART_BITS)] = True
+        size = min(PART_BITS, max(3, (8 * len(twice)).bit_length()))
+        bits = np.zeros(1 << size, bool)
+        bits[twice >> np.uint32(32 - size)] = True
         return pa.table({"part": table.column("part")[:1], "bits": [np.packbits(bits).tobytes()],
                          "runs": [2 * len(twice)], "common": [names[times > often].tobytes()]})
 
     counted = docs.select("text").mapInArrow(count, "part int, keys binary, many binary, more binary")
     rows = counted.groupBy("part").applyInArrow(repeated, "part int, bits binary, runs long, common binary").collect()
-    bits = np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8)
-    for r in rows:  # at most 256 rows of 64 KB
-        bits[r.part] = np.frombuffer(r.bits, np.uint8)
+    bits = {r.part: bytes(r.bits) for r in rows}  # at most 256 rows of 256 KB
     common = [np.frombuffer(r.common, np.uint32).astype(np.uint64) | np.uint64(r.part << 32) for r in rows]
-    return (docs.sparkSession.sparkContext.broadcast(bits.ravel()), sum(r.runs for r in rows),
+    return (docs.sparkSession.sparkContext.broadcast([bits.get(part, b"\0") for part in range(PARTS)]), sum(r.runs for r in rows),
             np.concatenate([np.zeros(0, np.uint64), *common]))
 
 
-def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Whether each hash may occur more than once."""
-    at = key >> np.uint64(64 - 8 - PART_BITS)
-    return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+class Filter:
+    """Tells which hashes may occur more than once, from each part's bits."""
+
+    def __init__(self, parts: list[bytes]):
+        sizes = np.array([len(p) for p in parts])
+        self.bits = np.frombuffer(b"".join(parts), np.uint8)
+        self.begin = (np.cumsum(sizes) - sizes).astype(np.uint64)
+        self.shift = np.array([56 - (8 * n).bit_length() + 1 for n in sizes.tolist()], np.uint64)
 
+    def passes(self, key: np.ndarray) -> np.ndarray:
+        part = (key >> np.uint64(56)).astype(np.intp)
+        at = (key & np.uint64((1 << 56) - 1)) >> self.shift[part]
+        return (self.bits[self.begin[part] + (at >> np.uint64(3))] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
-SLICE = "shard int, doc_id bigint, text_key int, first bigint, size int, content binary"
+
+PACKED = "part int, n int, places binary, contents binary"
+PLACE = {"doc_id": "<i8", "text_key": "<i4", "first": "<i8", "size": "<i4", "shard": "<i4", "width": "<i4"}
 SPANS = "doc_id bigint, text_key int, first bigint, stop bigint"
 
 
@@ -189,50 +202,90 @@ def spans_repeated_before(docs: DataFrame, length: int, items: Callable, find: C
     if len(common):  # at most one for each shard
         bits, runs, _ = shared_keys(docs, lambda texts: items(texts, length, common)[0], shard_runs)
     shards = max(1, runs // shard_runs)
+    parts = max(min(shards, 1024), shards // 32)  # shards travel together, as many small rows cost time and disk
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = Filter(bits.value)
+        held: list[tuple] = []
         for batch in batches:
-            for rows in row_chunks(batch, "text"):
+            for rows in row_chunks(batch, "text", CHUNK_BYTES):
                 found, bounds, content = items(rows.column("text"), length, common)
-                found = found.take(passes(bits.value, found.key))
-                doc = rows.column("doc_id").to_numpy()[found.row]
-                first, stop, ids = found.first.tolist(), (found.last + length - 1).tolist(), doc.tolist()
-                seen: dict[bytes, int] = {}
-                covered, kept, contents = [], [], []
-                for i in np.argsort(doc, kind="stable").tolist():  # smallest documents first
-                    text = content(first[i], stop[i])
-                    if seen.setdefault(text, ids[i]) == ids[i]:
-                        kept.append(i)
-                        contents.append(text)
-                    else:
-                        covered.append(i)
-                for pick, texts in ((kept, contents), (sorted(covered), None)):
-                    yield _slice_rows(rows, found.take(np.array(pick, int)), bounds, length, shards, texts)
+                found = found.take(repeated.passes(found.key))
+                doc, key = (rows.column(c).to_numpy()[found.row] for c in ("doc_id", "text_key"))
+                stop = found.last + length - 1
+                contents = pa.array(list(map(content, found.first.tolist(), stop.tolist())), pa.binary())
+                shard = (found.key % np.uint64(shards)).astype(np.int32)
+                held.append((contents, doc, key, found.first - bounds[found.row], (stop - found.first).astype(np.int32), shard))
+                if sum(h[0].nbytes for h in held) > BLOCK_BYTES:
+                    yield _packed_slices(held, parts)
+                    held.clear()
+        if held:
+            yield _packed_slices(held, parts)
 
     def compare(table: pa.Table) -> pa.Table:
-        stop = pc.add(table.column("first"), table.column("size").cast(pa.int64()))
-        table = table.append_column("stop", stop)
-        known = table.filter(pc.is_null(table.column("content"))).select(["doc_id", "text_key", "first", "stop"])
-        rest = table.filter(pc.is_valid(table.column("content"))).sort_by("doc_id")
-        return pa.concat_tables([known, _shard_spans(rest, length, find)]) if rest.num_rows else known
-
-    return docs.mapInArrow(slices, SLICE).groupBy("shard").applyInArrow(compare, SPANS)
-
-
-def _slice_rows(rows: pa.RecordBatch, run: Runs, bounds: np.ndarray, length: int, shards: int,
-                contents: list[bytes] | None) -> pa.RecordBatch:
-    """Runs as rows for their shards; without contents, as spans known to repeat, joined."""
-    first, stop, row = run.first, run.last + length - 1, run.row
-    shard = (run.key % np.uint64(shards)).astype(np.int32)
-    if contents is None:
-        new = np.append(True, (first[1:] > stop[:-1]) | (row[1:] != row[:-1]))[: len(first)]
-        first, stop, row, shard = first[new], stop[np.append(new[1:], True)[: len(first)]], row[new], shard[new]
-    ids = pa.array(row)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard), rows.column("doc_id").take(ids), rows.column("text_key").take(ids),
-         pa.array(first - bounds[row]), pa.array((stop - first).astype(np.int32)),
-         pa.nulls(len(first), pa.binary()) if contents is None else pa.array(contents, pa.binary())],
-        ["shard", "doc_id", "text_key", "first", "size", "content"])
+        known, rest = _unpacked_slices(table)
+        spans = [known]
+        shard = rest.column("shard").to_numpy()
+        edges = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[: len(shard)]).tolist()
+        for a, b in zip(edges, [*edges[1:], len(shard)]):
+            spans.append(_shard_spans(rest.slice(a, b - a), length, find))
+        return pa.concat_tables(spans)
+
+    return docs.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(compare, SPANS)
+
+
+def _packed_slices(held: list[tuple], parts: int) -> pa.RecordBatch:
+    """Stretches as compressed rows for the parts, those that a smaller document here holds too without
+    their contents, as joined spans."""
+    contents = pa.concat_arrays([h[0] for h in held])
+    doc, key, first, size, shard = (np.concatenate(x) for x in list(zip(*held))[1:])
+    code = contents.dictionary_encode().indices.to_numpy()
+    low = np.full(len(code), np.iinfo(np.int64).max)
+    np.minimum.at(low, code, doc)
+    settled = doc > low[code]
+    old = np.flatnonzero(settled)
+    a, b = first[old], (first + size)[old]
+    new = np.append(True, (a[1:] > b[:-1]) | (a[1:] < a[:-1]) | (doc[old][1:] != doc[old][:-1]) | (key[old][1:] != key[old][:-1]))[: len(old)]
+    size[old[new]] = b[np.append(new[1:], True)[: len(old)]] - a[new]
+    rows = []
+    for pick, full in ((old[new], False), (np.flatnonzero(~settled), True)):
+        pick = pick[np.argsort(shard[pick] % parts, kind="stable")]
+        part = shard[pick] % parts
+        texts = contents.take(pa.array(pick if full else pick[:0]))
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1] if full and len(pick) else np.zeros(len(pick) + 1, np.int32)
+        columns = [x[pick].astype(t) for x, t in zip((doc, key, first, size, shard), PLACE.values())] + [np.diff(ends)]
+        heads = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]).tolist()
+        for i, j in zip(heads, [*heads[1:], len(part)]):
+            # Bytes of equal weight stand together: most are equal.
+            places = b"".join(x[i:j].view(np.uint8).reshape(j - i, -1).T.tobytes() for x in columns)
+            text = ZSTD.compress(texts.buffers()[2][int(ends[i]) : int(ends[j])], asbytes=True) if full else None
+            rows.append((int(part[i]), j - i, ZSTD.compress(places, asbytes=True), text))
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["part", "n", "places", "contents"])
+
+
+def _unpacked_slices(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The spans of one part that are known to repeat, and its other stretches by shard and document."""
+    fields: list[list[np.ndarray]] = [[] for _ in PLACE]
+    texts, known = [], []
+    for n, places, text in zip(*(table.column(c).to_pylist() for c in ("n", "places", "contents"))):
+        data = np.frombuffer(ZSTD.decompress(places, n * sum(int(t[2]) for t in PLACE.values())), np.uint8)
+        for x, t in zip(fields, PLACE.values()):
+            size = n * int(t[2])
+            x.append(np.ascontiguousarray(data[:size].reshape(-1, n).T).view(t).ravel())
+            data = data[size:]
+        known.append(np.full(n, text is None))
+        if text is not None:
+            texts.append(ZSTD.decompress(text, int(fields[-1][-1].sum()), asbytes=True))
+    column = {name: np.concatenate(x) for name, x in zip(PLACE, fields)}
+    column["stop"] = column["first"] + column.pop("size")
+    settled, width = np.concatenate(known), column.pop("width")
+    spans = pa.table({name: column[name][settled] for name in ("doc_id", "text_key", "first", "stop")})
+    rest = pa.table({name: x[~settled] for name, x in column.items()})
+    ends = pa.array(np.append(0, np.cumsum(width[~settled])))
+    contents = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, ends.buffers()[1], pa.py_buffer(b"".join(texts))])
+    order = pa.array(np.lexsort((rest.column("doc_id").to_numpy(), rest.column("shard").to_numpy())))
+    return spans, rest.append_column("content", contents).take(order)
 
 
 def _shard_spans(table: pa.Table, length: int, find: Callable) -> pa.Table:

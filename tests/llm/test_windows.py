@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tessera.llm.automata import _find_known, _words
-from tessera.llm.suffixes import _bytes, _find_repeats
+from tessera.llm.suffixes import _bytes, _find_repeats, repeated_spans
 from tessera.llm.windows import gather_spans, merged, spans_repeated_before
 
 
@@ -42,3 +42,15 @@ def test_common_phrase_is_not_compared_in_one_place(spark, length, items, find,
             if first.setdefault(tuple(parts[i : i + length]), doc) < doc:
                 want |= {(doc, j) for j in range(i, i + length)}
     assert got == want and want
+
+
+def test_stretches_travel_compressed(spark):
+    """Each invented text stands twice; its overlapping stretches take little more room than the texts."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["the", "of", "tion", "er", "and", "on"]) + rng.choice("aeiou") * rng.randrange(3) for _ in range(400)) for _ in range(500)]
+    rows = list(enumerate([*texts, *(f"{t[:700]}|{t[700:]}" for t in texts)]))
+    spans = repeated_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(2))
+    assert len(spans.collect()) >= 500
+    leaves = spans._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    shuffles = [leaves.apply(i).shuffle().metrics() for i in range(leaves.size())]
+    assert 0 < sum(m.apply("shuffleBytesWritten").value() for m in shuffles) < 1.6 * sum(len(t) for _, t in rows)
