@@ -3,7 +3,8 @@
 The pieces that match a stretch of text form a lattice. A forward Viterbi pass gives the best score up
 to every position. It is an exact estimate for an A* search from the end backwards, which therefore
 completes segmentations in order of their scores. No piece reaches across the start of a word, so each
-distinct word is searched once, and a text's best segmentations combine those of its words.
+distinct word is searched once, and a text's best segmentations combine those of its words. Words are
+searched in alphabetical order: those that begin alike share the beginning of their lattice.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ class Pieces:
             raise ValueError("the vocabulary has pieces that reach across the start of a word")
         self.best = best
         self.known = {names[i]: (i, model.get_score(i)) for i in usual}
-        self.lattice: dict[str, tuple | None] = {name[:n]: None for name in self.known for n in range(1, len(name))}
-        self.lattice |= self.known  # None: no piece, but the start of one
+        self.tails: dict[str, tuple | None] = {name[n:]: None for name in self.known for n in range(1, len(name))}
+        self.tails |= {name: (score, self._packed([i])) for name, (i, score) in self.known.items()}  # None: only the end of a piece
         self.byte_ids = {int(names[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.spelt = min(s for _, s in self.known.values() if s > -1e8) - 10
         self.text = [b""] * len(names)
@@ -52,59 +53,104 @@ class Pieces:
             self.text[i] = bytes([value])
         self._words: dict[str, tuple] = {}
         self._limit = limit
+        self._last: tuple[str, list, list] = ("", [0.0], [[]])  # the word searched last, with its lattice
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, "<i4").tobytes()
 
     def word(self, text: str) -> list[tuple[float, bytes]]:
         """Scores and ids (32-bit) of the best segmentations of one word, the best first."""
-        find, n = self.lattice.get, len(text)
-        arcs: list[list[tuple]] = [[] for _ in range(n + 1)]  # by end: start, score, ids
-        top = [0.0] + [float("-inf")] * n
-        for start in range(n):
-            so_far = top[start]
-            if text[start] not in self.known:
-                spelt = tuple([self.byte_ids[b] for b in text[start].encode(errors="surrogatepass")])
-                arcs[start + 1].append((start, self.spelt, spelt))
-                top[start + 1] = max(top[start + 1], so_far + self.spelt)
-            for end in range(start + 1, n + 1):
+        find, n = self.tails.get, len(text)
+        last, top, arcs = self._last  # by end: the best total, and arcs (total, start, score, ids)
+        same = 0
+        for x, y in zip(text, last):
+            if x != y:
+                break
+            same += 1
+        del top[same + 1 :], arcs[same + 1 :]
+        for end in range(same + 1, n + 1):
+            into = []
+            if text[end - 1] not in self.known:
+                spelt = self._packed([self.byte_ids[b] for b in text[end - 1].encode(errors="surrogatepass")])
+                into.append((top[end - 1] + self.spelt, end - 1, self.spelt, spelt))
+            for start in range(end - 1, -1, -1):
                 piece = find(text[start:end], False)
                 if piece:
-                    score = piece[1]
-                    arcs[end].append((start, score, piece[:1]))
-                    if so_far + score > top[end]:
-                        top[end] = so_far + score
+                    score, ids = piece
+                    into.append((top[start] + score, start, score, ids))
                 elif piece is False:
                     break
+            into.reverse()
+            arcs.append(into)
+            top.append(max(into)[0])
+        self._last = (text, top, arcs)
         found = []
-        queue = [(-top[n], 0, n, 0.0, ())]  # best total, order of arrival, position, score behind it, its pieces
+        queue: list[tuple] = []
+        node = (-top[n], 0, n, 0.0, ())  # best total, order of arrival, position, score behind it, its pieces
         count = 1
-        while queue and len(found) < self.best:
-            _, _, at, behind, path = heapq.heappop(queue)
-            if not at:
-                ids = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((behind, np.array(ids, "<i4").tobytes()))
+        # Each node stands for other segmentations, so what is below the best few totals is never needed.
+        totals, least, slack = [top[n]], float("-inf"), 1e-9 * abs(top[n])
+        while True:
+            _, _, at, behind, path = node
+            if at:
+                node = None
+                for total, start, score, ids in arcs[at]:
+                    total += behind
+                    if total < least:
+                        continue
+                    other = (-total, count, start, behind + score, (ids, path))
+                    count += 1
+                    if node is None:
+                        node = other
+                        continue
+                    if other < node:
+                        node, other = other, node
+                    heapq.heappush(queue, other)
+                    heapq.heappush(totals, -other[0])
+                    if len(totals) > self.best:
+                        heapq.heappop(totals)
+                    if len(totals) == self.best:
+                        least = totals[0] - slack
+                node = heapq.heappushpop(queue, node)  # mostly the same: the estimate is exact
                 continue
-            for start, score, ids in arcs[at]:
-                heapq.heappush(queue, (-(top[start] + score + behind), count, start, behind + score, (ids, path)))
-                count += 1
-        return found
+            pieces = []
+            while path:
+                pieces.append(path[0])
+                path = path[1]
+            found.append((behind, b"".join(pieces)))
+            if not queue or len(found) == self.best:
+                return found
+            node = heapq.heappop(queue)
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """Scores and ids of the best segmentations of a whole text, the best first."""
-        if not text:
-            return [(0.0, b"")]
-        if text[0] == " " or text[-1] == " " or "  " in text or SPACE in text:
-            words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        else:
-            words = text.split(" ")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
+        """What ``encode`` returns for each text."""
+        split = [self._split(t) for t in texts]
         known = self._words
         if len(known) > self._limit:  # rare words make room; frequent ones return at once
             known.clear()
-        for w in set(words):
-            if w not in known:
-                found = self.word(SPACE + w)
-                known[w] = (*found[0], found[1][0] - found[0][0] if len(found) > 1 else float("-inf"), tuple(found))
+        for w in sorted(w for w in set().union(*split) if w not in known):  # neighbours share the start of their lattice
+            found = self.word(SPACE + w)
+            known[w] = (*found[0], found[1][0] - found[0][0] if len(found) > 1 else float("-inf"), tuple(found))
+        return [self._combined(words) for words in split]
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        if not text:
+            return []
+        if text[0] == " " or text[-1] == " " or "  " in text or SPACE in text:
+            return WORD.findall(SPACE + text.replace(" ", SPACE))
+        return text.split(" ")
+
+    def _combined(self, words: list[str]) -> list[tuple[float, bytes]]:
+        """The best segmentations of a text from those of its words."""
+        if not words:
+            return [(0.0, b"")]
+        known = self._words
         ways = [known[w] for w in words]
         parts = [w[1] for w in ways]
         total = sum([w[0] for w in ways])
@@ -149,8 +195,8 @@ def encode(docs: DataFrame, model_file: str, best: int = 3) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model_file, best)
         for batch in batches:
-            for rows in row_chunks(batch, "text", 1 << 20):
-                found = [vocabulary.encode(t) for t in pc.fill_null(rows.column("text"), "").to_pylist()]
+            for rows in row_chunks(batch, "text"):
+                found = vocabulary.encode_all(pc.fill_null(rows.column("text"), "").to_pylist())
                 ways = np.array([len(f) for f in found])
                 flat = [way for f in found for way in f]
                 sizes = np.array([len(ids) // 4 for _, ids in flat])

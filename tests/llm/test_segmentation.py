@@ -33,6 +33,13 @@ def test_best_scores(text):
         assert vocabulary.decode(np.frombuffer(ids, "<i4").tolist()) == text
 
 
+def test_words_searched_together():
+    """Words that begin alike are searched one after another, with the results of a search by itself."""
+    texts = ["the then there", "them né ne", "", "then  the nés", "theremin"]
+    together = Pieces(MODEL, 3).encode_all(texts)
+    assert together == [Pieces(MODEL, 3).encode(t) for t in texts]
+
+
 def test_round_trip(spark):
     texts = [None, "", " ", "Two  words.", "Zoë\t 丁 <s> <0x41>", "long" * 3000, "a b " * 2000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
