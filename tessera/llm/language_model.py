@@ -1,10 +1,12 @@
 """Scores texts with an interpolated modified Kneser-Ney model of word triples, counted in Spark.
 
-Tasks count word triples and send them, by their first two words, to the parts of the model. Each part
-tells the parts of the word pairs how many different words stand before a pair, and those tell the parts
-of the single words how many stand before a word. A text's first word has only the start before it, so it
-counts as a pair, as often as it occurs. A part is a few sorted arrays of hashes in the shared folder. Scoring tasks map those files into memory and look up their
-texts' words, so the model is never loaded whole and never passes the driver.
+Words are counted first and numbered by how often they occur, so that the numbers of most are small and
+pack well. Tasks then count word triples and send them, by their first two words, to the parts of the
+model. Each part tells the parts of the word pairs how many different words stand before a pair, and those
+tell the parts of the single words how many stand before a word. A text's first word has only the start
+before it, so it counts as a pair, as often as it occurs. A part is a few arrays in the shared folder.
+Scoring tasks map those files into memory and look up their texts' words, so the model is never loaded
+whole and never passes the driver.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from pyspark.sql import functions as F
 from tessera.llm.text import flat_bytes, lower_ascii, mix, row_chunks, word_bounds, word_hashes
 from tessera.session import ship_package, work_dir
 
-KEY_BITS = 56  # hashes travel as seven bytes
+KEY_BITS = 56  # of a word's hash; the first eight name its part
 PARTS = 256
-NONE, START, END = np.uint64(0), np.uint64(1), np.uint64(2)
-ROWS = "part int, a binary, sizes binary, b binary, counts binary"
-TRIPLES = "part int, first binary, second binary, sizes binary, word binary, counts binary"
+END = np.uint64(2)  # in place of a hash
+# A word's number is its part, in the first 8 of 32 bits, and its place there, from 1. Place 0 is for these:
+NONE, START, UNKNOWN = np.uint64(0), np.uint64(1 << 24), np.uint64(2 << 24)
+HALF, LOW = np.uint64(32), np.uint64(2**32 - 1)
+CODEC = pa.Codec("zstd")
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,33 +45,52 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first + np.arange(len(first))
 
 
-def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each word."""
-    before = np.append(START, words[:-1])[: len(words)]
-    before[bounds[:-1]] = START
+def shifted(words: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """What stands before each word of a text; ``start`` before its first."""
+    before = np.append(words[:1], words[:-1])[: len(words)]
+    before[bounds[:-1]] = start
     return before
 
 
-def earlier(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word two before each word; none for a text's first word."""
-    out = pairs(before, bounds)
-    out[bounds[:-1]] = NONE
-    return out
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: first the last byte of each, then the one before it."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    packed = [CODEC.compress(p, asbytes=True) if p.any() else b"" for p in planes]
+    return np.array([len(values), width, *map(len, packed)], "<u4").tobytes() + b"".join(packed)
 
 
-def _short(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+def _unpack(data: bytes) -> np.ndarray:
+    size, width = np.frombuffer(data, "<u4", 2).tolist()
+    out = np.zeros((size, 8), np.uint8)
+    at = 8 + 4 * width
+    for k, n in enumerate(np.frombuffer(data, "<u4", width, 8).tolist()):
+        if n:
+            out[:, k] = np.frombuffer(CODEC.decompress(data[at : at + n], size), np.uint8)
+        at += n
+    return out.view("<u8").ravel()
 
 
-def _keys(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 7, 8), np.uint8)
-    out[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
-    return out.view("<u8").ravel()
+def _pack_rising(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _column(table: pa.Table, name: str, rising: bool = False) -> np.ndarray:
+    """The numbers that the rows of a column hold, one row after another."""
+    rows = [_unpack(x.as_py()) for x in table.column(name)]
+    return np.concatenate([np.cumsum(x, dtype=np.uint64) for x in rows] if rising else rows)
+
 
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where a new one of the sorted keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
 
-def _heads(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of sorted keys begins."""
-    return np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))[: len(keys[0])])
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, sorted, where each stood, and the sums of their counts."""
+    order = np.argsort(keys)
+    heads = _heads(keys[order])
+    return keys[order][heads], order[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
 
 
 def _parts(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
@@ -81,71 +104,58 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names)
 
 
-def _by_part(a: np.ndarray, b: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """Rows for the model's parts from counts of pairs sorted by (a, b)."""
-    rows = []
-    for part, i, j in _parts(a, KEY_BITS):
-        heads = _heads(a[i:j])
-        rows.append((part, _short(a[i:j][heads]), np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
-                     _short(b[i:j]), *(x[i:j].astype("<u4").tobytes() for x in (counts, *more.values()))))
-    return _batch(rows, ["part", "a", "sizes", "b", "counts", *more])
-
-
-def _summed(a: np.ndarray, b: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    heads = _heads(a, b)
-    return a[heads], b[heads], *(np.add.reduceat(c[order], heads) for c in counts)
-
-
-def _summed_triples(first: np.ndarray, second: np.ndarray, word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The triples' contexts, their words and their summed counts, sorted by context and word.
-
-    First words of texts are each their own context, so that they are spread over the parts.
-    """
-    context = np.where(first == NONE, mix(word), _pair_key(first, second))
-    order = np.lexsort((word, context))
-    heads = _heads(context[order], word[order])
-    kept = order[heads]
-    return context[kept], first[kept], second[kept], word[kept], np.add.reduceat(counts[order], heads)
+def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of some millions of words at a time, and the texts' bounds."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        words, sizes = np.concatenate([w for w, _ in held]), np.concatenate([np.diff(b) for _, b in held])
+        held.clear()
+        return words, np.append(0, np.cumsum(sizes))
 
-def _triples_by_part(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
-    context, first, second, word, counts = _summed_triples(first, second, word, np.ones(len(word), np.int64))
-    rows = []
-    for part, i, j in _parts(context, 64):
-        heads = _heads(context[i:j])
-        rows.append((part, _short(first[i:j][heads]), _short(second[i:j][heads]), np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
-                     _short(word[i:j]), counts[i:j].astype("<u4").tobytes()))
-    return _batch(rows, ["part", "first", "second", "sizes", "word", "counts"])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for rows in row_chunks(batch, "text"):
-            words, bounds = tokens(rows.column("text"))
-            before = pairs(words, bounds)
-            held.append((earlier(before, bounds), before, words))
-            if sum(len(x[0]) for x in held) > 3_000_000:
-                triples = [np.concatenate(x) for x in zip(*held)]
-                held.clear()
-                yield _triples_by_part(*triples)
+            held.append(tokens(rows.column("text")))
+            if sum(len(w) for w, _ in held) > 3_000_000:
+                yield joined()
     if held:
-        yield _triples_by_part(*(np.concatenate(x) for x in zip(*held)))
+        yield joined()
 
 
-def _numbers(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column(name)]).astype(np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words, _ in _token_chunks(batches):
+        words, counts = np.unique(words, return_counts=True)
+        rest = words & np.uint64(2 ** (KEY_BITS - 8) - 1)
+        yield _batch([(part, _pack_rising(rest[i:j]), _pack(counts[i:j] - 1)) for part, i, j in _parts(words, KEY_BITS)],
+                     ["part", "word", "counts"])
 
 
-def _words(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([_keys(k.as_py()) for k in table.column(name)])
+def _count_triples(folder: str):
+    """Count triples of word numbers. A text's first word has itself as its context, which spreads them over the parts."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, bounds in _token_chunks(batches):
+            names, at = np.unique(words, return_inverse=True)
+            word = _numbers(folder, names)[0][at]
+            before = shifted(word, bounds, START)
+            context = shifted(before, bounds, NONE) << HALF | before
+            context[bounds[:-1]] = word[bounds[:-1]]
+            part = (mix(context) >> np.uint64(56)).astype(np.uint8)
+            order = np.argsort(part, kind="stable")
+            rows = []
+            for p, i, j in _parts(part[order].astype(np.uint64), 8):
+                c, w = context[order[i:j]], word[order[i:j]]
+                by = np.lexsort((w, c))
+                c, w = c[by], w[by]
+                heads = np.flatnonzero(np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1])))
+                counts = np.diff(np.append(heads, len(c)))
+                c, w = c[heads], w[heads]
+                heads = _heads(c)
+                rows.append((p, _pack_rising(c[heads] >> HALF), _pack(c[heads] & LOW), _pack(np.diff(np.append(heads, len(c))) - 1),
+                             _pack(w), _pack(counts - 1)))
+            yield _batch(rows, ["part", "first", "second", "sizes", "word", "counts"])
 
-def _read(table: pa.Table, *more: str) -> tuple[np.ndarray, ...]:
-    """All pairs of one part with their counts."""
-    return np.repeat(_words(table, "a"), _numbers(table, "sizes")), _words(table, "b"), *(_numbers(table, x) for x in ("counts", *more))
+    return run
 
 
 def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
@@ -160,82 +170,128 @@ def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
         store.move(spare, f"{path}/{name}-{key}.npy")
 
 
-def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
+def _index(name: str, keys: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted hashes in four bytes each: their first bits are told by where they stand."""
+    bits = max(len(keys) // 16, 2).bit_length() - 1
+    starts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+    return {name: (keys << np.uint64(bits) >> HALF).astype(np.uint32), f"{name}_starts": starts.astype(np.uint32)}
+
+
+def _search(known: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where an index has the keys, and whether it has them."""
+    bits = len(starts).bit_length() - 1
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    rest = (keys << np.uint64(bits) >> HALF).astype(np.uint32)
+    at, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    step = 1 << int((end - at).max(initial=0)).bit_length() >> 1
+    while step:
+        there = at + step
+        at += step * ((there <= end) & (known[np.minimum(there, end) - 1] < rest))
+        step >>= 1
+    hit = at < end
+    at[~hit] = 0
+    return at, hit & (known[at] == rest)
+
+
+def _coded(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of numbers that often recur, as places in a list of the different ones."""
+    factors = mix(np.arange(1, 1 + values.shape[1], dtype=np.uint64)) | np.uint64(1)
+    _, first, place = np.unique((values.astype(np.uint64) * factors).sum(1, dtype=np.uint64), return_index=True, return_inverse=True)
+    return {name: place.astype(np.min_scalar_type(len(first))), f"{name}_values": values[first].astype(np.int64)}
+
+
+def _counted(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted keys with their counts. Most occur once, and need no count."""
+    once = counts == 1
+    return {**_index("once", keys[once]), **_index("more", keys[~once]), **_coded("counts", counts[~once][:, None]),
+            "fours": np.array(_fours(counts))}
 
 
 def _fours(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
-def _following(counts: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _following(counts: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """What follows each context: the sum of its counts, and how many of them are 1, 2 and more."""
-    classes = np.minimum(counts, 3)
-    after = np.stack([np.add.reduceat((classes == c).astype(np.int64), heads) for c in (1, 2, 3)], 1)
-    return np.add.reduceat(counts, heads), after
+    if not len(heads):
+        return np.zeros((0, 4), np.int64)
+    return np.stack([np.add.reduceat(x, heads) for x in (counts, *((np.minimum(counts, 3) == c).astype(np.int64) for c in (1, 2, 3)))], 1)
+
+
+def _triple_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context + word * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _store_words(folder: str):
+    """Number one part's words, the most frequent first, and save them with their counts; return their totals."""
+
+    def run(table: pa.Table) -> pa.Table:
+        word, _, counts = _summed(_column(table, "word", rising=True), _column(table, "counts").astype(np.int64) + 1)
+        place = np.empty(len(word), np.int64)
+        place[np.argsort(-counts, kind="stable")] = np.arange(1, len(word) + 1)
+        _save(folder, f"words{table.column('part')[0].as_py()}", **_index("word", word << np.uint64(72 - KEY_BITS)),
+              place=place.astype(np.min_scalar_type(len(word))), **_coded("counts", counts[:, None]))
+        return pa.table({"tokens": [int(counts.sum())], "words": [len(word)]})
+
+    return run
 
 
 def _store_triples(folder: str):
     """Save one part's triple counts and what follows each two words; pass on how many words precede each pair."""
 
     def run(table: pa.Table) -> pa.Table:
-        sizes = _numbers(table, "sizes")
-        context, first, second, word, counts = _summed_triples(
-            *(np.repeat(_words(table, x), sizes) for x in ("first", "second")), _words(table, "word"), _numbers(table, "counts"))
-        full = first != NONE
-        contexts, number = context[full], counts[full]
-        heads = _heads(contexts)
-        total, after = _following(number, heads)
-        key = _pair_key(contexts, word[full])
-        order = np.argsort(key)
-        once = number[order] == 1
-        lone = total == 1  # most contexts occur once, and need no numbers
-        _save(folder, f"triples{table.column('part')[0].as_py()}", once=key[order][once], more=key[order][~once],
-              counts=number[order][~once].astype(np.uint32), lone=contexts[heads][lone], first=contexts[heads][~lone],
-              total=total[~lone].astype(np.uint32), after=after[~lone].astype(np.uint32), fours=np.array(_fours(number)))
-        a, b, preceding, occurrences = _summed(second, word, np.where(full, 1, counts), counts)
-        return pa.Table.from_batches([_by_part(a, b, preceding, occurrences=occurrences)])
+        context = np.repeat(_column(table, "first", rising=True) << HALF | _column(table, "second"), _column(table, "sizes").astype(np.int64) + 1)
+        word, counts = _column(table, "word"), _column(table, "counts").astype(np.int64) + 1
+        hashed = mix(context)
+        key, at, counts = _summed(_triple_keys(hashed, word), counts)
+        context, word, hashed = context[at], word[at], hashed[at]
+        full = context > LOW
+        order = np.flatnonzero(full)
+        order = order[np.argsort(hashed[order])]
+        heads = _heads(hashed[order])
+        after = _following(counts[order], heads)
+        contexts = hashed[order][heads] << np.uint64(8)
+        lone = after[:, 0] == 1  # most contexts occur once, and need no numbers
+        _save(folder, f"triples{table.column('part')[0].as_py()}", **_counted(key[full], counts[full]),
+              **_index("lone", contexts[lone]), **_index("context", contexts[~lone]), **_coded("after", after[~lone]))
+        pair, _, preceding = _summed(np.where(full, context, START) << HALF | word, np.where(full, 1, counts))
+        rows = [(part, _pack_rising(pair[i:j] >> HALF & np.uint64(2**24 - 1)), _pack(pair[i:j] & LOW), _pack(preceding[i:j] - 1))
+                for part, i, j in _parts(pair, 64)]
+        return pa.Table.from_batches([_batch(rows, ["part", "first", "word", "counts"])])
 
     return run
 
 
 def _store_pairs(folder: str):
-    """Save one part's pair counts and what follows each first word; pass on what precedes each second."""
+    """Save one part's pair counts and what follows each first word; pass on how many words precede each second."""
 
     def run(table: pa.Table) -> pa.Table:
-        a, b, counts, occurrences = _summed(*_read(table, "occurrences"))
         part = table.column("part")[0].as_py()
-        heads = _heads(a)
-        total, after = _following(counts, heads)
-        key = _pair_key(a, b)
+        pair = (_column(table, "first", rising=True) | np.uint64(part << 24)) << HALF | _column(table, "word")
+        pair, _, counts = _summed(pair, _column(table, "counts").astype(np.int64) + 1)
+        first = (pair >> HALF & np.uint64(2**24 - 1)).astype(np.int64)
+        heads = _heads(first)
+        after = np.zeros((first[-1] + 1, 4), np.int64)
+        after[first[heads]] = _following(counts, heads)
+        key = mix(pair)
         order = np.argsort(key)
-        once = counts[order] == 1
-        _save(folder, f"pairs{part}", once=key[order][once], more=key[order][~once],
-              counts=counts[order][~once].astype(np.uint32), first=a[heads],
-              total=total.astype(np.uint32), after=after.astype(np.uint32))
-        order = np.argsort(b, kind="stable")
-        b = b[order]
-        heads = _heads(b)
-        words, contexts, total = b[heads], np.diff(np.append(heads, len(b))), np.add.reduceat(occurrences[order], heads)
-        out = _by_part(words, contexts.astype(np.uint64), total)
-        fours = pa.array([_fours(counts)] * out.num_rows, pa.list_(pa.int64()))
-        return pa.Table.from_batches([out.append_column("fours", fours).append_column("source", pa.array([part] * out.num_rows, pa.int32()))])
+        _save(folder, f"pairs{part}", **_counted(key[order], counts[order]), **_coded("after", after))
+        word, contexts = np.unique(pair & LOW, return_counts=True)
+        rows = [(p, _pack_rising(word[i:j] & np.uint64(2**24 - 1)), _pack(contexts[i:j] - 1)) for p, i, j in _parts(word, 32)]
+        return pa.Table.from_batches([_batch(rows, ["part", "word", "contexts"])])
 
     return run
 
 
-def _store_words(folder: str):
-    """Save one part's words with their counts and numbers of preceding words; return its totals."""
+def _store_contexts(folder: str):
+    """Save how many different words precede each word of one part; return the totals."""
 
     def run(table: pa.Table) -> pa.Table:
-        word, contexts, counts = _read(table)
-        order = np.argsort(word, kind="stable")
-        heads = _heads(word[order])
-        contexts = np.add.reduceat(contexts[order].astype(np.int64), heads)
-        counts = np.add.reduceat(counts[order], heads)
-        _save(folder, f"words{table.column('part')[0].as_py()}", word=word[order][heads], count=counts.astype(np.uint32),
-              contexts=contexts.astype(np.uint32))
-        return pa.table({"totals": pa.array([[int(counts.sum()), len(heads), int(contexts.sum()), *_fours(contexts)]], pa.list_(pa.int64()))})
+        word, _, contexts = _summed(_column(table, "word", rising=True), _column(table, "contexts").astype(np.int64) + 1)
+        out = np.zeros(int(word[-1]) + 1, np.int64)
+        out[word.astype(np.int64)] = contexts
+        _save(folder, f"contexts{table.column('part')[0].as_py()}", **_coded("number", out[:, None]))
+        return pa.table({"totals": pa.array([[int(contexts.sum()), *_fours(contexts)]], pa.list_(pa.int64()))})
 
     return run
 
@@ -247,62 +303,96 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
-@functools.lru_cache(maxsize=1)
-def _mapped(folder: str) -> dict[str, np.ndarray]:
-    """The model's arrays, mapped into memory. Files that are not on a mounted path are copied first."""
+@functools.lru_cache(maxsize=2)
+def _mapped(folder: str) -> dict[str, dict[str, np.ndarray]]:
+    """The arrays of each part, mapped into memory. Files that are not on a mounted path are copied first."""
     store, path = fs.FileSystem.from_uri(folder)
     if not isinstance(store, fs.LocalFileSystem):
         local = tempfile.mkdtemp()
         fs.copy_files(path, local, source_filesystem=store)
         path = local
-    names = [f.base_name for f in fs.LocalFileSystem().get_file_info(fs.FileSelector(path)) if f.base_name.endswith(".npy")]
-    return {n[:-4]: np.load(f"{path}/{n}", mmap_mode="r") for n in names}
+    out: dict[str, dict[str, np.ndarray]] = {}
+    for file in fs.LocalFileSystem().get_file_info(fs.FileSelector(path)):
+        if file.base_name.endswith(".npy"):
+            part, name = file.base_name[:-4].split("-")
+            out.setdefault(part, {})[name] = np.asarray(np.load(file.path, mmap_mode="r"))
+    return out
+
+
+@functools.lru_cache(maxsize=4)
+def _discounts(folder: str, kind: str) -> np.ndarray:
+    return discounts(np.sum([x["fours"] for name, x in _mapped(folder).items() if name.startswith(kind)] or [[0] * 4], axis=0).tolist())
+
+
+def _by_part(folder: str, kind: str, part: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+    """The arrays of each part that is asked for, and which rows ask for it."""
+    order = np.argsort(part.astype(np.uint8), kind="stable")
+    for p, i, j in _parts(part[order].astype(np.uint64), 8):
+        if arrays := _mapped(folder).get(f"{kind}{p}"):
+            yield arrays, order[i:j]
+
+
+def _numbers(folder: str, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and counts of words, given their hashes."""
+    number, count = np.full(len(names), UNKNOWN), np.zeros(len(names), np.int64)
+    part = names >> np.uint64(KEY_BITS - 8)
+    for arrays, rows in _by_part(folder, "words", part):
+        at, hit = _search(arrays["word"], arrays["word_starts"], names[rows] << np.uint64(72 - KEY_BITS))
+        rows, at = rows[hit], at[hit]
+        number[rows] = part[rows] << np.uint64(24) | arrays["place"][at].astype(np.uint64)
+        count[rows] = arrays["counts_values"][arrays["counts"][at], 0]
+    return number, count
 
 
 class Model:
-    """A counted model: its folder and the few numbers that hold for the whole corpus."""
-
-    def __init__(self, folder: str, totals: np.ndarray, pair_fours: list[int]):
-        self.folder = folder
-        self.tokens, self.words, self.pairs = (int(x) for x in totals[:3])
-        self.pair_discount, self.word_discount = discounts(pair_fours), discounts(totals[3:].tolist())
-        n1, n2, n3 = totals[3], totals[4], self.words - totals[3] - totals[4]
-        self.spare = float(self.word_discount[1:] @ [n1, n2, n3])
-
-    def _find(self, kind: str, part: np.ndarray, key: np.ndarray, by: str, *values: str) -> list[np.ndarray]:
-        """Values of sorted keys, zero where a key is unknown."""
-        arrays = _mapped(self.folder)
-        out: list = [None] * len(values)
-        cuts = np.searchsorted(part, np.arange(PARTS + 1)).tolist()
-        for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            known = arrays.get(f"{kind}{p}-{by}")
-            if j == i or known is None or not len(known):
-                continue
-            at = np.minimum(np.searchsorted(known, key[i:j]), len(known) - 1)
-            hit = known[at] == key[i:j]
-            for k, v in enumerate(values):
-                found = np.ones(j - i, np.int64) if v == by else arrays[f"{kind}{p}-{v}"][at].astype(np.int64)
-                if out[k] is None:
-                    out[k] = np.zeros((len(key), *found.shape[1:]), np.int64)
-                out[k][i:j] = found * (hit if found.ndim == 1 else hit[:, None])
-        return [np.zeros((len(key), 3) if v == "after" else len(key), np.int64) if x is None else x for x, v in zip(out, values)]
-
-    def _triple_scores(self, first: np.ndarray, before: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Each word's probability after the two before it, given its probability after one."""
-        context, at = np.unique(_pair_key(first, before), return_inverse=True)
-        part = (context >> np.uint64(56)).astype(np.int64)
-        total, after = self._find("triples", part, context, "first", "total", "after")
-        lone, = self._find("triples", part, context, "lone", "lone")
-        total, after[:, 0] = total + lone, after[:, 0] + lone
-        key = _pair_key(context[at], words)
-        order = np.lexsort((key, part[at]))
-        one, = self._find("triples", part[at][order], key[order], "once", "once")
-        more, = self._find("triples", part[at][order], key[order], "more", "counts")
-        seen = np.zeros(len(words), np.int64)
-        seen[order] = one + more
-        taken = discounts(np.sum([x for name, x in _mapped(self.folder).items() if name.endswith("-fours")] or [[0] * 4], axis=0).tolist())
-        share = seen - taken[np.minimum(seen, 3)] + (after @ taken[1:])[at] * lower
-        return np.where((total[at] > 0) & (first != NONE), share / np.maximum(total[at], 1), lower)
+    """A counted model: its folders and the few numbers that hold for the whole corpus."""
+
+    def __init__(self, words_folder: str, folder: str, tokens: int, words: int, totals: list[int]):
+        self.words_folder, self.folder = words_folder, folder
+        self.tokens, self.words, self.pairs = tokens, words, totals[0]
+        self.word_discount = discounts(totals[1:])
+        self.spare = float(self.word_discount[1:] @ [totals[1], totals[2], words - totals[1] - totals[2]])
+
+    def _seen(self, kind: str, part: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """How often pairs or triples were counted."""
+        out = np.zeros(len(key), np.int64)
+        for arrays, rows in _by_part(self.folder, kind, part):
+            wanted = key[rows]
+            if len(arrays["once"]):
+                out[rows] = _search(arrays["once"], arrays["once_starts"], wanted)[1]
+            if len(arrays["more"]):
+                at, hit = _search(arrays["more"], arrays["more_starts"], wanted)
+                out[rows[hit]] = arrays["counts_values"][arrays["counts"][at[hit]], 0]
+        return out
+
+    def _after_words(self, number: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per word: how many different words precede it, the sum of the counts after it, and what they leave to others."""
+        contexts, total, left = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64), np.zeros(len(number))
+        part, place = number >> np.uint64(24), (number & np.uint64(2**24 - 1)).astype(np.int64)
+        for arrays, rows in _by_part(self.folder, "contexts", part):
+            rows = rows[place[rows] < len(arrays["number"])]
+            contexts[rows] = arrays["number_values"][arrays["number"][place[rows]], 0]
+        for arrays, rows in _by_part(self.folder, "pairs", part):
+            rows = rows[place[rows] < len(arrays["after"])]
+            after = arrays["after_values"]
+            at = arrays["after"][place[rows]]
+            total[rows], left[rows] = after[at, 0], (after[:, 1:] @ _discounts(self.folder, "pairs")[1:])[at]
+        return contexts, total, left
+
+    def _after_pairs(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per two words: the sum of the counts after them, and what they leave to others."""
+        total, left = np.zeros(len(context), np.int64), np.zeros(len(context))
+        taken = _discounts(self.folder, "triples")
+        for arrays, rows in _by_part(self.folder, "triples", context >> np.uint64(56)):
+            wanted = context[rows] << np.uint64(8)
+            if len(arrays["lone"]):
+                hit = _search(arrays["lone"], arrays["lone_starts"], wanted)[1]
+                total[rows], left[rows] = hit, hit * taken[1]
+            if len(arrays["context"]):
+                at, hit = _search(arrays["context"], arrays["context_starts"], wanted)
+                after, at = arrays["after_values"], arrays["after"][at[hit]]
+                total[rows[hit]], left[rows[hit]] = after[at, 0], (after[:, 1:] @ taken[1:])[at]
+        return total, left
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and the log10 probabilities of the baseline and the model."""
@@ -313,44 +403,50 @@ class Model:
     def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The texts' bounds in tokens, and per token its count and its probability by either model."""
         words, bounds = tokens(texts)
-        before = pairs(words, bounds)
-        names, at = np.unique(np.concatenate([words, [START]]), return_inverse=True)
-        part = (names >> np.uint64(KEY_BITS - 8)).astype(np.int64)
-        count, contexts = self._find("words", part, names, "word", "count", "contexts")
-        total, after = self._find("pairs", part, names, "first", "total", "after")
+        names, at = np.unique(words, return_inverse=True)
+        number, count = _numbers(self.words_folder, names)
+        number = np.append(number, START)
+        contexts, total, left = self._after_words(number)
         uniform = 1 / (self.words + 1)
         low = (contexts - self.word_discount[np.minimum(contexts, 3)] + self.spare * uniform) / max(self.pairs, 1)
         if not self.pairs:
-            low = np.full(len(names), uniform)
-        word, prev = at[:-1], np.searchsorted(names, before)
-        key = _pair_key(before, words)
-        order = np.lexsort((key, part[prev]))
-        one, = self._find("pairs", part[prev][order], key[order], "once", "once")
-        more, = self._find("pairs", part[prev][order], key[order], "more", "counts")
-        seen = np.zeros(len(words), np.int64)
-        seen[order] = one + more
-        share = (seen - self.pair_discount[np.minimum(seen, 3)] + (after @ self.pair_discount[1:])[prev] * low[word])
-        model = np.where(total[prev] > 0, share / np.maximum(total[prev], 1), low[word])
-        model = self._triple_scores(earlier(before, bounds), before, words, model)
-        base = (count[word] + 1) / (self.tokens + self.words + 1)
-        return bounds, count[word], base, model
+            low = np.full(len(number), uniform)
+        prev = shifted(at, bounds, len(names))
+        word, before = number[at], number[prev]
+        seen = self._seen("pairs", before >> np.uint64(24), mix(before << HALF | word))
+        share = seen - _discounts(self.folder, "pairs")[np.minimum(seen, 3)] + left[prev] * low[at]
+        model = np.where(total[prev] > 0, share / np.maximum(total[prev], 1), low[at])
+        context = mix(shifted(before, bounds, NONE) << HALF | before)  # unknown for a text's first word
+        total, left = self._after_pairs(context)
+        seen = self._seen("triples", context >> np.uint64(56), _triple_keys(context, word))
+        share = seen - _discounts(self.folder, "triples")[np.minimum(seen, 3)] + left * model
+        model = np.where(total > 0, share / np.maximum(total, 1), model)
+        return bounds, count[at], (count[at] + 1) / (self.tokens + self.words + 1), model
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    folder = work_dir(spark, name)
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
 
 
 def train(docs: DataFrame) -> Model:
     """Count all word triples of the texts. A null text has only its end token."""
     spark = docs.sparkSession
     ship_package(spark)
-    folder = work_dir(spark, "language-model")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
-    triples = docs.select("text").mapInArrow(_count, TRIPLES)
-    counted = triples.groupBy("part").applyInArrow(_store_triples(folder), f"{ROWS}, occurrences binary")
-    words = (counted.groupBy("part").applyInArrow(_store_pairs(folder), f"{ROWS}, fours array<long>, source int").checkpoint())
-    fours = words.groupBy("source").agg(F.first("fours").alias("fours")).collect()  # at most 256 rows
-    totals = words.drop("fours", "source").groupBy("part").applyInArrow(_store_words(folder), "totals array<long>").collect()
-    return Model(folder, np.sum([r.totals for r in totals] or [[0] * 7], axis=0), np.sum([r.fours for r in fours] or [[0] * 4], axis=0).tolist())
+    words_folder, folder = _new_folder(spark, "language-model-words"), _new_folder(spark, "language-model")
+    texts = docs.select("text")
+    words = texts.mapInArrow(_count_words, "part int, word binary, counts binary")
+    sizes = words.groupBy("part").applyInArrow(_store_words(words_folder), "tokens long, words long").collect()  # at most 256 rows
+    triples = texts.mapInArrow(_count_triples(words_folder), "part int, first binary, second binary, sizes binary, word binary, counts binary")
+    pairs = triples.groupBy("part").applyInArrow(_store_triples(folder), "part int, first binary, word binary, counts binary")
+    contexts = pairs.groupBy("part").applyInArrow(_store_pairs(folder), "part int, word binary, contexts binary")
+    totals = contexts.groupBy("part").applyInArrow(_store_contexts(folder), "totals array<long>").collect()
+    return Model(words_folder, folder, sum(r.tokens for r in sizes), sum(r.words for r in sizes),
+                 np.sum([r.totals for r in totals] or [[0] * 5], axis=0).tolist())
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -359,7 +455,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_chunks(batch, "text"):
+            for rows in row_chunks(batch, "text", 8 << 20):
                 size, known, base, score = model.score(rows.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(size), pa.array(known), pa.array(np.full(len(size), model.tokens)),

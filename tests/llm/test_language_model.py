@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from tessera.llm.language_model import score_texts, train
 
@@ -61,6 +62,15 @@ def test_two_words_of_context(spark):
     assert min(right, also_right) > 5 * max(wrong, also_wrong) > 0
 
 
+def test_model_is_small(spark):
+    """Made-up texts of 400,000 words, few of which repeat a triple: all counts are kept, in few bytes each."""
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(50_000 ** rng.random())}" for _ in range(1000)) for _ in range(400)]
+    model = train(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA).repartition(3))
+    store, path = fs.FileSystem.from_uri(model.folder)
+    assert sum(f.size for f in store.get_file_info(fs.FileSelector(path)) if f.is_file) < 18 * 400_000
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = train(none)
