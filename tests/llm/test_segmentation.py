@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -40,6 +41,29 @@ def test_words_searched_together():
     assert together == [Pieces(MODEL, 3).encode(t) for t in texts]
 
 
+@pytest.mark.parametrize("best", [1, 3, 6])
+def test_many_words_are_searched_at_a_time(monkeypatch, best):
+    """Arrays give what a search by itself gives, also for equal totals, unknown characters and long words."""
+    parts = ["on", "the", "in", "$", "é", "丁\U0001f9ff\n", "ation", "X"]  # made-up words
+    words = ["".join(p) for p in itertools.product(parts, repeat=3)] + ["ab" * 200, "thein" * 20, ""]
+    texts = [*words, " ".join(words), "  ".join(words[::7])]
+    single = Pieces(MODEL, best)
+    expected = [single.encode(t) for t in texts[: len(words)]]
+    alone = []
+    search = Pieces.word
+    monkeypatch.setattr(Pieces, "word", lambda self, text: alone.append(text) or search(self, text))
+    found = Pieces(MODEL, best).encode_all(texts)
+    assert found[: len(words)] == expected
+    assert found[len(words) :] == [single.encode(t) for t in texts[len(words) :]]
+    assert len(set(alone)) < len(words) / 4
+
+
+def test_only_words_with_equal_totals():
+    words = ["on" * n for n in range(10, 60)] + ["A$$$"]  # made-up words; the longest 50 are searched alone
+    single = Pieces(MODEL, 3)
+    assert Pieces(MODEL, 3).encode_all(words) == [single.encode(t) for t in words]
+
+
 def test_round_trip(spark):
     texts = [None, "", " ", "Two  words.", "Zoë\t 丁 <s> <0x41>", "long" * 3000, "a b " * 2000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
